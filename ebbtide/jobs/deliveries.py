@@ -1,6 +1,6 @@
 """Take in delivered files and apply them to the stored tables without rebuilding those."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -47,9 +47,14 @@ def stage_deliveries(
     return dict(zip(kinds, results))
 
 
+def staged_records(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """All records staged so far, by kind."""
+    return {kind: warehouse.read(f"feed_{kind}") for kind in FEED_FIELDS}
+
+
 def delivery_status(warehouse: Warehouse) -> DataFrame:
     """Every delivered file with its verdict, its staged rows and its quarantined lines."""
-    staged = stack(warehouse.read(f"feed_{kind}") for kind in FEED_FIELDS)
+    staged = stack(staged_records(warehouse).values())
     return feeds.delivery_status(
         warehouse.read("feed_audit"), staged, warehouse.read("feed_quarantine")
     )
@@ -95,3 +100,18 @@ def upsert_profiles(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     latest = checkpoint(merging.latest_member_records(records))
     table.upsert(merging.profile_updates(table.read(), latest))
     return merging.published_profiles(table.read())
+
+
+def apply_deliveries(
+    warehouse: Warehouse,
+    records: Mapping[str, DataFrame],
+    then: Sequence[Callable[[Warehouse], object]] = (),
+) -> None:
+    """Apply staged records of both kinds, and ``then`` run the jobs that follow the transactions."""
+    run_together(
+        warehouse.spark,
+        lambda: merge_transactions(warehouse, records["transactions"]),
+        lambda: upsert_profiles(warehouse, records["members"]),
+    )
+    for job in then:
+        job(warehouse)

@@ -14,19 +14,13 @@ from ebbtide.streaming import billing
 from ebbtide.streaming.deliveries import follow_deliveries
 from ebbtide.warehouse import Warehouse
 
-# Bounds the work that is repeated when a batch fails.
-FILES_PER_BATCH = 1000
-
-
-def _billing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_staged(spark, data_dir, "raw_transactions", FILES_PER_BATCH)
-
 
 def _follow_transactions(
     spark: SparkSession, data_dir: str, *then: Callable[[Warehouse], object]
 ) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    billing.follow_transactions(_billing_rows(spark, data_dir), warehouse, then).awaitTermination()
+    rows = billing.billing_rows(spark, data_dir)
+    billing.follow_transactions(rows, warehouse, then).awaitTermination()
     return warehouse
 
 
@@ -57,13 +51,14 @@ def stream_mrr_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_subscription_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's last transaction and lapse status, kept from events in any order."""
     warehouse = Warehouse.scratch(spark)
-    billing.follow_subscription_state(_billing_rows(spark, data_dir), warehouse).awaitTermination()
+    rows = billing.billing_rows(spark, data_dir)
+    billing.follow_subscription_state(rows, warehouse).awaitTermination()
     return warehouse.read("subscription_state")
 
 
 def stream_cancellation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert per cancellation, with the customer's risk and the day they came back."""
     warehouse = Warehouse.scratch(spark)
-    rows, scores = _billing_rows(spark, data_dir), Lineage(spark, data_dir).scores
+    rows, scores = billing.billing_rows(spark, data_dir), Lineage(spark, data_dir).scores
     billing.follow_cancellations(rows, scores, warehouse).awaitTermination()
     return warehouse.read("cancellation_alerts")

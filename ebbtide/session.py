@@ -6,16 +6,17 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Results never depend on these; a session that the caller brings works as well.
 RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -25,10 +26,16 @@ RECOMMENDED_SETTINGS = {
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def start_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by the given ones."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName("ebbtide").config(conf=conf).getOrCreate()
+def start_session() -> SparkSession:
+    """The active session, or a new one with each recommended setting that the launcher left open."""
+    if active := SparkSession.getActiveSession():
+        return active
+    spark = SparkSession.builder.appName("ebbtide").config(map=_STARTUP_SETTINGS).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if not chosen.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

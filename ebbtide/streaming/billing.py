@@ -3,17 +3,23 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbtide import defaults
 from ebbtide.jobs.deliveries import append_new_events
 from ebbtide.operators import activity, cleaning
 from ebbtide.session import run_together
+from ebbtide.sources.staged import stream_staged
 from ebbtide.streaming.runner import start_stream
 from ebbtide.warehouse import Warehouse
 
 
+def billing_rows(spark: SparkSession, data_dir: str, files_per_batch: int = 1000) -> DataFrame:
+    """``raw_transactions`` as a stream. The batch size bounds the work that a failure repeats."""
+    return stream_staged(spark, data_dir, "raw_transactions", files_per_batch)
+
+
 def follow_transactions(
     raw: DataFrame,
     warehouse: Warehouse,
