@@ -19,6 +19,13 @@ def month_start(index: Column | str) -> Column:
     return F.add_months(F.expr("DATE'1970-01-01'"), index)
 
 
+def each_month(first: Column, last: Column, within: tuple[date, date]) -> Column:
+    """Repeat a row with every ``month_index`` from ``first`` to ``last`` that lies ``within``."""
+    first = F.greatest(first, month_index(within[0]))
+    last = F.least(last, month_index(within[1]))
+    return F.explode(F.when(first <= last, F.sequence(first, last))).alias("month_index")
+
+
 def month_ends(first: date, last: date) -> list[date]:
     """The last day of every month from that of ``first`` to that of ``last``."""
     indexes = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)

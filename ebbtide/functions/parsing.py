@@ -1,17 +1,31 @@
 """Read staged text as typed values. Text that breaks a rule becomes null; nothing raises."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ebbtide import defaults
+from ebbtide.functions.rounding import whole_quotient
+
+# At position n, the least number that is written with n digits.
+_LEAST_BY_DIGITS = f"array(NULL, 0, {', '.join(str(10**power) for power in range(1, 10))})"
+
+
+def _is_spelled(text: Column, number: Column, pattern: str) -> Column:
+    """Whether text that was cast to ``number`` matches a pattern that admits plain digits.
+
+    A number with as many digits as its text has bytes leaves no room for anything else. That
+    settles nearly every value at a fraction of the pattern's cost.
+    """
+    only_digits = number >= F.get(F.expr(_LEAST_BY_DIGITS), F.octet_length(text))
+    return number.isNotNull() & (only_digits | text.rlike(rf"\A{pattern}\z"))
 
 
 def parse_integer(text: Column, sql_type: str = "int") -> Column:
     """ASCII digits with an optional sign and surrounding spaces, if they fit ``sql_type``."""
     number = text.try_cast(sql_type)
-    # Nearly every value prints back as itself, which is cheaper to test than the pattern.
-    well_spelled = (number.cast("string") == text) | text.rlike(r"\A *[+-]?[0-9]+ *\z")
-    return F.when(well_spelled, number)
+    return F.when(_is_spelled(text, number, " *[+-]?[0-9]+ *"), number)
 
 
 def parse_code(text: Column) -> Column:
@@ -27,9 +41,20 @@ def parse_age(text: Column, age_range: tuple[int, int] = defaults.AGE_RANGE) ->
 
 def parse_compact_date(text: Column) -> Column:
     """Exactly eight ASCII digits that form a real ``yyyyMMdd`` day, from the year 1 onward."""
-    eight_digits = F.lpad(text.try_cast("int").cast("string"), 8, "0") == text
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.between("00010101", "99991231") & eight_digits, dashed.try_cast("date"))
+    number = text.try_cast("int")
+    year = whole_quotient(number, 10_000).cast("int")
+    month, day = whole_quotient(number % 10_000, 100).cast("int"), number % 100
+    # Unlike make_date, adding never raises; an impossible day runs over into another month.
+    first_of_month = F.add_months(F.expr("DATE'2000-01-01'"), (year - 2000) * 12 + month - 1)
+    parsed = F.date_add(first_of_month, day - 1)
+    eight_digits = (F.octet_length(text) == 8) & _is_spelled(text, number, "[0-9]+")
+    real_day = day.between(1, 28) | (F.day(parsed) == day)
+    return F.when(eight_digits & (year >= 1) & month.between(1, 12) & real_day, parsed)
+
+
+def compact_date(day: date) -> str:
+    """The text that ``parse_compact_date`` reads as ``day``. Such texts sort like their days."""
+    return day.isoformat().replace("-", "")
 
 
 def parse_flag(text: Column) -> Column:

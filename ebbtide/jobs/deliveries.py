@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ebbtide.jobs.cleaning import in_date_order
 from ebbtide.jobs.reporting import report
 from ebbtide.operators import cleaning, feeds, merging
-from ebbtide.operators.frames import stack
+from ebbtide.operators.frames import broadcast_if_small, stack
 from ebbtide.operators.validation import require_none
 from ebbtide.schemas import FEED_FIELDS, SOURCE_FILE
 from ebbtide.session import checkpoint, run_together
@@ -36,7 +36,8 @@ def stage_deliveries(
     """
     kinds = list(kinds)
     lines = feeds.of_kinds(lines, kinds)
-    audit = warehouse.table("feed_audit").upsert(feeds.audit_files(lines))
+    # One file may hold a large share of the lines, so the verdicts go to the lines if they can.
+    audit = broadcast_if_small(warehouse.table("feed_audit").upsert(feeds.audit_files(lines)))
     quarantine = warehouse.table("feed_quarantine")
     results = run_together(
         warehouse.spark,

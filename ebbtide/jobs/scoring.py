@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.jobs.reporting import report, time_stamp
 from ebbtide.ml import evaluation
-from ebbtide.ml.model import ChurnModel, ModelSettings, train
+from ebbtide.ml.model import ChurnModel, ModelSettings, train, training_split
 from ebbtide.operators import risk
 from ebbtide.operators.validation import require_none, rows_per_key
 from ebbtide.session import checkpoint, run_together
@@ -27,11 +27,6 @@ def _store_scores(warehouse: Warehouse, scored: DataFrame, scored_at: datetime |
     return written
 
 
-def _store_model(warehouse: Warehouse, model: ChurnModel, settings: ModelSettings) -> None:
-    with warehouse.folder("churn_model").new_version(notes=asdict(settings)) as folder:
-        model.save(folder)
-
-
 def load_model(warehouse: Warehouse) -> ChurnModel:
     """The model that was stored last."""
     models = warehouse.folder("churn_model")
@@ -39,10 +34,10 @@ def load_model(warehouse: Warehouse) -> ChurnModel:
 
 
 def _report_quality(model: ChurnModel, scored: DataFrame) -> None:
-    holdout = checkpoint(evaluation.holdout_evaluation(scored))
+    holdout = checkpoint(evaluation.holdout_evaluation(scored, scored.where("split_name = 'test'")))
     report("held-out quality", holdout)
     report("held-out class", evaluation.per_class_report(holdout))
-    report("importance", model.importances())
+    report("importance", model.forest.importances())
 
 
 def train_and_score(
@@ -55,15 +50,18 @@ def train_and_score(
     Returns every customer's label, split, probability and score.
     """
     features = warehouse.read("customer_features")
-    training = train(features, settings)
+    split = training_split(features, settings)
+    model = train(split, settings)
     columns = ("msno", "is_churn", "split_name", "churn_prob", "risk_score")
-    scored = checkpoint(training.score_all(features).select(*columns))
-    run_together(
-        warehouse.spark,
-        lambda: _store_scores(warehouse, scored, scored_at),
-        lambda: _store_model(warehouse, training.model, settings),
-        lambda: _report_quality(training.model, scored),
-    )
+    scored = checkpoint(model.score(split.with_unlabeled(features)).select(*columns))
+    # The new model counts only if its scores pass their checks.
+    with warehouse.folder("churn_model").new_version(notes=asdict(settings)) as folder:
+        run_together(
+            warehouse.spark,
+            lambda: _store_scores(warehouse, scored, scored_at),
+            lambda: model.save(warehouse.spark, folder),
+            lambda: _report_quality(model, scored),
+        )
     return scored
 
 
@@ -87,7 +85,8 @@ def backtest(
     def window(opening: date) -> DataFrame:
         return windows.where(F.col("churn_window") == opening)
 
-    model = train(window(train_window), settings).model
-    predicted = checkpoint(model.score(window(test_window)).select("msno", "is_churn", "churn_prob"))
+    model = train(training_split(window(train_window), settings), settings)
+    scored = model.score(window(test_window))
+    predicted = checkpoint(scored.select("msno", "is_churn", "churn_prob"))
     report(f"backtest on {test_window}", evaluation.ranking_metrics(predicted))
     return predicted

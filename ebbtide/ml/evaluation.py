@@ -115,10 +115,9 @@ def per_class_report(confusion: DataFrame) -> DataFrame:
     )
 
 
-def holdout_evaluation(scored: DataFrame) -> DataFrame:
-    """One row on the ``test`` rows of materialised scores that have a ``split_name``."""
-    test = scored.where("split_name = 'test'")
-    labeled = scored.selectExpr("count(is_churn) AS labeled_rows")
+def holdout_evaluation(customers: DataFrame, test: DataFrame) -> DataFrame:
+    """One row on the materialised ``test`` pairs that were held out of the labeled ``customers``."""
+    labeled = customers.selectExpr("count(is_churn) AS labeled_rows")
     return side_by_side(labeled, ranking_metrics(test), confusion_matrix(test)).selectExpr(
         "labeled_rows",
         "pairs AS test_rows",

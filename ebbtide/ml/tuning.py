@@ -1,7 +1,7 @@
 """Choose the forest's size and shape and the calibration method by cross-validation."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
 from itertools import product
 
@@ -10,16 +10,9 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.rounding import whole_quotient
 from ebbtide.ml.calibration import CALIBRATORS, brier_score
-from ebbtide.ml.encoding import Encoder
 from ebbtide.ml.evaluation import ranking_metrics
-from ebbtide.ml.model import (
-    ModelSettings,
-    class_sizes,
-    fit_forest,
-    forest_training_rows,
-    with_forest_probability,
-)
-from ebbtide.ml.split import balancing_weight, stratified_split, with_class_rank
+from ebbtide.ml.model import ModelSettings, TrainingSet
+from ebbtide.ml.split import Split, stratified_split, with_class_rank
 from ebbtide.operators.frames import stack
 from ebbtide.session import checkpoint, run_together
 
@@ -29,63 +22,46 @@ CANDIDATE = ("trees", "depth", "min_leaf_rows", "calibration")
 _CALIBRATION_STRIDE = 4
 
 
-@dataclass(frozen=True)
 class _Fold:
-    """One fold, encoded once for all candidates."""
-
-    number: int
-    training: DataFrame
-    held_back: DataFrame
-
-
-def _prepare_fold(ranked: DataFrame, number: int, folds: int, settings: ModelSettings) -> _Fold:
-    rank = F.col("class_rank")
-    role = (
-        F.when(rank % folds == number, "validation")
-        .when(whole_quotient(rank, folds) % _CALIBRATION_STRIDE == 0, "calibration")
-        .otherwise("fit")
-    )
-    split = ranked.withColumn("split_name", role)
-    sizes = class_sizes(split, "fit", "calibration", "validation")
-    churned, stayed = F.lit(sizes["fit", True]), F.lit(sizes["fit", False])
-    weight = F.when(F.col("is_churn"), balancing_weight(churned, stayed)).otherwise(
-        balancing_weight(stayed, churned)
-    )
-    fit = split.where("split_name = 'fit'").withColumn("class_weight", weight)
-    encoder = Encoder.fit(fit, settings.min_level_rows)
-    training = forest_training_rows(encoder.transform(fit), sizes["fit", True] + sizes["fit", False])
-    held_back = encoder.transform(split.where("split_name <> 'fit'"))
-    return _Fold(number, training, checkpoint(held_back.select("inputs", "is_churn", "split_name")))
-
-
-def _predict_fold(fold: _Fold, settings: ModelSettings) -> DataFrame:
-    """The fold's validation pairs from one forest, under each calibration method."""
-    voted = checkpoint(with_forest_probability(fit_forest(fold.training, settings), fold.held_back))
-    pairs = voted.where("split_name = 'calibration'").withColumnRenamed("forest_prob", "churn_prob")
-    validation = voted.where("split_name = 'validation'")
-    return stack(
-        calibrator.fit(pairs)
-        .apply(validation, "forest_prob", "churn_prob")
-        .selectExpr(
-            f"{settings.trees} AS trees",
-            f"{settings.depth} AS depth",
-            f"{settings.min_leaf_rows} AS min_leaf_rows",
-            f"'{method}' AS calibration",
-            f"{fold.number} AS fold",
-            "is_churn",
-            # A forest that never split gives a sigmoid nothing to fit.
-            "nvl(churn_prob, forest_prob) AS churn_prob",
+    """One fold of the ranked labeled rows, encoded once for all candidates."""
+
+    def __init__(self, ranked: DataFrame, number: int, folds: int, min_level_rows: int):
+        rank = F.col("class_rank")
+        role = (
+            F.when(rank % folds == number, "validation")
+            .when(whole_quotient(rank, folds) % _CALIBRATION_STRIDE == 0, "calibration")
+            .otherwise("fit")
+        )
+        named = ranked.withColumn("split_name", role)
+        self.number = number
+        self.split = Split.of(named, "fit", "calibration", "validation")
+        self.training_set = TrainingSet.of(self.split, min_level_rows)
+
+    def predict(self, settings: ModelSettings) -> DataFrame:
+        """The fold's validation pairs from one forest, under each calibration method."""
+        votes = self.training_set.grow(settings).vote(self.split.part("calibration", "validation"))
+        pairs = checkpoint(votes.selectExpr("split_name", "is_churn", "forest_prob AS churn_prob"))
+        return stack(
+            calibrator.fit(pairs.where("split_name = 'calibration'"))
+            .apply(pairs.where("split_name = 'validation'"), "churn_prob", "calibrated_prob")
+            .selectExpr(
+                f"{settings.trees} AS trees",
+                f"{settings.depth} AS depth",
+                f"{settings.min_leaf_rows} AS min_leaf_rows",
+                f"'{method}' AS calibration",
+                f"{self.number} AS fold",
+                "is_churn",
+                "calibrated_prob AS churn_prob",
+            )
+            for method, calibrator in CALIBRATORS.items()
         )
-        for method, calibrator in CALIBRATORS.items()
-    )
 
 
 def _cross_validate(folds: Sequence[_Fold], candidates: Sequence[ModelSettings]) -> DataFrame:
-    spark = folds[0].training.sparkSession
-    fits = [partial(_predict_fold, fold, settings) for settings, fold in product(candidates, folds)]
-    pairs = stack(run_together(spark, *fits))
+    fits = [partial(fold.predict, settings) for settings, fold in product(candidates, folds)]
+    pairs = stack(run_together(folds[0].split.rows.sparkSession, *fits))
     per_fold = [*CANDIDATE, "fold"]
-    errors = pairs.groupBy(*per_fold).agg(brier_score("churn_prob").alias("brier"))
+    errors = pairs.groupBy(*per_fold).agg(brier_score(F.col("churn_prob")).alias("brier"))
     return checkpoint(
         ranking_metrics(pairs, by=per_fold)
         .join(errors, per_fold)
@@ -121,7 +97,7 @@ def tune(
     ranked = checkpoint(with_class_rank(not_test.select(*features.columns), base.seed))
     prepared = run_together(
         features.sparkSession,
-        *[partial(_prepare_fold, ranked, number, folds, base) for number in range(folds)],
+        *[partial(_Fold, ranked, number, folds, base.min_level_rows) for number in range(folds)],
     )
 
     best_first = ["mean_brier", *CANDIDATE]

@@ -36,6 +36,19 @@ EVENT_IDENTITY = (
 )
 
 
+def billed_by(raw: DataFrame, day: date) -> DataFrame:
+    """Skip the staged rows that cannot be events dated on or before ``day``.
+
+    Unlike a filter on the typed date, this one on the text reaches the scan and precedes parsing.
+    """
+    return raw.where(F.col("transaction_date") <= parsing.compact_date(day))
+
+
+def running_on(raw: DataFrame, day: date) -> DataFrame:
+    """Like ``billed_by``, and skip the rows that have expired by ``day`` as well."""
+    return billed_by(raw, day).where(F.col("membership_expire_date") > parsing.compact_date(day))
+
+
 def parse_transactions(raw: DataFrame) -> DataFrame:
     """The staged rows with their typed values in ``event`` and the first fault in ``bad_column``."""
     typed = {f"typed_{name}": parse(F.col(name)) for name, parse in _CHECKED_FIELDS.items()}

@@ -9,21 +9,43 @@ from ebbtide import defaults
 from ebbtide.functions.dates import month_index, month_start
 from ebbtide.functions.rounding import rounded_percent
 from ebbtide.operators.cleaning import parse_transactions
-from ebbtide.operators.subscriptions import by_billing_day, covered_interval, is_valid_event
+from ebbtide.operators.subscriptions import (
+    by_billing_day,
+    covered_interval,
+    is_valid_event,
+    touched_months,
+)
 
 
-def _last_step_month(start: Column, end: Column) -> Column:
-    """The month of the last monthly step from ``start`` that falls before ``end``.
+def _shortest_month(first: Column, last: Column) -> Column:
+    """The days in the shortest month after the one with index ``first``, up to ``last``."""
 
-    Each step follows the previous one, so a day cut off by a short month stays cut off:
-    January 31, February 28, March 28. Two years always include a 28-day month.
+    def days_in(month: Column) -> Column:
+        return F.day(F.last_day(month_start(month)))
+
+    february = first + 1 + F.pmod(-first, F.lit(12))
+    return (
+        F.when(february + 12 <= last, 28)
+        .when(february <= last, days_in(february))
+        .when(first + 3 <= last, 30)
+        .when(first < last, F.least(days_in(first + 1), days_in(last)))
+    )
+
+
+def with_step_months(intervals: DataFrame) -> DataFrame:
+    """Add the ``month_index`` of each interval's ``first_step`` and ``last_step``.
+
+    The steps are ``start_d`` and then one month after the previous step, while before ``end_d``.
+    A day cut off by a short month stays cut off: January 31, February 28, March 28.
     """
-    last_day = F.date_sub(end, 1)
-    first, last = month_index(start), month_index(last_day)
-    months = F.sequence(first, F.least(last, first + 24))
-    shortest = F.array_min(F.transform(months, lambda month: F.day(F.last_day(month_start(month)))))
-    step_day = F.least(F.day(start), F.when(F.day(start) > 28, shortest))
-    return last - (step_day > F.day(last_day)).cast("int")
+    first, last = F.col("first_step"), F.col("last_month")
+    step_day = F.least(F.day("start_d"), _shortest_month(first, last))
+    falls_short = step_day > F.day(F.date_sub("end_d", 1))
+    return (
+        intervals.withColumns(dict(zip(("first_step", "last_month"), touched_months())))
+        .withColumn("last_step", last - falls_short.cast("int"))
+        .drop("last_month")
+    )
 
 
 def active_months(
@@ -40,20 +62,17 @@ def active_months(
         transactions.where("transaction_date IS NOT NULL")
         .groupBy("msno", "transaction_date")
         .agg(F.max(valid_expiry).alias("membership_expire_date"))
-        .withColumn("first_date", F.min("transaction_date").over(by_billing_day()))
+        .withColumn("cohort", month_index(F.min("transaction_date").over(by_billing_day())))
         .where("membership_expire_date IS NOT NULL")
-        .select("msno", "first_date", *covered_interval(by_billing_day()))
+        .select("msno", "cohort", *covered_interval(by_billing_day()))
     )
-    cohort = month_index("first_date")
-    first = month_index("start_d") - cohort
-    last = F.least(_last_step_month(F.col("start_d"), F.col("end_d")) - cohort, F.lit(max_offset))
+    first_offset = F.col("first_step") - F.col("cohort")
+    last_offset = F.least(F.col("last_step") - F.col("cohort"), F.lit(max_offset))
     return (
-        intervals.where(first <= max_offset)
-        .select(
-            "msno",
-            F.trunc("first_date", "month").alias("cohort_month"),
-            F.explode(F.sequence(first, last)).alias("month_offset"),
-        )
+        with_step_months(intervals)
+        .where(first_offset <= max_offset)
+        .withColumn("month_offset", F.explode(F.sequence(first_offset, last_offset)))
+        .select("msno", month_start("cohort").alias("cohort_month"), "month_offset")
         .distinct()
     )
 

@@ -101,12 +101,11 @@ def delivery_status(audit: DataFrame, staged: DataFrame, quarantined: DataFrame)
 
 def miscounted_files(audit: DataFrame, staged: DataFrame) -> DataFrame:
     """The accepted files whose staged rows do not match their data lines in number."""
-    loaded = staged.groupBy(F.col(SOURCE_FILE).alias("file_name")).agg(
-        F.count("*").alias("loaded_rows")
-    )
+    expected = audit.where("accepted").select("file_name", "expected_rows")
+    loaded = staged.selectExpr(f"{SOURCE_FILE} AS file_name", "1 AS loaded_rows")
     return (
-        audit.where("accepted")
-        .join(loaded, "file_name", "left")
-        .where("coalesce(loaded_rows, 0) <> expected_rows")
-        .select("file_name", "expected_rows", "loaded_rows")
+        stack([expected, loaded])
+        .groupBy("file_name")
+        .agg(*[sum_or_zero(name).alias(name) for name in ("expected_rows", "loaded_rows")])
+        .where("loaded_rows <> expected_rows")
     )

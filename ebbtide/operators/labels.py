@@ -92,6 +92,24 @@ def expiry_histogram(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _purchase_days(transactions: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """Per customer and day, the last transaction's terms and the expiry that purchases reach.
+
+    All days before ``first_day`` count as the day before it, so the range bounds a customer's rows.
+    """
+    is_purchase = is_valid_event() & ~F.col("is_cancel").eqNullSafe(True)
+    return (
+        transactions.where(F.col("transaction_date") <= last_day)
+        .groupBy("msno", F.greatest("transaction_date", first_day - 1).alias("day"))
+        .agg(
+            last_transaction()["membership_expire_date"].alias("expire_date"),
+            last_transaction()["is_auto_renew"].alias("is_auto_renew"),
+            F.max(F.when(is_purchase, F.col("membership_expire_date"))).alias("until"),
+        )
+        .withColumnRenamed("day", "transaction_date")
+    )
+
+
 def renewal_gap_labels(
     transactions: DataFrame,
     first_month: date = FIRST_DUE_MONTH,
@@ -104,21 +122,14 @@ def renewal_gap_labels(
     is a valid purchase, from the month's start until ``grace_days`` after that expiry, that
     extends the membership. Repeated events change nothing.
     """
-    is_purchase = is_valid_event() & ~F.col("is_cancel").eqNullSafe(True)
-    bought_until = F.max(F.when(is_purchase, F.col("membership_expire_date")))
+    first_day, last_day = F.lit(first_month.replace(day=1)), F.last_day(F.lit(last_month))
     purchase = F.when(F.col("until").isNotNull(), F.struct("transaction_date", "until"))
     whole_history = by_billing_day().rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
     month = F.col("expiry_month")
     due = (
-        transactions.where("transaction_date IS NOT NULL")
-        .groupBy("msno", "transaction_date")
-        .agg(
-            last_transaction()["membership_expire_date"].alias("expire_date"),
-            last_transaction()["is_auto_renew"].alias("is_auto_renew"),
-            bought_until.alias("until"),
-        )
+        _purchase_days(transactions, first_day, last_day + grace_days)
         .withColumns(
             {
                 "expiry_month": F.trunc("expire_date", "month"),
@@ -127,7 +138,7 @@ def renewal_gap_labels(
                 "purchases": F.collect_list(purchase).over(whole_history),
             }
         )
-        .where(month.between(first_month.replace(day=1), last_month))
+        .where(month.between(first_day, last_day))
         .where((F.col("transaction_date") < month) & (F.coalesce("next_date", month) >= month))
     )
 

@@ -54,6 +54,8 @@ def with_running_totals(
     )
     return (
         stack([sliced, opening_rows])
+        # Hashing would put several slices into some tasks and none into others.
+        .repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
         .withColumns(
             {name: F.sum(name).over(so_far) for name in running}
             | {name: F.max(name).over(so_far) for name in totals}

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide import defaults
-from ebbtide.functions.dates import each_date, month_index, month_start
+from ebbtide.functions.dates import each_date, each_month, month_start
 from ebbtide.functions.rounding import rounded_percent, rounded_ratio
 from ebbtide.operators import subscriptions
-from ebbtide.operators.frames import stack, sum_or_zero
+from ebbtide.operators.frames import stack
 
 METRIC_COLUMNS = (
     "active_customers",
@@ -27,13 +27,13 @@ METRIC_COLUMNS = (
 )
 
 # Unrounded and additive over customers, so corrections can be applied to them.
-TOTALS = ("active_customers", "valued_customers", "total_value")
+TOTALS = ("active_customers", "known_values", "total_value")
 
 
 def _mrr_and_arpu() -> dict[str, Column]:
     return {
         "mrr": F.round("total_value").cast("double"),
-        "arpu": rounded_ratio(F.col("total_value"), F.col("valued_customers"), 2),
+        "arpu": rounded_ratio(F.col("total_value"), F.col("known_values"), 2),
     }
 
 
@@ -53,10 +53,10 @@ def churn_rate() -> Column:
     return F.try_divide(F.count_if("is_churn"), F.count("is_churn")).alias("monthly_churn_rate")
 
 
-def _totals(per_customer: DataFrame, key: str) -> DataFrame:
-    return per_customer.groupBy(key).agg(
+def _totals(per_customer: DataFrame, *keys: str) -> DataFrame:
+    return per_customer.groupBy(*keys).agg(
         F.count("*").alias("active_customers"),
-        F.count("monthly_value").alias("valued_customers"),
+        F.count("monthly_value").alias("known_values"),
         F.sum("monthly_value").alias("total_value"),
     )
 
@@ -105,6 +105,10 @@ def with_acquisition_cost(
     )
 
 
+def _summed_totals(parts: DataFrame, key: Column | str) -> DataFrame:
+    return parts.groupBy(key).agg(*[F.sum(name).alias(name) for name in TOTALS])
+
+
 def daily_mrr(
     value: DataFrame,
     first_day: date = defaults.HISTORY_START,
@@ -112,40 +116,27 @@ def daily_mrr(
 ) -> DataFrame:
     """Point-in-time customers, MRR and ARPU for every day; each customer counts once.
 
-    A period in force adds to the totals on its first day and is taken off at its end, so the work
-    grows with the events rather than with customers times days.
+    Plans that are in force on the same days of a month are added up before those days are listed,
+    so the work grows with the events rather than with customers times days.
     """
-    periods = subscriptions.in_force_periods(
-        value.where(
-            (F.col("transaction_date") <= last_day) & (F.col("membership_expire_date") > first_day)
-        )
+    by_day = (
+        _totals(subscriptions.days_in_force(value, first_day, last_day), "month", "days")
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where(F.getbit("days", "bit") == 1)
+        .select(F.date_add("month", "bit").alias("as_of_date"), *TOTALS)
+        .where(F.col("as_of_date").between(first_day, last_day))
     )
-    changes = periods.selectExpr("monthly_value", "stack(2, start_d, 1, end_d, -1) AS (day, sign)")
     every_day = value.sparkSession.range((last_day - first_day).days + 1, numPartitions=1).select(
-        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("day")
+        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("as_of_date"),
+        F.lit(0).alias("active_customers"),
     )
-    so_far = Window.orderBy("as_of_date")
     return (
-        stack([changes, every_day])
-        .where(F.col("day") <= last_day)
-        .groupBy(F.greatest("day", F.lit(first_day)).alias("as_of_date"))
-        .agg(
-            sum_or_zero("sign").alias("active_customers"),
-            F.expr("sum(sign) FILTER (WHERE monthly_value IS NOT NULL) AS valued_customers"),
-            F.expr("sum(if(sign > 0, monthly_value, -monthly_value)) AS total_value"),
-        )
-        .withColumns({name: F.sum(name).over(so_far) for name in TOTALS})
-        .transform(_without_empty_sums)
+        _summed_totals(stack([by_day, every_day]), "as_of_date")
         .withColumns(_mrr_and_arpu())
         .select("as_of_date", "active_customers", "mrr", "arpu")
     )
 
 
-def _without_empty_sums(totals: DataFrame) -> DataFrame:
-    """Additions and removals that cancel out leave 0, but a sum of nothing is null."""
-    return totals.withColumn("total_value", F.expr("if(valued_customers > 0, total_value, NULL)"))
-
-
 def monthly_totals(
     value: DataFrame,
     first_month: date = defaults.HISTORY_START,
@@ -154,29 +145,41 @@ def monthly_totals(
     """The ``TOTALS`` of each month that anyone's coverage touches.
 
     Every interval that touches a month counts in full, so a renewal in mid-month counts twice.
-    The result is therefore well above the point-in-time MRR of ``daily_mrr``.
+    The result is therefore well above the point-in-time MRR of ``daily_mrr``. The customer counts
+    once, with the last of their intervals in the month.
     """
-    timeline = subscriptions.coverage_timeline(value)
-    starts_this_month = F.col("month_index") == month_index("start_d")
-    in_month = F.when(starts_this_month, F.col("day_value")).otherwise(F.col("monthly_value"))
-    per_customer = (
-        subscriptions.overlap_months(timeline, first_month, last_month)
-        .groupBy("msno", "month_index")
-        .agg(F.sum(in_month).alias("monthly_value"))
+    first, last = subscriptions.touched_months()
+    followed = F.trunc("next_start", "month") < F.col("end_d")
+    # Intervals that span the same months are added up before those months are listed.
+    spans = (
+        subscriptions.coverage_timeline(value)
+        .groupBy(first.alias("first"), last.alias("last"), followed.alias("followed_in_month"))
+        .agg(
+            F.count("*").alias("intervals"),
+            F.count("day_value").alias("first_known"),
+            F.sum("day_value").alias("first_value"),
+            F.count("monthly_value").alias("later_known"),
+            F.sum("monthly_value").alias("later_value"),
+        )
+    )
+    months = each_month(F.col("first"), F.col("last"), within=(first_month, last_month))
+    parts = spans.select("*", months).selectExpr(
+        "month_index",
+        "if(month_index = last AND followed_in_month, 0, intervals) AS active_customers",
+        "if(month_index = first, first_known, later_known) AS known_values",
+        "if(month_index = first, first_value, later_value) AS total_value",
     )
-    month = month_start("month_index").alias("month")
-    return _totals(per_customer, "month_index").select(month, *TOTALS)
+    return _summed_totals(parts, month_start("month_index").alias("month"))
 
 
 def corrected_totals(totals: DataFrame, outdated: DataFrame, current: DataFrame) -> DataFrame:
     """Swap some customers' ``outdated`` part of the monthly totals for their ``current`` part."""
     taken_off = outdated.withColumns({name: -F.col(name) for name in TOTALS})
     return (
-        stack([totals.select("month", *TOTALS), taken_off, current])
-        .groupBy("month")
-        .agg(*[F.sum(name).alias(name) for name in TOTALS])
+        _summed_totals(stack([totals.select("month", *TOTALS), taken_off, current]), "month")
         .where("active_customers > 0")
-        .transform(_without_empty_sums)
+        # Values that were added and taken off again leave 0, but a sum of nothing is null.
+        .withColumn("total_value", F.expr("if(known_values > 0, total_value, NULL)"))
     )
 
 
@@ -196,7 +199,7 @@ def with_monthly_figures(totals: DataFrame) -> DataFrame:
 
 def published_months(months: DataFrame) -> DataFrame:
     """The monthly mart as analysts see it, without the totals that only corrections need."""
-    return months.drop("valued_customers", "total_value")
+    return months.drop("known_values", "total_value")
 
 
 def mrr_monthly(

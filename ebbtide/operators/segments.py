@@ -54,7 +54,7 @@ def segment_economics(features: DataFrame, active: DataFrame, scores: DataFrame)
         .agg(
             F.count("*").alias("customers"),
             F.count("is_active").alias("active_customers"),
-            F.count("monthly_value").alias("valued_customers"),
+            F.count("monthly_value").alias("known_values"),
             F.sum("monthly_value").alias("total_value"),
             churn_rate(),
             F.sum(expected_loss()).alias("monthly_at_risk"),

@@ -17,14 +17,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbtide import defaults
-from ebbtide.functions.dates import each_date, month_index
+from ebbtide.functions.dates import each_date, each_month, month_index, month_start
 from ebbtide.functions.rounding import money_ratio
 
 # Of a customer's events, the greatest by these columns is the latest. Null is lowest.
 EVENT_ORDER = ("transaction_date", "membership_expire_date", "monthly_value")
 
-# Into how many groups the events of one account and day are split before they are sorted.
-_DAY_SALTS = 256
+# Into how many groups, at most, the events of one account and day are split to be sorted.
+_DAY_SALTS = 1024
 
 
 def is_valid_event() -> Column:
@@ -72,16 +72,15 @@ def active_subscriptions(value: DataFrame, cutoff: date = defaults.CUTOFF) -> Da
     return active_on_dates(value, [cutoff]).drop("as_of_date")
 
 
-def _each_month(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-    return rows.withColumn("month_index", F.explode(F.when(first <= last, F.sequence(first, last))))
-
-
 def active_at_month_ends(value: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """Each customer's subscription in force on the last day of each month, by ``month_index``."""
-    first = F.greatest(month_index("transaction_date"), month_index(first_month))
-    last = F.least(month_index("membership_expire_date") - 1, month_index(last_month))
+    months = each_month(
+        month_index("transaction_date"),
+        month_index("membership_expire_date") - 1,
+        within=(first_month, last_month),
+    )
     dated = value.where("transaction_date IS NOT NULL")
-    return _latest_event(_each_month(dated, first, last), "msno", "month_index")
+    return _latest_event(dated.select("*", months), "msno", "month_index")
 
 
 def billing_days(value: DataFrame) -> DataFrame:
@@ -110,10 +109,15 @@ def coverage_timeline(value: DataFrame) -> DataFrame:
     """Coverage with one interval per customer and billing day, so intervals never overlap.
 
     The interval is that of the day's latest event. The others cover that day only, and are
-    accounted for in ``n_events`` and ``day_value``.
+    accounted for in ``n_events`` and ``day_value``. ``next_start`` is the next interval's start.
     """
     return billing_days(value).select(
-        "msno", *covered_interval(by_billing_day()), "monthly_value", "n_events", "day_value"
+        "msno",
+        *covered_interval(by_billing_day()),
+        F.lead("transaction_date").over(by_billing_day()).alias("next_start"),
+        "monthly_value",
+        "n_events",
+        "day_value",
     )
 
 
@@ -121,23 +125,25 @@ def subscription_coverage(value: DataFrame) -> DataFrame:
     """The interval that every single dated event covers.
 
     An event followed by another on the same day covers just that day. That is settled within
-    salted groups first, which leaves a bounded number of events per day to order by customer.
+    salted groups first. Such events stay in their groups, which leaves a bounded number of events
+    per day to be ordered by customer.
     """
-    salt = F.pmod(F.hash(*EVENT_ORDER), F.lit(_DAY_SALTS))
-    same_day = Window.partitionBy("msno", "transaction_date", salt).orderBy(*EVENT_ORDER)
-    events = value.where("transaction_date IS NOT NULL").withColumn(
-        "superseded", F.lead("transaction_date").over(same_day).isNotNull()
-    )
-    one_day = events.where("superseded").selectExpr(
-        "msno",
-        "monthly_value",
-        "transaction_date AS start_d",
-        "date_add(transaction_date, 1) AS end_d",
-    )
-    remaining = events.where("NOT superseded").select(
-        "msno", "monthly_value", *covered_interval(Window.partitionBy("msno").orderBy(*EVENT_ORDER))
+    superseded = F.col("superseded")
+    same_day = Window.partitionBy("msno", "transaction_date", "salt").orderBy(*EVENT_ORDER)
+    timeline = Window.partitionBy("msno", F.when(superseded, F.col("salt"))).orderBy(*EVENT_ORDER)
+    end = F.when(superseded, F.date_add("start_d", 1)).otherwise(F.col("end_d"))
+    return (
+        value.where("transaction_date IS NOT NULL")
+        .withColumn("salt", F.spark_partition_id() % _DAY_SALTS)
+        .withColumn("superseded", F.lead("transaction_date").over(same_day).isNotNull())
+        .select("msno", "monthly_value", superseded, *covered_interval(timeline))
+        .select("msno", "monthly_value", "start_d", end.alias("end_d"))
     )
-    return remaining.unionByName(one_day)
+
+
+def touched_months() -> tuple[Column, Column]:
+    """The ``month_index`` of an interval's first and of its last day."""
+    return month_index("start_d"), month_index(F.date_sub("end_d", 1))
 
 
 def overlap_months(
@@ -146,49 +152,33 @@ def overlap_months(
     last_month: date = defaults.HISTORY_END,
 ) -> DataFrame:
     """Repeat each interval with the ``month_index`` of every month in range that it touches."""
-    first = F.greatest(month_index("start_d"), month_index(first_month))
-    last = F.least(month_index(F.date_sub("end_d", 1)), month_index(last_month))
-    return _each_month(intervals, first, last)
+    return intervals.select("*", each_month(*touched_months(), within=(first_month, last_month)))
 
 
-def in_force_periods(value: DataFrame) -> DataFrame:
-    """Cut each customer's history into periods ``[start_d, end_d)`` with one plan in force.
+def days_in_force(value: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Per plan and ``month``, the ``days`` on which it is in force, as a bit set.
 
-    A billing day's plan rules until the next billing day. If it expires before that, the plans
-    that were interrupted earlier fill the gap, the newest first, for as long as they last.
+    Bit 0 stands for the first of the month. A plan has the days between its start and its expiry
+    that no newer plan of the customer claims. Days outside the given range may be missing.
     """
+
+    def days_before(day: Column) -> Column:
+        count = F.least(F.greatest(F.datediff(day, "month"), F.lit(0)), F.day(F.last_day("month")))
+        return F.call_function("shiftleft", F.lit(1).cast("long"), count) - 1
+
     start, expiry = F.col("transaction_date"), F.col("membership_expire_date")
-    next_start = F.col("next_start")
-    whole_history = by_billing_day().rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
+    months = each_month(month_index(start), month_index(expiry - 1), within=(first_day, last_day))
+    newer_plans = (
+        Window.partitionBy("msno", "month")
+        .orderBy(start.desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    interrupted = F.collect_list(F.when(expiry > next_start, F.struct(*EVENT_ORDER)))
-    days = (
-        billing_days(value)
-        .withColumns(
-            {
-                "next_start": F.lead(start).over(by_billing_day()),
-                "paid_until": F.max(expiry).over(by_billing_day()),
-            }
-        )
-        .withColumn("interrupted", interrupted.over(whole_history))
+    claimed = F.coalesce(F.bit_or("paid_days").over(newer_plans), F.lit(0))
+    return (
+        billing_days(value.where((start < expiry) & (start <= last_day) & (expiry > first_day)))
+        .select("*", months)
+        .withColumn("month", month_start("month_index"))
+        .withColumn("paid_days", days_before(expiry) - days_before(start))
+        .withColumn("days", F.col("paid_days").bitwiseAND(F.bitwise_not(claimed)))
+        .select("msno", "month", "monthly_value", "days")
     )
-
-    def period(since: Column, plan_expiry: Column, monthly_value: Column) -> Column:
-        until = F.greatest(since, F.least(plan_expiry, next_start))
-        return F.struct(
-            since.alias("start_d"), until.alias("end_d"), monthly_value.alias("monthly_value")
-        )
-
-    def resume(periods: Column, plan: Column) -> Column:
-        filled_until = F.element_at(periods, -1)["end_d"]
-        resumed = period(filled_until, plan["membership_expire_date"], plan["monthly_value"])
-        lasts_longer = F.least(plan["membership_expire_date"], next_start) > filled_until
-        takes_over = (plan["transaction_date"] < start) & lasts_longer
-        return F.when(takes_over, F.array_append(periods, resumed)).otherwise(periods)
-
-    own_period = F.array(period(start, expiry, F.col("monthly_value")))
-    with_resumed = F.aggregate(F.sort_array("interrupted", asc=False), own_period, resume)
-    leaves_gap = expiry < F.least("paid_until", next_start)
-    periods = F.when(leaves_gap, with_resumed).otherwise(own_period)
-    return days.select("msno", F.inline(periods)).where("start_d < end_d")

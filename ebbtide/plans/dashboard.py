@@ -45,7 +45,7 @@ def dashboard_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.chart_series(
         {
             "mrr_monthly": revenue.mrr_monthly(data.value),
-            "churn_by_segment": segments.churn_by_segment(data.features()),
+            "churn_by_segment": segments.churn_by_segment(data.features),
             "risk_distribution": risk.risk_distribution(data.scores),
             "revenue_at_risk": risk.revenue_at_risk(data.scores, data.active),
         }

@@ -14,55 +14,55 @@ from ebbtide.session import checkpoint
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and the 25 model inputs of every customer billed by the cutoff, as stored."""
     data = Lineage(spark, data_dir)
-    warehouse = data.warehouse(customers=data.accounts, transactions=data.transactions)
+    warehouse = data.warehouse(customers=data.accounts, transactions=data.history)
     update_features(warehouse, rebuild=True)
     return warehouse.read("customer_features")
 
 
 def billing_behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fourteen measures of each customer's billing history up to the cutoff."""
-    return features.behaviour_features(Lineage(spark, data_dir).transactions)
+    return features.behaviour_features(Lineage(spark, data_dir).history)
 
 
 def last_transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's last plan and payment, and their days to expiry at the cutoff."""
-    return features.last_transaction_features(Lineage(spark, data_dir).events)
+    return Lineage(spark, data_dir).last_transactions
 
 
 def preferred_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment method that each customer used most up to the cutoff."""
-    return features.preferred_payment_method(Lineage(spark, data_dir).transactions)
+    return features.preferred_payment_method(Lineage(spark, data_dir).history)
 
 
 def two_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labeled features for both churn windows, each as of its own cutoff."""
-    return Lineage(spark, data_dir).window_features()
+    return Lineage(spark, data_dir).window_features
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which labeled customers fit, calibrate and test the model, and the fit rows' weights."""
-    return split.stratified_split(Lineage(spark, data_dir).features().select("msno", "is_churn"))
+    return split.stratified_split(Lineage(spark, data_dir).features.select("msno", "is_churn"))
 
 
 def median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's numeric inputs, with gaps filled by the labeled customers' medians."""
-    rows = checkpoint(Lineage(spark, data_dir).features().drop(*CATEGORICAL_INPUTS))
+    rows = checkpoint(Lineage(spark, data_dir).features.drop(*CATEGORICAL_INPUTS))
     return encoding.impute_medians(rows, encoding.learn_medians(rows.where("is_churn IS NOT NULL")))
 
 
 def category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's categorical inputs with one-hot slots learned from the labeled customers."""
-    rows = checkpoint(Lineage(spark, data_dir).features().drop(*NUMERIC_INPUTS))
+    rows = checkpoint(Lineage(spark, data_dir).features.drop(*NUMERIC_INPUTS))
     return encoding.encode_levels(rows, encoding.learn_levels(rows.where("is_churn IS NOT NULL")))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric input's distribution moved in the month before the cutoff."""
     data = Lineage(spark, data_dir)
-    both = features.features_by_cutoff(data.accounts, data.transactions, [PREVIOUS_CUTOFF, CUTOFF])
+    both = features.features_by_cutoff(data.accounts, data.history, [PREVIOUS_CUTOFF, CUTOFF])
     return drift.feature_drift(both, PREVIOUS_CUTOFF, CUTOFF)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven approximate percentiles of every numeric input."""
-    return sketches.approx_quantiles(Lineage(spark, data_dir).features(), NUMERIC_INPUTS)
+    return sketches.approx_quantiles(Lineage(spark, data_dir).features, NUMERIC_INPUTS)

@@ -1,11 +1,10 @@
 """How the tables that the queries share derive from a folder of staged data."""
 
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide import defaults
+from ebbtide.defaults import CUTOFF
 from ebbtide.operators import cleaning, features, risk, subscriptions
 from ebbtide.sources.staged import read_staged
 from ebbtide.warehouse import Warehouse
@@ -19,6 +18,7 @@ class Lineage:
         self.data_dir = data_dir
 
     def inputs(self, *names: str) -> dict[str, DataFrame]:
+        """The named input tables."""
         return {name: read_staged(self.spark, self.data_dir, name) for name in names}
 
     def warehouse(self, *input_names: str, **derived: DataFrame) -> Warehouse:
@@ -61,18 +61,19 @@ class Lineage:
     def customers(self) -> DataFrame:
         return cleaning.build_customers(self.raw_transactions, self.profiles, self.labels)
 
-    @cached_property
-    def _typed(self) -> DataFrame:
-        return cleaning.type_transactions(self.raw_transactions)
-
     @cached_property
     def transactions(self) -> DataFrame:
-        return cleaning.flag_transactions(self._typed.distinct())
+        return cleaning.clean_transactions(self.raw_transactions)
 
     @cached_property
     def events(self) -> DataFrame:
         """The transactions with their repeats, for questions that repeats cannot affect."""
-        return cleaning.flag_transactions(self._typed)
+        return cleaning.flagged_events(self.raw_transactions)
+
+    @cached_property
+    def history(self) -> DataFrame:
+        """The transactions up to the cutoff."""
+        return cleaning.clean_transactions(cleaning.billed_by(self.raw_transactions, CUTOFF))
 
     @cached_property
     def value(self) -> DataFrame:
@@ -85,14 +86,22 @@ class Lineage:
 
     @cached_property
     def active(self) -> DataFrame:
-        return subscriptions.active_subscriptions(self.event_value)
+        running = cleaning.flagged_events(cleaning.running_on(self.raw_transactions, CUTOFF))
+        return subscriptions.active_subscriptions(subscriptions.subscription_value(running))
 
     @cached_property
     def scores(self) -> DataFrame:
         return risk.score_bands(self.prior_scores)
 
-    def features(self, cutoff: date = defaults.CUTOFF) -> DataFrame:
-        return features.customer_features(self.accounts, self.transactions, cutoff)
+    @cached_property
+    def last_transactions(self) -> DataFrame:
+        events = cleaning.flagged_events(cleaning.billed_by(self.raw_transactions, CUTOFF))
+        return features.last_transaction_features(events)
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return features.customer_features(self.accounts, self.history)
 
+    @cached_property
     def window_features(self) -> DataFrame:
-        return features.window_features(self.profiles, self.raw_train, self.transactions)
+        return features.window_features(self.profiles, self.raw_train, self.history)

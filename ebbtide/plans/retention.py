@@ -44,10 +44,10 @@ def cancellation_winback_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed churn by city, channel, gender, auto-renew habit and plan length."""
-    return segments.churn_by_segment(Lineage(spark, data_dir).features())
+    return segments.churn_by_segment(Lineage(spark, data_dir).features)
 
 
 def segment_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business metrics and the revenue at risk of every customer segment."""
     data = Lineage(spark, data_dir)
-    return segments.segment_economics(data.features(), data.active, data.scores)
+    return segments.segment_economics(data.features, data.active, data.scores)

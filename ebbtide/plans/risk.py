@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.jobs import serving
-from ebbtide.operators import features, risk
+from ebbtide.operators import risk
 from ebbtide.plans.lineage import Lineage
 
 
@@ -26,14 +26,14 @@ def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 riskiest customers, for outreach."""
     data = Lineage(spark, data_dir)
-    return risk.top_risk_customers(data.scores, data.features())
+    return risk.top_risk_customers(data.scores, data.features)
 
 
 def high_risk_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of the customers who score 80 or more."""
     data = Lineage(spark, data_dir)
     warehouse = data.warehouse(
-        customer_features=data.features(), customer_risk_scores=data.prior_scores
+        customer_features=data.features, customer_risk_scores=data.prior_scores
     )
     return serving.high_risk_page(warehouse).rows
 
@@ -41,7 +41,7 @@ def high_risk_page(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_risk_profiles(spark: SparkSession, data_dir: str, msno: str | None = None) -> DataFrame:
     """The profile and score of every customer, or of the one with that ``msno``."""
     data = Lineage(spark, data_dir)
-    return risk.customer_profiles(data.features(), data.scores, msno)
+    return risk.customer_profiles(data.features, data.scores, msno)
 
 
 def risk_decile_gains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +53,5 @@ def risk_decile_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_outreach_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's customers who expire next month, those with most revenue at stake first."""
     data = Lineage(spark, data_dir)
-    facts = features.last_transaction_features(data.events).join(data.profiles, "msno", "left")
+    facts = data.last_transactions.join(data.profiles, "msno", "left")
     return risk.outreach_queue(data.scores, data.active, facts)
