@@ -28,14 +28,16 @@ class Backlog:
     is_empty: bool = False
 
 
-def backlog(warehouse: Warehouse, derived: str, rebuild: bool, **settings: object) -> Backlog:
+def backlog(
+    warehouse: Warehouse, derived: str, rebuild: bool = False, **settings: object
+) -> Backlog:
     """The backlog of the table ``derived``, which is computed with the given ``settings``."""
     source = warehouse.table("transactions")
     versions = [version.number for version in source.versions()]
     if not versions:
         return Backlog(warehouse.read("transactions"), {})
     current = versions[-1]
-    notes = {"version": current, "settings": {name: str(value) for name, value in settings.items()}}
+    notes = {"version": current, "settings": {name: str(settings[name]) for name in settings}}
     noted = {} if rebuild else warehouse.table(derived).notes()
     if noted.get("settings") != notes["settings"] or noted["version"] not in versions:
         return Backlog(source.read(until=current), notes)

@@ -27,10 +27,13 @@ def _accounts(rows: DataFrame) -> DataFrame:
 
 def update_customers(warehouse: Warehouse, label_file: str = defaults.LABEL_FILE) -> None:
     """Add the accounts that were first billed in appended transactions to ``customers``."""
-    appended = warehouse.table("transactions").read(flag_changes_as="is_new").where("is_new")
+    todo = backlog(warehouse, "customers")
+    if todo.is_empty:
+        return
     table = warehouse.table("customers")
-    newcomers = appended.select("msno").distinct().join(table.read(), "msno", "left_anti")
-    table.upsert(staged_customers(warehouse, newcomers, label_file))
+    billed = (todo.transactions if todo.added is None else todo.added).select("msno").distinct()
+    newcomers = billed.join(table.read(), "msno", "left_anti") if table.exists() else billed
+    table.upsert(staged_customers(warehouse, newcomers, label_file), todo.notes)
 
 
 def update_features(

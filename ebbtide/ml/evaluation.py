@@ -25,11 +25,8 @@ def counts_by_probability(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame
     )
 
 
-def ranking_metrics(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The area under the ROC curve and the average precision, without binning.
-
-    Average precision sums steps. It is not the trapezoid that Spark calls ``areaUnderPR``.
-    """
+def quality_by(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, the ``ranking_metrics``, the mean probability and the Brier score."""
     curve = with_running_totals(
         counts_by_probability(pairs, by),
         {"positives": F.col("positives"), "negatives": F.col("negatives")},
@@ -39,16 +36,28 @@ def ranking_metrics(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     # Each negative is outranked by the positives above it and by half of those tied with it.
     ordered_right = F.expr("sum(negatives * (running_positives - positives / 2))")
     precision = F.expr("running_positives / (running_positives + running_negatives)")
-    positives, negatives = F.sum("positives"), F.sum("negatives")
+    probabilities = F.expr("sum((positives + negatives) * churn_prob)")
+    errors = F.expr("sum(positives * pow(1 - churn_prob, 2) + negatives * pow(churn_prob, 2))")
+    positives, negatives = sum_or_zero("positives"), sum_or_zero("negatives")
     return curve.groupBy(*by).agg(
-        (sum_or_zero("positives") + sum_or_zero("negatives")).alias("pairs"),
-        sum_or_zero("positives").alias("positives"),
+        (positives + negatives).alias("pairs"),
+        positives.alias("positives"),
         F.try_divide(positives, positives + negatives).alias("base_rate"),
         F.try_divide(ordered_right, positives.cast("double") * negatives).alias("roc_auc"),
         F.try_divide(F.sum(F.col("positives") * precision), positives).alias("average_precision"),
+        F.try_divide(probabilities, positives + negatives).alias("avg_churn_prob"),
+        F.try_divide(errors, positives + negatives).alias("brier"),
     )
 
 
+def ranking_metrics(pairs: DataFrame) -> DataFrame:
+    """The area under the ROC curve and the average precision, without binning.
+
+    Average precision sums steps. It is not the trapezoid that Spark calls ``areaUnderPR``.
+    """
+    return quality_by(pairs, by=()).drop("avg_churn_prob", "brier")
+
+
 def confusion_matrix(pairs: DataFrame, threshold: float = defaults.DECISION_THRESHOLD) -> DataFrame:
     """True and false negatives and positives, predicting churn at ``threshold`` and above."""
     return pairs.withColumn("predicted", F.col("churn_prob") >= threshold).selectExpr(

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.rounding import whole_quotient
-from ebbtide.ml.calibration import CALIBRATORS, brier_score
-from ebbtide.ml.evaluation import ranking_metrics
+from ebbtide.ml.calibration import CALIBRATORS
+from ebbtide.ml.evaluation import quality_by
 from ebbtide.ml.model import ModelSettings, TrainingSet
 from ebbtide.ml.split import Split, stratified_split, with_class_rank
 from ebbtide.operators.frames import stack
@@ -60,11 +60,8 @@ class _Fold:
 def _cross_validate(folds: Sequence[_Fold], candidates: Sequence[ModelSettings]) -> DataFrame:
     fits = [partial(fold.predict, settings) for settings, fold in product(candidates, folds)]
     pairs = stack(run_together(folds[0].split.rows.sparkSession, *fits))
-    per_fold = [*CANDIDATE, "fold"]
-    errors = pairs.groupBy(*per_fold).agg(brier_score(F.col("churn_prob")).alias("brier"))
     return checkpoint(
-        ranking_metrics(pairs, by=per_fold)
-        .join(errors, per_fold)
+        quality_by(pairs, [*CANDIDATE, "fold"])
         .groupBy(*CANDIDATE)
         .agg(
             F.sum("pairs").alias("validation_rows"),

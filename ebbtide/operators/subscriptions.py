@@ -32,21 +32,28 @@ def is_valid_event() -> Column:
     return F.col("expire_date_valid") & F.col("plan_days_valid")
 
 
+def is_purchase() -> Column:
+    """Whether a clean transaction is valid and not a cancellation, which only repeats a payment."""
+    return is_valid_event() & ~F.col("is_cancel").eqNullSafe(True)
+
+
 def by_billing_day() -> WindowSpec:
     """A customer's rows in date order. Only for rows already reduced to one per customer and day."""
     return Window.partitionBy("msno").orderBy("transaction_date")
 
 
+def monthly_value(days_per_month: int = defaults.DAYS_PER_MONTH) -> Column:
+    """A transaction's payment scaled to a month, so that plan lengths compare."""
+    per_month = F.col("actual_amount_paid").cast("long") * days_per_month
+    return money_ratio(per_month, F.col("payment_plan_days")).alias("monthly_value")
+
+
 def subscription_value(
     transactions: DataFrame, days_per_month: int = defaults.DAYS_PER_MONTH
 ) -> DataFrame:
-    """Every valid event with its payment scaled to a month, so that plan lengths compare."""
-    per_month = F.col("actual_amount_paid").cast("long") * days_per_month
+    """Every valid event with its ``monthly_value``. Free plans and cancellations stay."""
     return transactions.where(is_valid_event()).select(
-        "msno",
-        "transaction_date",
-        "membership_expire_date",
-        money_ratio(per_month, F.col("payment_plan_days")).alias("monthly_value"),
+        "msno", "transaction_date", "membership_expire_date", monthly_value(days_per_month)
     )
 
 
@@ -130,7 +137,8 @@ def subscription_coverage(value: DataFrame) -> DataFrame:
     """
     superseded = F.col("superseded")
     same_day = Window.partitionBy("msno", "transaction_date", "salt").orderBy(*EVENT_ORDER)
-    timeline = Window.partitionBy("msno", F.when(superseded, F.col("salt"))).orderBy(*EVENT_ORDER)
+    own_group = F.when(superseded, F.hash("transaction_date", "salt"))
+    timeline = Window.partitionBy("msno", own_group).orderBy(*EVENT_ORDER)
     end = F.when(superseded, F.date_add("start_d", 1)).otherwise(F.col("end_d"))
     return (
         value.where("transaction_date IS NOT NULL")

@@ -5,13 +5,13 @@ Parquet enforces no constraints, so they are measured here and enforced by the j
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide import defaults
 from ebbtide.errors import DataError
 from ebbtide.functions.rounding import rounded_percent
-from ebbtide.operators.cleaning import EVENT_IDENTITY, parse_transactions
+from ebbtide.operators.cleaning import EVENT_IDENTITY, flag_transactions, parse_transactions
 from ebbtide.operators.frames import each_named, listed, side_by_side, stack, sum_or_zero
 from ebbtide.schemas import SOURCE_FILE
 
@@ -85,26 +85,30 @@ def key_uniqueness(tables: Mapping[str, DataFrame], key: str = "msno") -> DataFr
     )
 
 
-def _staged_counts(raw: DataFrame) -> DataFrame:
+def _staged_events(raw: DataFrame) -> DataFrame:
+    """The distinct typed values, with their ``copies`` and whether they are ``accepted``."""
     return (
         parse_transactions(raw)
         .select("event.*", F.col("bad_column").isNull().alias("accepted"))
         .groupBy("accepted", *EVENT_IDENTITY)
-        .agg(F.count("*").alias("n"))
-        .agg(
-            sum_or_zero("n").alias("raw_rows"),
-            sum_or_zero(F.when(~F.col("accepted"), F.col("n"))).alias("rejected_rows"),
-            F.count_if("accepted").alias("distinct_events"),
-        )
+        .agg(F.count("*").alias("copies"))
     )
 
 
-def _flag_counts(transactions: DataFrame) -> DataFrame:
-    return transactions.selectExpr(
-        "count(*) AS clean_rows",
-        "count_if(NOT expire_date_valid) AS bad_expiry_rows",
-        "count_if(NOT plan_days_valid) AS zero_day_rows",
-    )
+def _staged_counts() -> list[Column]:
+    return [
+        sum_or_zero("copies").alias("raw_rows"),
+        sum_or_zero(F.when(~F.col("accepted"), F.col("copies"))).alias("rejected_rows"),
+        F.count_if("accepted").alias("distinct_events"),
+    ]
+
+
+def _flag_counts(is_clean: Column) -> list[Column]:
+    return [
+        F.count_if(is_clean).alias("clean_rows"),
+        F.count_if(is_clean & ~F.col("expire_date_valid")).alias("bad_expiry_rows"),
+        F.count_if(is_clean & ~F.col("plan_days_valid")).alias("zero_day_rows"),
+    ]
 
 
 def _label_counts(customers: DataFrame) -> DataFrame:
@@ -113,12 +117,11 @@ def _label_counts(customers: DataFrame) -> DataFrame:
     )
 
 
-def row_counts(raw: DataFrame, customers: DataFrame, transactions: DataFrame) -> DataFrame:
-    """One row with the counts behind ``cleaning_summary``."""
-    staged = parse_transactions(raw).selectExpr(
-        "count(*) AS raw_rows", "count(bad_column) AS rejected_rows"
-    )
-    return side_by_side(staged, _flag_counts(transactions), _label_counts(customers))
+def row_counts(raw: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row with the counts behind ``cleaning_summary``, without building the transactions."""
+    events = flag_transactions(_staged_events(raw))
+    billing = events.agg(*_staged_counts(), *_flag_counts(F.col("accepted")))
+    return side_by_side(billing, _label_counts(customers))
 
 
 def audit_counts(
@@ -138,9 +141,9 @@ def audit_counts(
         F.count_if(~F.col("bd_clean").between(*age_range)).alias("odd_ages"),
         F.count_if(~F.col("gender").isin(*genders)).alias("odd_genders"),
     )
-    return side_by_side(
-        _staged_counts(raw), _flag_counts(transactions), _label_counts(customers), keys, domains
-    )
+    staged = _staged_events(raw).agg(*_staged_counts())
+    stored = transactions.agg(*_flag_counts(F.lit(True)))
+    return side_by_side(staged, stored, _label_counts(customers), keys, domains)
 
 
 def cleaning_checks(counts: DataFrame) -> DataFrame:

@@ -39,5 +39,4 @@ def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many staged rows are rejected, repeated, clean or flagged, and who is labeled."""
     data = Lineage(spark, data_dir)
-    counts = validation.row_counts(data.raw_transactions, data.customers, data.transactions)
-    return validation.cleaning_summary(counts)
+    return validation.cleaning_summary(validation.row_counts(data.raw_transactions, data.customers))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.ml import calibration, evaluation
-from ebbtide.operators import risk
+from ebbtide.operators import risk, segments
 from ebbtide.plans.lineage import Lineage
 
 
@@ -33,6 +33,13 @@ def calibration_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.calibration_by_band(data.scores.join(data.labels, "msno", "left"))
 
 
+def score_quality_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking and calibration in every customer segment, to show where the scores fail."""
+    data = Lineage(spark, data_dir)
+    pairs = data.features.where("is_churn IS NOT NULL").join(data.scores, "msno")
+    return evaluation.quality_by(segments.with_segments(pairs), ["segment_type", "segment"])
+
+
 def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every probability beside its value under the best monotone map to observed churn."""
     calibrator = calibration.IsotonicCalibrator.fit(_pairs(spark, data_dir))

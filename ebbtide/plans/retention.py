@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide.operators import activity, cohorts, segments, spells
+from ebbtide.operators import activity, cohorts, purchases, segments, spells
 from ebbtide.plans.lineage import Lineage
 
 
@@ -51,3 +51,13 @@ def segment_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business metrics and the revenue at risk of every customer segment."""
     data = Lineage(spark, data_dir)
     return segments.segment_economics(data.features, data.active, data.scores)
+
+
+def trial_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the customers who started on a free plan went on to pay, and how soon."""
+    return purchases.trial_conversion(Lineage(spark, data_dir).events)
+
+
+def plan_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which plan length customers buy after which, and what that does to their monthly value."""
+    return purchases.plan_switches(Lineage(spark, data_dir).events)

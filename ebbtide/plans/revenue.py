@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ebbtide.defaults import CUTOFF, HISTORY_END, HISTORY_START, PREVIOUS_CUTOFF, SOURCE_FILES
 from ebbtide.functions.dates import month_ends
 from ebbtide.jobs import metrics, serving
-from ebbtide.operators import cleaning, movements, revenue, subscriptions
+from ebbtide.operators import cleaning, movements, purchases, revenue, subscriptions
 from ebbtide.plans.lineage import Lineage
 from ebbtide.schemas import SOURCE_FILE
 
@@ -46,6 +46,11 @@ def revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.revenue_retention(mrr_movements(spark, data_dir))
 
 
+def revenue_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the money billed, the money earned, and the prepaid service still owed."""
+    return purchases.revenue_recognition(Lineage(spark, data_dir).transactions)
+
+
 def subscriber_base_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers at the cutoff and their MRR over the next two years, if they act as before."""
     value = Lineage(spark, data_dir).event_value

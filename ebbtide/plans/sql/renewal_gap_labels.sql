@@ -2,10 +2,7 @@ SELECT due.msno, due.cutoff + 1 AS expiry_month, due.membership_expire_date AS e
     due.is_auto_renew, min(renewal.transaction_date) AS renewal_date,
     count(renewal.transaction_date) = 0 AS is_churn
 FROM $last_transaction_by_cutoff due
-LEFT JOIN (
-    SELECT * FROM $clean_transactions
-    WHERE expire_date_valid AND plan_days_valid AND is_cancel IS NOT TRUE
-) renewal
+LEFT JOIN $purchases renewal
     ON renewal.msno = due.msno
     AND renewal.membership_expire_date > due.membership_expire_date
     AND renewal.transaction_date > due.cutoff

@@ -104,7 +104,7 @@ class Table(VersionedFolder):
     """A table that can be replaced and, depending on whether it has a key, upserted or appended to.
 
     Changes cost only what they write. Upserts are folded in on reading, and once there are
-    ``max_upserts`` of them the table is rewritten in one piece.
+    ``max_upserts`` of them the table compacts itself.
     """
 
     def __init__(
@@ -170,7 +170,7 @@ class Table(VersionedFolder):
         with self._writing(rows, not earlier, notes) as written:
             yield written
         if len(earlier) >= self.max_upserts:
-            self.replace(self.read(), notes)
+            self.compact()
 
     def upsert(
         self, rows: DataFrame, notes: Notes | None = None, clearing: DataFrame | None = None
@@ -179,6 +179,10 @@ class Table(VersionedFolder):
         with self.upserting(rows, notes, clearing) as written:
             return written
 
+    def compact(self) -> None:
+        """Rewrite the current rows in one piece, which supersedes all earlier writes."""
+        self.replace(self.read(), self.notes())
+
     @contextmanager
     def _writing(self, rows: DataFrame, is_full: bool, notes: Notes | None) -> Iterator[DataFrame]:
         schema = StructType([field for field in rows.schema if field.name != _REMOVED])
