@@ -4,11 +4,12 @@ import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 
 from ebbtide.schemas import INPUT_SCHEMAS
 
-SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -33,17 +34,32 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
-    """The columns, with their types as Spark names them, and the rows of a statement."""
+def _with_dates_as_text(table: pa.Table) -> Iterable[tuple]:
+    """Python's dates end with the year 9999, but an interval that starts on its last day cannot."""
+    columns = [column.cast("string") if column.type == pa.date32() else column for column in table]
+    return zip(*[column.to_pylist() for column in columns])
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    """The result has the columns, types and rows that DuckDB gives for the statement."""
     with duckdb.connect() as database:
         for table in INPUT_SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         described = database.execute(f"DESCRIBE {sql}").fetchall()
-        columns = [(name, SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
-        return columns, database.execute(sql).fetchall()
+        expected = database.sql(sql).to_arrow_table()
+    columns = [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
+    assert result.dtypes == columns, f"{result.dtypes} != {columns}"
+    assert_same_rows(_with_dates_as_text(result.toArrow()), _with_dates_as_text(expected))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    columns, rows = run_sql(sql, data_dir)
-    assert result.dtypes == columns, f"{result.dtypes} != {columns}"
-    assert_same_rows(result, rows)
+def only_row(result: DataFrame) -> Row:
+    """The row of a result that must have exactly one."""
+    (row,) = result.collect()
+    return row
+
+
+def by_key(result: DataFrame, key: str, value: str) -> dict:
+    """One column by another, which must not repeat."""
+    pairs = result.select(key, value).collect()
+    assert len(dict(pairs)) == len(pairs), f"{key} repeats"
+    return dict(pairs)
