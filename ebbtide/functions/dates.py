@@ -39,9 +39,8 @@ def date_literals(dates: Sequence[date]) -> str:
 
 
 def each_date(dates: Sequence[date]) -> Column:
-    """Repeat a row for every date. A single date stays a constant that filters can push down."""
-    literals = date_literals(dates)
-    return F.expr(literals if len(set(dates)) == 1 else f"explode(array({literals}))")
+    """Repeat a row for every distinct date."""
+    return F.expr(f"explode(array({date_literals(dates)}))")
 
 
 def each_period(day: Column, levels: Sequence[str]) -> Column:

@@ -64,7 +64,7 @@ def delivery_status(warehouse: Warehouse) -> DataFrame:
 def append_new_events(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Append the events in staged billing rows that ``transactions`` lacks, and return them.
 
-    The table itself remembers what has been seen, so a repeat is recognised however late it comes
+    The table itself remembers what has been seen, so a repeat is recognized however late it comes
     and appending the same rows twice adds nothing.
     """
     table = warehouse.table("transactions")
@@ -108,7 +108,7 @@ def apply_deliveries(
     records: Mapping[str, DataFrame],
     then: Sequence[Callable[[Warehouse], object]] = (),
 ) -> None:
-    """Apply staged records of both kinds, and ``then`` run the jobs that follow the transactions."""
+    """Apply staged records of both kinds, ``then`` run the jobs that follow the transactions."""
     run_together(
         warehouse.spark,
         lambda: merge_transactions(warehouse, records["transactions"]),

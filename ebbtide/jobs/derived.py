@@ -57,7 +57,8 @@ def update_features(
         affected = _accounts(todo.added.where(F.col("transaction_date") <= cutoff))
         history = merging.of_accounts(todo.transactions, broadcast_if_small(affected))
         customers = staged_customers(warehouse, affected, label_file)
-        writing = table.upserting(features.customer_features(customers, history, cutoff), todo.notes)
+        rows = features.customer_features(customers, history, cutoff)
+        writing = table.upserting(rows, todo.notes)
     with writing as written:
         run_together(
             warehouse.spark,

@@ -80,7 +80,7 @@ def backtest(
     test_window: date,
     settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
-    """Train on one ``churn_window`` of materialised features and predict a later one unchanged."""
+    """Train on one ``churn_window`` of materialized features and predict a later one unchanged."""
 
     def window(opening: date) -> DataFrame:
         return windows.where(F.col("churn_window") == opening)

@@ -46,9 +46,9 @@ def high_risk_page(
     """One page of the customers at or above a score, riskiest first."""
     features = warehouse.read("customer_features")
     rows = checkpoint(risk.high_risk_page(_scores(warehouse), features, min_score, limit, offset))
-    page = Page(rows, rows.count())
-    log.info("page: min_score=%d, limit=%d, offset=%d, count=%d", min_score, limit, offset, page.count)
-    return page
+    count = rows.count()
+    log.info("page: min_score=%d, limit=%d, offset=%d, count=%d", min_score, limit, offset, count)
+    return Page(rows, count)
 
 
 def customer_profile(warehouse: Warehouse, msno: str | None = None) -> DataFrame:

@@ -119,13 +119,12 @@ def per_class_report(confusion: DataFrame) -> DataFrame:
         "weighted avg": [*weighted, everyone],
     }
     cells = ", ".join(f"'{name}', {', '.join(values)}" for name, values in rows.items())
-    return confusion.selectExpr(
-        f"stack({len(rows)}, {cells}) AS (row_name, precision_value, recall_value, f1_value, support)"
-    )
+    columns = "row_name, precision_value, recall_value, f1_value, support"
+    return confusion.selectExpr(f"stack({len(rows)}, {cells}) AS ({columns})")
 
 
 def holdout_evaluation(customers: DataFrame, test: DataFrame) -> DataFrame:
-    """One row on the materialised ``test`` pairs that were held out of the labeled ``customers``."""
+    """One row on the materialized ``test`` pairs held out of the labeled ``customers``."""
     labeled = customers.selectExpr("count(is_churn) AS labeled_rows")
     return side_by_side(labeled, ranking_metrics(test), confusion_matrix(test)).selectExpr(
         "labeled_rows",

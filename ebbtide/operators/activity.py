@@ -1,6 +1,6 @@
 """Operational views of billing activity: daily totals, lapse status and cancellation alerts.
 
-The per-customer aggregates ignore repeats and arrival order, so they serve streams and tables alike.
+The per-customer aggregates ignore repeats and arrival order, so they also serve streams.
 """
 
 from datetime import date
@@ -94,7 +94,7 @@ def cancellation_alerts(
 
 
 def winback_rates(cancelled: DataFrame) -> DataFrame:
-    """Per month, how many cancellations a purchase followed within the grace period, and how soon."""
+    """Per month, how many cancellations were won back within the grace period, and how soon."""
     return cancelled.groupBy(F.trunc("cancel_date", "month").alias("cancel_month")).agg(
         F.count("*").alias("cancellations"),
         F.count("winback_date").alias("won_back"),

@@ -50,7 +50,7 @@ def running_on(raw: DataFrame, day: date) -> DataFrame:
 
 
 def parse_transactions(raw: DataFrame) -> DataFrame:
-    """The staged rows with their typed values in ``event`` and the first fault in ``bad_column``."""
+    """The staged rows with typed values in ``event`` and the first fault in ``bad_column``."""
     typed = {f"typed_{name}": parse(F.col(name)) for name, parse in _CHECKED_FIELDS.items()}
     faults = " ".join(
         f"WHEN typed_{name} IS NULL AND {name} IS NOT NULL THEN '{name}'"
@@ -108,7 +108,7 @@ def clean_transactions(
 ) -> DataFrame:
     """One flagged row per distinct billing event, whichever file and spelling it came in.
 
-    ``stated_expire_date`` stays in the table so that a later merge recognises resent events.
+    ``stated_expire_date`` stays in the table so that a later merge recognizes resent events.
     """
     return flag_transactions(type_transactions(raw).distinct(), expiry_range)
 

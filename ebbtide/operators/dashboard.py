@@ -1,6 +1,6 @@
 """The dashboard's measures, calendars and chart series, computed from the reporting marts."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,27 +64,29 @@ def measures(marts: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def mart_series(
-    mart: DataFrame, category: str, value: str, aggregate: Callable[[str], Column] = F.sum
-) -> DataFrame:
-    """The series behind one chart: an aggregate of ``value`` per ``category``, as text."""
-    by_category = mart.groupBy(F.col(category).cast("string").alias("category"))
-    return by_category.agg(aggregate(value).cast("double").alias("chart_value"))
+def mart_series(mart: DataFrame, category: str, **charts: Column) -> DataFrame:
+    """The points of the named charts, each an aggregate of the mart per ``category``, as text."""
+    return (
+        mart.groupBy(F.col(category).cast("string").alias("category"))
+        .agg(*[aggregate.cast("double").alias(name) for name, aggregate in charts.items()])
+        .unpivot("category", list(charts), "chart", "chart_value")
+        .select("chart", "category", "chart_value")
+    )
 
 
 def chart_series(marts: Mapping[str, DataFrame], segment_type: str = "auto_renew") -> DataFrame:
     """The series of the five standard charts; the segment chart is sliced to one segment type."""
     segments = marts["churn_by_segment"].where(F.col("segment_type") == segment_type)
-    charts = {
-        "mrr_trend": mart_series(marts["mrr_monthly"], "month", "mrr"),
-        "customer_trend": mart_series(marts["mrr_monthly"], "month", "active_customers"),
-        "segment_churn": mart_series(segments, "segment", "churn_pct", F.avg),
-        "customers_by_band": mart_series(marts["risk_distribution"], "score_lo", "customers"),
-        "risk_by_band": mart_series(
-            marts["revenue_at_risk"], "score_lo", "expected_monthly_revenue_at_risk"
-        ),
-    }
-    return stack(series.select(F.lit(name).alias("chart"), "*") for name, series in charts.items())
+    trends = {"mrr_trend": F.sum("mrr"), "customer_trend": F.sum("active_customers")}
+    customers, at_risk = F.sum("customers"), F.sum("expected_monthly_revenue_at_risk")
+    return stack(
+        [
+            mart_series(marts["mrr_monthly"], "month", **trends),
+            mart_series(segments, "segment", segment_churn=F.avg("churn_pct")),
+            mart_series(marts["risk_distribution"], "score_lo", customers_by_band=customers),
+            mart_series(marts["revenue_at_risk"], "score_lo", risk_by_band=at_risk),
+        ]
+    )
 
 
 def reporting_calendar(marts: Mapping[str, DataFrame]) -> DataFrame:

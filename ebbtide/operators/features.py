@@ -10,7 +10,7 @@ from ebbtide import defaults
 from ebbtide.functions.dates import each_date
 from ebbtide.operators.cleaning import churn_labels
 from ebbtide.operators.frames import stack
-from ebbtide.schemas import MODEL_INPUTS
+from ebbtide.schemas import FEATURE_COLUMNS
 
 # Of a customer's transactions, the greatest by these columns is the last. Null is lowest.
 TRANSACTION_ORDER = (
@@ -34,8 +34,8 @@ _LAST = f"max(struct({', '.join(TRANSACTION_ORDER)}))"
 # The two sets hold smallint codes, so they stay small however many events an account has.
 BEHAVIOUR_FEATURES = {
     "n_tx": "count(*)",
-    "tenure_days": "datediff(cutoff, min(transaction_date))",
-    "recency_days": "datediff(cutoff, max(transaction_date))",
+    "tenure_days": "max(days_ago)",
+    "recency_days": "min(days_ago)",
     "avg_plan_days": "avg(payment_plan_days)",
     "avg_paid": "avg(actual_amount_paid)",
     "avg_discount": "avg(bigint(plan_list_price) - actual_amount_paid)",
@@ -58,7 +58,9 @@ LAST_TRANSACTION_FEATURES = {
     "last_auto_renew": f"int({_LAST}.is_auto_renew)",
     "last_is_cancel": f"int({_LAST}.is_cancel)",
     "last_payment_method": f"{_LAST}.payment_method_id",
-    "days_to_expiry": f"datediff({_LAST}.membership_expire_date, cutoff)",
+    "days_to_expiry": (
+        f"datediff({_LAST}.membership_expire_date, {_LAST}.transaction_date) - min(days_ago)"
+    ),
 }
 
 
@@ -67,45 +69,62 @@ def last_transaction() -> Column:
     return F.expr(_LAST)
 
 
-def _history_features(
-    transactions: DataFrame, cutoffs: Sequence[date], features: Mapping[str, str]
-) -> DataFrame:
+def _summarize(history: DataFrame, features: Mapping[str, str], *keys: str) -> DataFrame:
     return (
-        transactions.where(F.col("transaction_date") <= max(cutoffs))
-        .withColumn("cutoff", each_date(cutoffs))
-        .where("transaction_date <= cutoff")
-        .groupBy("msno", "cutoff")
+        history.where("transaction_date <= cutoff")
+        .withColumn("days_ago", F.datediff("cutoff", "transaction_date"))
+        .groupBy("msno", *keys)
         .agg(*[F.expr(f"{aggregate} AS {name}") for name, aggregate in features.items()])
     )
 
 
+def _at_cutoff(transactions: DataFrame, cutoff: date, features: Mapping[str, str]) -> DataFrame:
+    return _summarize(transactions.withColumn("cutoff", F.lit(cutoff)), features)
+
+
+def _at_cutoffs(transactions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    features = BEHAVIOUR_FEATURES | LAST_TRANSACTION_FEATURES
+    if len(cutoffs) == 1:
+        # This stays partitioned by account, so the joins that follow need not shuffle it again.
+        (cutoff,) = cutoffs
+        return _at_cutoff(transactions, cutoff, features).withColumn("cutoff", F.lit(cutoff))
+    history = transactions.where(F.col("transaction_date") <= max(cutoffs))
+    return _summarize(history.withColumn("cutoff", each_date(cutoffs)), features, "cutoff")
+
+
+def _with_profile(history: DataFrame, profiles: DataFrame) -> DataFrame:
+    return (
+        history.join(profiles, "msno", "left")
+        .withColumn("account_age_days", F.datediff("cutoff", "registration_date"))
+        .drop("registration_date")
+    )
+
+
 def behaviour_features(transactions: DataFrame, cutoff: date = defaults.CUTOFF) -> DataFrame:
     """Fourteen measures of each customer's billing history, flagged events included."""
-    return _history_features(transactions, [cutoff], BEHAVIOUR_FEATURES).drop("cutoff")
+    return _at_cutoff(transactions, cutoff, BEHAVIOUR_FEATURES)
 
 
 def last_transaction_features(transactions: DataFrame, cutoff: date = defaults.CUTOFF) -> DataFrame:
-    """Plan, payment and days to expiry of each customer's last transaction. Repeats are harmless."""
-    return _history_features(transactions, [cutoff], LAST_TRANSACTION_FEATURES).drop("cutoff")
+    """Plan, payment and days to expiry of each customer's last transaction. Repeats do no harm."""
+    return _at_cutoff(transactions, cutoff, LAST_TRANSACTION_FEATURES)
 
 
-def features_by_cutoff(
-    customers: DataFrame, transactions: DataFrame, cutoffs: Sequence[date]
+def model_inputs(
+    profiles: DataFrame, transactions: DataFrame, cutoffs: Sequence[date]
 ) -> DataFrame:
-    """The feature table at several cutoffs, told apart by ``cutoff``, from one pass."""
-    return (
-        _history_features(transactions, cutoffs, BEHAVIOUR_FEATURES | LAST_TRANSACTION_FEATURES)
-        .join(customers, "msno", "left")
-        .withColumn("account_age_days", F.datediff("cutoff", "registration_date"))
-        .select("cutoff", "msno", "is_churn", *MODEL_INPUTS)
-    )
+    """The model inputs per billed account and ``cutoff``, from one pass over the transactions.
+
+    Other columns of ``profiles``, such as a label, are kept.
+    """
+    return _with_profile(_at_cutoffs(transactions, cutoffs), profiles)
 
 
 def customer_features(
     customers: DataFrame, transactions: DataFrame, cutoff: date = defaults.CUTOFF
 ) -> DataFrame:
     """The id, the label and the 25 model inputs of every customer billed by the cutoff."""
-    return features_by_cutoff(customers, transactions, [cutoff]).drop("cutoff")
+    return model_inputs(customers, transactions, [cutoff]).select(*FEATURE_COLUMNS)
 
 
 def window_features(
@@ -119,13 +138,9 @@ def window_features(
         churn_labels(raw_train, label_file).withColumn("cutoff", F.lit(cutoff))
         for cutoff, label_file in windows.items()
     )
-    unlabeled = profiles.withColumn("is_churn", F.lit(None))
-    return (
-        features_by_cutoff(unlabeled, transactions, list(windows))
-        .drop("is_churn")
-        .join(labels, ["msno", "cutoff"])
-        .select(F.date_add("cutoff", 1).alias("churn_window"), "msno", "is_churn", *MODEL_INPUTS)
-    )
+    labeled = _at_cutoffs(transactions, list(windows)).join(labels, ["msno", "cutoff"])
+    opening_day = F.date_add("cutoff", 1).alias("churn_window")
+    return _with_profile(labeled, profiles).select(opening_day, *FEATURE_COLUMNS)
 
 
 def feature_summary(features: DataFrame) -> DataFrame:

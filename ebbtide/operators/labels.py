@@ -81,7 +81,7 @@ def label_coverage(
 
 
 def expiry_histogram(transactions: DataFrame, labels: DataFrame) -> DataFrame:
-    """When labeled customers' memberships expire. The peak shows which month the labels describe."""
+    """When labeled customers' memberships expire. The peak is the month the labels describe."""
     return (
         transactions.where("membership_expire_date IS NOT NULL")
         .groupBy("msno", F.trunc("membership_expire_date", "month").alias("expiry_month"))

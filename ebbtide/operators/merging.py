@@ -32,7 +32,8 @@ def narrow_to_days(transactions: DataFrame, delivered: DataFrame) -> DataFrame:
 
     Whole days are kept or skipped, and a delivery that spans very many days skips none.
     """
-    days = [row[0] for row in delivered.select("transaction_date").distinct().take(_MAX_FILTER_DAYS)]
+    distinct_days = delivered.select("transaction_date").distinct()
+    days = [day for (day,) in distinct_days.take(_MAX_FILTER_DAYS)]
     if len(days) == _MAX_FILTER_DAYS:
         return transactions
     dated = date_literals([day for day in days if day is not None]) or "NULL"
@@ -46,7 +47,7 @@ def of_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def unseen_events(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The ``delivered`` events, typed, distinct and materialised, that ``stored`` does not hold."""
+    """The ``delivered`` events, typed, distinct and materialized, that ``stored`` does not hold."""
 
     def identities(events: DataFrame) -> DataFrame:
         return events.select(F.struct(*cleaning.EVENT_IDENTITY).alias("event"))
@@ -84,7 +85,7 @@ def latest_member_records(delivered: DataFrame) -> DataFrame:
 
 
 def profile_updates(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The profile rows to upsert for materialised ``latest_member_records``.
+    """The profile rows to upsert for materialized ``latest_member_records``.
 
     A record replaces the whole profile unless a later line has been applied already.
     """

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide import defaults
-from ebbtide.functions.dates import month_index, month_start
-from ebbtide.operators.frames import stack, sum_or_zero
+from ebbtide.functions.dates import month_ends, month_index, month_start
+from ebbtide.operators.frames import listed, stack, sum_or_zero
 from ebbtide.operators.subscriptions import active_at_month_ends
 
 # At a month end a customer is active for the first time, still active, active again, inactive for
@@ -50,9 +50,8 @@ def mrr_movements(
 
     Opening + new + reactivation + expansion - contraction - churned = closing.
     """
-    every_month = value.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.sequence(month_index(first_month), month_index(last_month))).alias("month_index")
-    )
+    calendar = listed(value.sparkSession, "day", month_ends(first_month, last_month))
+    every_month = calendar.select(month_index("day").alias("month_index"))
     new, returned, kept = (F.col("state") == state for state in ("new", "returned", "kept"))
     leaving = F.expr("state IS NOT NULL AND NOT next_active <=> month_index + 1")
     rise = F.col("value") - F.col("previous_value")

@@ -103,7 +103,7 @@ def payment_profile(raw_transactions: DataFrame) -> DataFrame:
     return amounts.selectExpr(
         "count(*) AS row_count",
         *[f"count_if({test}) AS {kind}_rows" for kind, test in kinds.items()],
-        *[f"try_divide(count_if({test}), count(*)) AS {kind}_share" for kind, test in kinds.items()],
+        *[f"try_divide(count_if({kinds[kind]}), count(*)) AS {kind}_share" for kind in kinds],
         "min(price) AS min_price",
         "max(price) AS max_price",
     )
@@ -139,6 +139,7 @@ def plan_rate_profile(
 ) -> DataFrame:
     """Mean prices per plan length. Similar monthly values show that plans are comparable."""
     days = F.col("payment_plan_days")
+    per_month = F.col("avg_paid") * days_per_month / days
     return (
         transactions.groupBy(days)
         .agg(
@@ -147,5 +148,5 @@ def plan_rate_profile(
             F.avg("plan_list_price").alias("avg_list_price"),
             F.avg("actual_amount_paid").alias("avg_paid"),
         )
-        .withColumn("avg_monthly_value", F.when(days > 0, F.col("avg_paid") * days_per_month / days))
+        .withColumn("avg_monthly_value", F.when(days > 0, per_month))
     )

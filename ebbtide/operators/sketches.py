@@ -38,8 +38,9 @@ def monthly_customer_sketches(
 
 def active_customer_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct customers per month, quarter, year and in total, from the monthly sketches alone."""
+    levels = ("month", "quarter", "year", "total")
     return (
-        sketches.select("sketch", each_period(F.col("month"), ("month", "quarter", "year", "total")))
+        sketches.select("sketch", each_period(F.col("month"), levels))
         .groupBy("period_level", "period_start")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_customers"))
     )

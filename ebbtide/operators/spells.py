@@ -39,9 +39,10 @@ def survival_curve(
     is_lost = F.date_add("spell_end", grace_days) <= observed_until
     duration = F.datediff(F.least("spell_end", F.lit(observed_until)), "spell_start")
     kind = F.when(F.col("spell_no") == 1, "first").otherwise("returning")
-    of_kind = Window.partitionBy("spell_kind")
-    at_risk = F.sum(F.col("lost") + F.col("censored")).over(of_kind.orderBy(F.desc("duration_days")))
-    survival = F.product(1 - F.col("lost") / F.col("at_risk")).over(of_kind.orderBy("duration_days"))
+    longest_first = Window.partitionBy("spell_kind").orderBy(F.desc("duration_days"))
+    shortest_first = Window.partitionBy("spell_kind").orderBy("duration_days")
+    at_risk = F.sum(F.col("lost") + F.col("censored")).over(longest_first)
+    survival = F.product(1 - F.col("lost") / F.col("at_risk")).over(shortest_first)
     return (
         spells.where(F.col("spell_start") <= observed_until)
         .groupBy(kind.alias("spell_kind"), duration.alias("duration_days"))

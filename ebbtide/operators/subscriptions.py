@@ -38,7 +38,7 @@ def is_purchase() -> Column:
 
 
 def by_billing_day() -> WindowSpec:
-    """A customer's rows in date order. Only for rows already reduced to one per customer and day."""
+    """A customer's rows in date order. Only for rows reduced to one per customer and day."""
     return Window.partitionBy("msno").orderBy("transaction_date")
 
 
@@ -62,23 +62,25 @@ def _latest_event(value: DataFrame, *keys: str) -> DataFrame:
     return latest.select(*keys, "latest.*")
 
 
+def _runs_between(first_day: Column | date, last_day: Column | date) -> Column:
+    return (F.col("transaction_date") <= last_day) & (F.col("membership_expire_date") > first_day)
+
+
+def active_subscriptions(value: DataFrame, cutoff: date = defaults.CUTOFF) -> DataFrame:
+    """Each customer's subscription in force on ``cutoff``. Customers without one are absent."""
+    return _latest_event(value.where(_runs_between(cutoff, cutoff)), "msno")
+
+
 def active_on_dates(value: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Each customer's subscription in force on each of a few dates, given as ``as_of_date``."""
-    started = F.col("transaction_date") <= max(dates)
-    unexpired = F.col("membership_expire_date") > min(dates)
     candidates = (
-        value.where(started & unexpired)
+        value.where(_runs_between(min(dates), max(dates)))
         .withColumn("as_of_date", each_date(dates))
-        .where("transaction_date <= as_of_date AND as_of_date < membership_expire_date")
+        .where(_runs_between(F.col("as_of_date"), F.col("as_of_date")))
     )
     return _latest_event(candidates, "msno", "as_of_date")
 
 
-def active_subscriptions(value: DataFrame, cutoff: date = defaults.CUTOFF) -> DataFrame:
-    """Each customer's subscription in force on ``cutoff``. Customers without one are absent."""
-    return active_on_dates(value, [cutoff]).drop("as_of_date")
-
-
 def active_at_month_ends(value: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """Each customer's subscription in force on the last day of each month, by ``month_index``."""
     months = each_month(
@@ -91,7 +93,7 @@ def active_at_month_ends(value: DataFrame, first_month: date, last_month: date)
 
 
 def billing_days(value: DataFrame) -> DataFrame:
-    """One row per customer and day: its latest event, ``n_events`` and their summed ``day_value``."""
+    """One row per customer and day: its latest event, ``n_events`` and summed ``day_value``."""
     latest = F.max(F.struct("membership_expire_date", "monthly_value"))
     return (
         value.where("transaction_date IS NOT NULL")
@@ -183,7 +185,7 @@ def days_in_force(value: DataFrame, first_day: date, last_day: date) -> DataFram
     )
     claimed = F.coalesce(F.bit_or("paid_days").over(newer_plans), F.lit(0))
     return (
-        billing_days(value.where((start < expiry) & (start <= last_day) & (expiry > first_day)))
+        billing_days(value.where((start < expiry) & _runs_between(first_day, last_day)))
         .select("*", months)
         .withColumn("month", month_start("month_index"))
         .withColumn("paid_days", days_before(expiry) - days_before(start))

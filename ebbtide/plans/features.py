@@ -59,7 +59,7 @@ def category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric input's distribution moved in the month before the cutoff."""
     data = Lineage(spark, data_dir)
-    both = features.features_by_cutoff(data.accounts, data.history, [PREVIOUS_CUTOFF, CUTOFF])
+    both = features.model_inputs(data.profiles, data.history, [PREVIOUS_CUTOFF, CUTOFF])
     return drift.feature_drift(both, PREVIOUS_CUTOFF, CUTOFF)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.defaults import CUTOFF
 from ebbtide.operators import cleaning, features, risk, subscriptions
+from ebbtide.schemas import FEATURE_COLUMNS
 from ebbtide.sources.staged import read_staged
 from ebbtide.warehouse import Warehouse
 
@@ -61,6 +62,15 @@ class Lineage:
     def customers(self) -> DataFrame:
         return cleaning.build_customers(self.raw_transactions, self.profiles, self.labels)
 
+    @cached_property
+    def customer_ids(self) -> DataFrame:
+        return self.raw_transactions.select("msno").distinct()
+
+    @cached_property
+    def labeled_customers(self) -> DataFrame:
+        """As much of ``customers`` as the churn rate needs."""
+        return self.customer_ids.join(self.labels, "msno")
+
     @cached_property
     def transactions(self) -> DataFrame:
         return cleaning.clean_transactions(self.raw_transactions)
@@ -100,7 +110,8 @@ class Lineage:
 
     @cached_property
     def features(self) -> DataFrame:
-        return features.customer_features(self.accounts, self.history)
+        inputs = features.model_inputs(self.profiles, self.history, [CUTOFF])
+        return inputs.join(self.labels, "msno", "left").select(*FEATURE_COLUMNS)
 
     @cached_property
     def window_features(self) -> DataFrame:

@@ -66,7 +66,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """MRR, ARPU, churn, lifetime, LTV and ARR at the cutoff, as stored in the metrics history."""
     data = Lineage(spark, data_dir)
-    warehouse = data.warehouse(transactions=data.transactions, customers=data.customers)
+    warehouse = data.warehouse(transactions=data.transactions, customers=data.labeled_customers)
     return metrics.snapshot_metrics(warehouse).select("as_of_date", *revenue.METRIC_COLUMNS)
 
 
@@ -75,7 +75,7 @@ def latest_metrics_with_cac(
 ) -> DataFrame:
     """The newest stored snapshot with its LTV-to-CAC ratio, after an older one was backfilled."""
     data = Lineage(spark, data_dir)
-    warehouse = data.warehouse(transactions=data.transactions, customers=data.customers)
+    warehouse = data.warehouse(transactions=data.transactions, customers=data.labeled_customers)
     for as_of_date in (CUTOFF, PREVIOUS_CUTOFF):
         metrics.snapshot_metrics(warehouse, [as_of_date])
     return serving.latest_metrics(warehouse, assumed_cac)
@@ -95,7 +95,7 @@ def metrics_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     for run_no, (raw, dates) in enumerate(runs, 1):
         as_known = warehouse.with_inputs(
             transactions=cleaning.clean_transactions(raw),
-            customers=cleaning.build_customers(raw, data.profiles, data.labels),
+            customers=raw.select("msno").distinct().join(data.labels, "msno"),
         )
         metrics.snapshot_metrics(as_known, dates, run_no=run_no)
     return warehouse.read("business_metrics").drop("computed_at")

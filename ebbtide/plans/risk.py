@@ -38,14 +38,16 @@ def high_risk_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.high_risk_page(warehouse).rows
 
 
-def customer_risk_profiles(spark: SparkSession, data_dir: str, msno: str | None = None) -> DataFrame:
+def customer_risk_profiles(
+    spark: SparkSession, data_dir: str, msno: str | None = None
+) -> DataFrame:
     """The profile and score of every customer, or of the one with that ``msno``."""
     data = Lineage(spark, data_dir)
     return risk.customer_profiles(data.features, data.scores, msno)
 
 
 def risk_decile_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of revenue at risk and of actual churn in the riskiest tenths of the active base."""
+    """How much revenue at risk and actual churn the riskiest tenths of the active base hold."""
     data = Lineage(spark, data_dir)
     return risk.decile_gains(data.scores, data.active, data.labels)
 

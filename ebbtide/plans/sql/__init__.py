@@ -11,7 +11,8 @@ from string import Template
 def expand(sql: str) -> str:
     """Replace each ``$name`` by that statement as a subquery."""
     template = Template(sql)
-    return template.substitute({name: f"({statement(name)})" for name in template.get_identifiers()})
+    subqueries = {name: f"({statement(name)})" for name in template.get_identifiers()}
+    return template.substitute(subqueries)
 
 
 def statement(name: str) -> str:

@@ -14,7 +14,8 @@ WITH classes AS (
 )
 SELECT row_name, p AS precision_value, r AS recall_value, f AS f1_value, support FROM classes
 UNION ALL
-SELECT 'accuracy', NULL, NULL, coalesce(sum(hits) / nullif(sum(support), 0), 0), sum(support)::BIGINT
+SELECT 'accuracy', NULL, NULL, coalesce(sum(hits) / nullif(sum(support), 0), 0),
+    sum(support)::BIGINT
 FROM classes
 UNION ALL
 SELECT 'macro avg', avg(p), avg(r), avg(f), sum(support)::BIGINT FROM classes

@@ -1,5 +1,8 @@
 WITH bought AS $purchases, trials AS (
-    SELECT msno, min(transaction_date) AS started FROM bought WHERE actual_amount_paid = 0 GROUP BY 1
+    SELECT msno, min(transaction_date) AS started
+    FROM bought
+    WHERE actual_amount_paid = 0
+    GROUP BY msno
 ), outcomes AS (
     SELECT started, min(paid.transaction_date - started) AS waited
     FROM trials LEFT JOIN (FROM bought WHERE actual_amount_paid > 0) paid USING (msno)

@@ -49,7 +49,7 @@ TRANSACTION_COLUMNS = (
     "plan_days_valid",
 )
 
-# The model inputs, in the order of the feature table, where they follow msno and is_churn.
+# The model inputs, in the order of the feature table.
 MODEL_INPUTS = (
     "bd_clean",
     "gender",
@@ -77,6 +77,7 @@ MODEL_INPUTS = (
     "last_payment_method",
     "days_to_expiry",
 )
+FEATURE_COLUMNS = ("msno", "is_churn", *MODEL_INPUTS)
 CATEGORICAL_INPUTS = ("gender", "city", "registered_via", "last_payment_method")
 NUMERIC_INPUTS = tuple(name for name in MODEL_INPUTS if name not in CATEGORICAL_INPUTS)
 

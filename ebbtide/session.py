@@ -27,7 +27,7 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def start_session() -> SparkSession:
-    """The active session, or a new one with each recommended setting that the launcher left open."""
+    """The active session, or a new one with the recommended settings that were left open."""
     if active := SparkSession.getActiveSession():
         return active
     spark = SparkSession.builder.appName("ebbtide").config(map=_STARTUP_SETTINGS).getOrCreate()

@@ -60,7 +60,7 @@ def read_sources(spark: SparkSession, paths: Sequence[str], header: Sequence[str
 
 
 def reconcile(paths: Sequence[str], staged: DataFrame) -> DataFrame:
-    """Per source, its data lines against the rows staged from it, and their null and empty cells."""
+    """Per source, its data lines against its staged rows, and their null and empty cells."""
     lines = stack(
         staged.sparkSession.read.text(path).select(
             F.lit(source_name(path)).alias("source_file"), "_metadata.file_path"

@@ -29,7 +29,7 @@ def follow_transactions(
     """Append each batch's new events to ``transactions`` and quarantine its rejected rows.
 
     The jobs in ``then`` run after every batch; those of ``ebbtide.jobs.derived`` keep the monthly
-    MRR, the daily totals or the features current. Repeats are recognised against the table and not
+    MRR, the daily totals or the features current. Repeats are recognized against the table and not
     in the state store, which without a watermark would grow into a second copy of it.
     """
     rejected = warehouse.table("rejected_transactions")
@@ -71,7 +71,8 @@ def follow_subscription_state(
         else:
             table.upsert(changed)
 
-    return start_stream(states, warehouse, f"subscription_state_{status_date}", apply_batch, interval)
+    name = f"subscription_state_{status_date}"
+    return start_stream(states, warehouse, name, apply_batch, interval)
 
 
 def follow_cancellations(

@@ -40,8 +40,8 @@ def test_a_huge_total_does_not_overflow_and_a_zero_divisor_gives_null(spark):
 def test_scores_take_halves_to_even_and_fall_in_bands_of_ten(spark):
     probabilities = [(step / 1980,) for step in range(1981)]
     score = risk_score(F.col("p"))
-    band = risk_band(score)
-    rows = frame(spark, "p double", probabilities).select("p", score, band_low(band), band_high(band))
+    limits = band_low(risk_band(score)), band_high(risk_band(score))
+    rows = frame(spark, "p double", probabilities).select("p", score, *limits)
     for probability, scored, low, high in rows.collect():
         assert scored == round(1 + 99 * probability)
         assert low <= scored <= high and low % 10 == 1 and high == low + 9

@@ -47,8 +47,9 @@ def test_null_and_repeated_ids_are_never_stored(spark, staged, example):
         with pytest.raises(DataError, match="null or repeated"):
             cleaning.build_customers(staged.with_inputs(**broken))
     customers = example.customers.union(example.customers)
+    cleaned = staged.with_inputs(customers=customers, transactions=example.history)
     with pytest.raises(DataError, match="repeated"):
-        derived.update_features(staged.with_inputs(customers=customers, transactions=example.history))
+        derived.update_features(cleaned)
     assert not staged.table("customers").exists() and not staged.table("customer_features").exists()
 
 

@@ -28,7 +28,7 @@ def stage(warehouse, lines):
 
 
 def append(warehouse, *bills):
-    return deliveries.append_new_events(warehouse, frame(warehouse.spark, "raw_transactions", bills))
+    deliveries.append_new_events(warehouse, frame(warehouse.spark, "raw_transactions", bills))
 
 
 def test_a_file_that_comes_again_replaces_all_it_brought_before(warehouse):
@@ -97,7 +97,7 @@ def test_the_last_member_record_wins_in_any_order_of_arrival(warehouse, example,
         return (msno, city, "1", "male", "7", "20150101")
 
     files = [
-        delivery("members_1.csv", MEMBER_FIELDS, record("A", "2"), record("N", "2"), record("", "2")),
+        delivery("members_1.csv", MEMBER_FIELDS, *[record(msno, "2") for msno in ("A", "N", "")]),
         delivery("members_2.csv", MEMBER_FIELDS, *map(record, "ABNN", ["01", "3", "3", None])),
     ]
     job = warehouse.with_inputs(raw_members=example.raw_members)

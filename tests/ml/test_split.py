@@ -15,7 +15,8 @@ SHARES = {"fit": 0.6, "calibration": 0.2, "test": 0.2}
 
 def customers(spark, churned, stayed):
     label = f"CASE WHEN id < {churned} THEN true WHEN id < {churned + stayed} THEN false END"
-    return spark.range(churned + stayed + 5).selectExpr("string(id) AS msno", f"{label} AS is_churn")
+    with_unlabeled = spark.range(churned + stayed + 5)
+    return with_unlabeled.selectExpr("string(id) AS msno", f"{label} AS is_churn")
 
 
 def assert_stratified_and_balanced(split, class_sizes):

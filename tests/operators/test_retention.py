@@ -17,8 +17,8 @@ def one_month_on(day: date) -> date:
 
 def test_the_last_monthly_step_is_where_stepping_one_month_at_a_time_ends(spark):
     days = [date(2015, 1, 1) + timedelta(offset) for offset in range(1200)]
-    near_month_end = [day for day in days if day.day in (1, 27, 28, 29, 30, 31)]
-    spans = [(start, end) for start in near_month_end[:140] for end in near_month_end if start < end]
+    month_turns = [day for day in days if day.day in (1, 27, 28, 29, 30, 31)]
+    spans = [(start, end) for start in month_turns[:140] for end in month_turns if start < end]
     stepped = cohorts.with_step_months(frame(spark, "start_d date, end_d date", spans))
     for start, end, month in stepped.select("start_d", "end_d", month_start("last_step")).collect():
         step = start

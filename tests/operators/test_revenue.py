@@ -97,10 +97,9 @@ def test_daily_series_snapshots_and_movements_agree_at_every_month_end(messy):
 
 
 def test_a_projection_neither_gains_nor_loses_customers(messy):
-    projected = movements.project_base(
-        movements.state_transitions(messy.value, HISTORY_START, CUTOFF)
-    )
-    totals = [row[1] for row in projected.groupBy("months_ahead").sum("expected_customers").collect()]
+    transitions = movements.state_transitions(messy.value, HISTORY_START, CUTOFF)
+    months = movements.project_base(transitions).groupBy("months_ahead").sum("expected_customers")
+    totals = [total for _, total in months.collect()]
     assert totals[0] > 0 and totals == pytest.approx([totals[0]] * 25)
 
 

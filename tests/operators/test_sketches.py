@@ -4,7 +4,6 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from ebbtide.functions.dates import each_period, month_start
 from ebbtide.operators import sketches, subscriptions
@@ -21,7 +20,7 @@ def data(request, spark):
 def assert_frequent_values(found, rows, columns):
     table = rows.toArrow()
     total = table.num_rows
-    exact = Counter((name, text) for name in columns for text in table[name].drop_null().to_pylist())
+    exact = Counter((name, text.as_py()) for name in columns for text in table[name].drop_null())
     estimates = {}
     for name, text, estimate, total_rows in found.collect():
         assert total_rows == total and (name, text) not in estimates
@@ -47,7 +46,8 @@ def assert_quantiles(found, rows, columns):
 def test_active_customers_are_within_five_percent(spark, data):
     months = subscriptions.overlap_months(subscriptions.subscription_coverage(data.value))
     periods = each_period(month_start("month_index"), ("month", "quarter", "year", "total"))
-    counted = months.select("msno", periods).distinct().groupBy("period_level", "period_start").count()
+    active = months.select("msno", periods).distinct()
+    counted = active.groupBy("period_level", "period_start").count()
     exact = {row[:2]: row[2] for row in counted.collect()}
     estimates = revenue.approx_active_customers(spark, data.data_dir).collect()
     assert {row[:2]: row[2] for row in estimates} == pytest.approx(exact, rel=0.05, abs=2)

@@ -21,7 +21,7 @@ def play(spark, tmp_path):
 
     def run(source, batches, start, crash_on):
         def arrive(number):
-            write_table(tmp_path / f"{source}.parquet" / f"{number}.parquet", source, batches[number])
+            write_table(tmp_path / f"{source}.parquet/{number}.parquet", source, batches[number])
 
         def catch_up():
             start(stream_staged(spark, str(tmp_path), source, files_per_batch=1)).awaitTermination()
