@@ -1,4 +1,7 @@
-"""Read staged text as typed values. Text that breaks a rule becomes null; nothing raises."""
+"""Read a staged text column, given by name, as typed values.
+
+Text that breaks a rule becomes null; nothing raises.
+"""
 
 from datetime import date
 
@@ -6,50 +9,54 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ebbtide import defaults
-from ebbtide.functions.rounding import whole_quotient
 
 # At position n, the least number that is written with n digits.
 _LEAST_BY_DIGITS = f"array(NULL, 0, {', '.join(str(10**power) for power in range(1, 10))})"
 
 
-def _is_spelled(text: Column, number: Column, pattern: str) -> Column:
-    """Whether text that was cast to ``number`` matches a pattern that admits plain digits.
+def _is_spelled(column: str, number: str, pattern: str) -> str:
+    """SQL for whether text that casts to ``number`` matches a pattern that admits plain digits.
 
     A number with as many digits as its text has bytes leaves no room for anything else. That
     settles nearly every value at a fraction of the pattern's cost.
     """
-    only_digits = number >= F.get(F.expr(_LEAST_BY_DIGITS), F.octet_length(text))
-    return number.isNotNull() & (only_digits | text.rlike(rf"\A{pattern}\z"))
+    only_digits = f"{number} >= get({_LEAST_BY_DIGITS}, octet_length({column}))"
+    return rf"{number} IS NOT NULL AND ({only_digits} OR {column} RLIKE r'\A{pattern}\z')"
 
 
-def parse_integer(text: Column, sql_type: str = "int") -> Column:
+def parse_integer(column: str, sql_type: str = "int") -> Column:
     """ASCII digits with an optional sign and surrounding spaces, if they fit ``sql_type``."""
-    number = text.try_cast(sql_type)
-    return F.when(_is_spelled(text, number, " *[+-]?[0-9]+ *"), number)
+    number = f"try_cast({column} AS {sql_type})"
+    return F.expr(f"if({_is_spelled(column, number, ' *[+-]?[0-9]+ *')}, {number}, NULL)")
 
 
-def parse_code(text: Column) -> Column:
+def parse_code(column: str) -> Column:
     """A category code: ASCII digits only, small enough for a smallint."""
-    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("smallint"))
+    number = f"try_cast({column} AS smallint)"
+    return F.expr(f"if({_is_spelled(column, number, '[0-9]+')}, {number}, NULL)")
 
 
-def parse_age(text: Column, age_range: tuple[int, int] = defaults.AGE_RANGE) -> Column:
+def parse_age(column: str, age_range: tuple[int, int] = defaults.AGE_RANGE) -> Column:
     """An age in whole years, if it is plausible."""
-    age = parse_code(text)
+    age = parse_code(column)
     return F.when(age.between(*age_range), age)
 
 
-def parse_compact_date(text: Column) -> Column:
+def parse_compact_date(column: str) -> Column:
     """Exactly eight ASCII digits that form a real ``yyyyMMdd`` day, from the year 1 onward."""
-    number = text.try_cast("int")
-    year = whole_quotient(number, 10_000).cast("int")
-    month, day = whole_quotient(number % 10_000, 100).cast("int"), number % 100
+    number = f"try_cast({column} AS int)"
+    year, month, day = f"int({number} div 10000)", f"int({number} div 100 % 100)", f"{number} % 100"
     # Unlike make_date, adding never raises; an impossible day runs over into another month.
-    first_of_month = F.add_months(F.expr("DATE'2000-01-01'"), (year - 2000) * 12 + month - 1)
-    parsed = F.date_add(first_of_month, day - 1)
-    eight_digits = (F.octet_length(text) == 8) & _is_spelled(text, number, "[0-9]+")
-    real_day = day.between(1, 28) | (F.day(parsed) == day)
-    return F.when(eight_digits & (year >= 1) & month.between(1, 12) & real_day, parsed)
+    first_of_month = f"add_months(DATE'2000-01-01', ({year} - 2000) * 12 + {month} - 1)"
+    parsed = f"date_add({first_of_month}, {day} - 1)"
+    rules = (
+        f"octet_length({column}) = 8",
+        _is_spelled(column, number, "[0-9]+"),
+        f"{year} >= 1",
+        f"{month} >= 1 AND {month} <= 12",
+        f"{day} >= 1 AND ({day} <= 28 OR {day} = day({parsed}))",
+    )
+    return F.expr(f"if({' AND '.join(rules)}, {parsed}, NULL)")
 
 
 def compact_date(day: date) -> str:
@@ -57,11 +64,11 @@ def compact_date(day: date) -> str:
     return day.isoformat().replace("-", "")
 
 
-def parse_flag(text: Column) -> Column:
+def parse_flag(column: str) -> Column:
     """True for exactly ``1``, false for any other text, null for null."""
-    return text == "1"
+    return F.col(column) == "1"
 
 
-def blank_to_null(text: Column) -> Column:
+def blank_to_null(column: str) -> Column:
     """Empty text becomes null. Nothing is trimmed."""
-    return F.when(text != "", text)
+    return F.nullif(column, F.lit(""))

@@ -51,7 +51,7 @@ def running_on(raw: DataFrame, day: date) -> DataFrame:
 
 def parse_transactions(raw: DataFrame) -> DataFrame:
     """The staged rows with typed values in ``event`` and the first fault in ``bad_column``."""
-    typed = {f"typed_{name}": parse(F.col(name)) for name, parse in _CHECKED_FIELDS.items()}
+    typed = {f"typed_{name}": parse(name) for name, parse in _CHECKED_FIELDS.items()}
     faults = " ".join(
         f"WHEN typed_{name} IS NULL AND {name} IS NOT NULL THEN '{name}'"
         for name in _CHECKED_FIELDS
@@ -62,8 +62,8 @@ def parse_transactions(raw: DataFrame) -> DataFrame:
         F.col("typed_payment_plan_days").alias("payment_plan_days"),
         F.col("typed_plan_list_price").alias("plan_list_price"),
         F.col("typed_actual_amount_paid").alias("actual_amount_paid"),
-        parsing.parse_flag(F.col("is_auto_renew")).alias("is_auto_renew"),
-        parsing.parse_flag(F.col("is_cancel")).alias("is_cancel"),
+        parsing.parse_flag("is_auto_renew").alias("is_auto_renew"),
+        parsing.parse_flag("is_cancel").alias("is_cancel"),
         F.col("typed_transaction_date").alias("transaction_date"),
         F.col("typed_membership_expire_date").alias("stated_expire_date"),
     )
@@ -121,11 +121,11 @@ def published_transactions(transactions: DataFrame, *extra_columns: str) -> Data
 def typed_profile(age_range: tuple[int, int] = defaults.AGE_RANGE) -> Column:
     """The profile in a staged member row, as a struct. A field that makes no sense is null."""
     return F.struct(
-        parsing.parse_code(F.col("city")).alias("city"),
-        parsing.parse_age(F.col("bd"), age_range).alias("bd_clean"),
-        parsing.blank_to_null(F.col("gender")).alias("gender"),
-        parsing.parse_code(F.col("registered_via")).alias("registered_via"),
-        parsing.parse_compact_date(F.col("registration_init_time")).alias("registration_date"),
+        parsing.parse_code("city").alias("city"),
+        parsing.parse_age("bd", age_range).alias("bd_clean"),
+        parsing.blank_to_null("gender").alias("gender"),
+        parsing.parse_code("registered_via").alias("registered_via"),
+        parsing.parse_compact_date("registration_init_time").alias("registration_date"),
     )
 
 
@@ -140,7 +140,7 @@ def member_profiles(
 def churn_labels(raw_train: DataFrame, label_file: str = defaults.LABEL_FILE) -> DataFrame:
     """``msno`` and ``is_churn`` for the accounts that have a label in one label file."""
     in_file = (F.col(SOURCE_FILE) == label_file) & F.col("is_churn").isNotNull()
-    label = parsing.parse_flag(F.col("is_churn")).alias("is_churn")
+    label = parsing.parse_flag("is_churn").alias("is_churn")
     return raw_train.where(in_file).select("msno", label)
 
 

@@ -31,7 +31,7 @@ TRANSACTION_CATEGORIES = {
 
 def column_profile(staged: DataFrame) -> DataFrame:
     """Missing values (null or empty), distinct values and extremes of every text column."""
-    texts = {name: blank_to_null(F.col(name)) for name in staged.columns if name != SOURCE_FILE}
+    texts = {name: blank_to_null(name) for name in staged.columns if name != SOURCE_FILE}
     per_value = (
         staged.select(each_named(texts, "column_name", "text"))
         .groupBy("column_name", "text")
@@ -96,8 +96,8 @@ def value_counts(staged: DataFrame, fields: Mapping[str, Sequence[str]]) -> Data
 def payment_profile(raw_transactions: DataFrame) -> DataFrame:
     """Counts and shares of free, negative and off-list payments, and the range of list prices."""
     amounts = raw_transactions.select(
-        parse_integer(F.col("plan_list_price")).alias("price"),
-        parse_integer(F.col("actual_amount_paid")).alias("paid"),
+        parse_integer("plan_list_price").alias("price"),
+        parse_integer("actual_amount_paid").alias("paid"),
     )
     kinds = {"zero": "paid = 0", "negative": "paid < 0", "off_list": "paid <> price"}
     return amounts.selectExpr(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbtide.ml import calibration, evaluation
 from ebbtide.operators import risk, segments
 from ebbtide.plans.lineage import Lineage
+from ebbtide.session import checkpoint
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +50,4 @@ def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best logistic map to observed churn, and the Brier score without and with it."""
-    return calibration.sigmoid_report(_pairs(spark, data_dir))
+    return calibration.sigmoid_report(checkpoint(_pairs(spark, data_dir)))

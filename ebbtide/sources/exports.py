@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbtide.errors import DataError, MissingInputError
+from ebbtide.errors import DataError
 from ebbtide.schemas import MART_SCHEMAS
-from ebbtide.sources.filesystem import FileSystem
+from ebbtide.sources.filesystem import FileSystem, existing
 
 _DIALECT = {
     "header": True,
@@ -50,9 +50,7 @@ def write_mart(mart: DataFrame, folder: str, name: str, order_by: Sequence[Colum
 
 def read_mart_text(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An exported mart as text, under the column names of its header."""
-    path = f"{folder}/{name}.csv"
-    if not FileSystem(spark, folder).exists(path):
-        raise MissingInputError(f"the mart file {path} is missing")
+    path = existing(spark, f"{folder}/{name}.csv")
     return spark.read.options(**_DIALECT, multiLine=True).csv(path)
 
 

@@ -2,11 +2,17 @@
 
 from pyspark.sql import SparkSession
 
+from ebbtide.errors import MissingInputError
+
+_PATTERN_CHARACTERS = "*?[]{}"
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``, as the session is configured to reach it."""
 
     def __init__(self, spark: SparkSession, location: str):
+        if any(character in location for character in _PATTERN_CHARACTERS):
+            raise ValueError(f"Spark reads {location} as a pattern; avoid {_PATTERN_CHARACTERS}")
         context = spark.sparkContext
         self._gateway = context._gateway
         self._hadoop = context._jvm.org.apache.hadoop.fs
@@ -51,3 +57,10 @@ class FileSystem:
     def discard(self, own_folder: str) -> None:
         """Remove a work folder that the caller has just made."""
         self._files.delete(self._path(own_folder), True)
+
+
+def existing(spark: SparkSession, path: str) -> str:
+    """The path of an input, after checking that it is there."""
+    if not FileSystem(spark, path).exists(path):
+        raise MissingInputError(f"{path} is missing")
+    return path

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ebbtide.errors import DataError, MissingInputError
+from ebbtide.errors import DataError
 from ebbtide.operators.frames import stack, sum_or_zero
 from ebbtide.schemas import SOURCE_FILE
-from ebbtide.sources.filesystem import FileSystem
+from ebbtide.sources.filesystem import existing
 
 _VERBATIM = {
     "header": True,
@@ -33,9 +33,7 @@ def source_name(path: str) -> str:
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
-    if not FileSystem(spark, path).exists(path):
-        raise MissingInputError(f"source file {path} is missing")
-    first_line = spark.read.text(path).first()
+    first_line = spark.read.text(existing(spark, path)).first()
     if first_line is None or not first_line.value:
         raise DataError(f"source file {path} has no header")
     return next(csv.reader([first_line.value]))

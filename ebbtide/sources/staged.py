@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.schemas import INPUT_SCHEMAS
+from ebbtide.sources.filesystem import existing
 
 
 def read_staged(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table under its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    path = existing(spark, f"{data_dir}/{table}.parquet")
+    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
 
 
 def stream_staged(
@@ -18,4 +20,4 @@ def stream_staged(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern may match a single file too.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    return reader.parquet(f"{existing(spark, data_dir)}/{{{table}.parquet}}")

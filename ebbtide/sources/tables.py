@@ -187,7 +187,9 @@ class Table(VersionedFolder):
     def _writing(self, rows: DataFrame, is_full: bool, notes: Notes | None) -> Iterator[DataFrame]:
         schema = StructType([field for field in rows.schema if field.name != _REMOVED])
         with self.new_version(is_full, notes, schema=schema.jsonValue()) as folder:
-            rows.write.parquet(folder)
+            # In key order, Parquet's page statistics let a lookup skip nearly all of each file.
+            ordered = rows.sortWithinPartitions(*self.key) if self.key else rows
+            ordered.write.parquet(folder)
             written = self.spark.read.schema(rows.schema).parquet(folder)
             yield _without_removals(written) if _REMOVED in rows.columns else written
 

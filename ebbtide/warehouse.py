@@ -13,6 +13,7 @@ from ebbtide.sources.tables import Table, VersionedFolder
 TABLE_KEYS = {
     "customers": ("msno",),
     "customer_features": ("msno",),
+    "customer_risk_scores": ("msno",),
     "business_metrics": ("as_of_date",),
     "member_profiles": ("msno",),
     "feed_audit": ("file_name",),

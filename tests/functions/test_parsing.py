@@ -5,7 +5,6 @@ from datetime import date
 from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from ebbtide.functions import parsing
 from tests.comparison import by_key
@@ -19,7 +18,7 @@ NUMBERS = {*SHORT_TEXTS, *LIMITS, *ODD_NUMBERS, "0" * 40 + "7", "1000000000\n",
 
 def parsed(spark, texts, parse):
     rows = frame(spark, "text string", [(text,) for text in texts])
-    return by_key(rows.withColumn("value", parse(F.col("text"))), "text", "value")
+    return by_key(rows.withColumn("value", parse("text")), "text", "value")
 
 
 def number_within(text, pattern, low, high):
