@@ -61,15 +61,18 @@ def subscription_state(
 def cancellations(events: DataFrame, grace_days: int = defaults.GRACE_DAYS) -> DataFrame:
     """One row per customer and ``cancel_date``, with the first purchase in the grace period.
 
-    A customer's aggregate holds distinct days, so the calendar bounds its size.
+    Days are gathered per customer and year, which bounds every group. A purchase also joins the
+    year before its own if it can close a cancellation there.
     """
     day, cancelled = F.col("transaction_date"), F.col("cancel_date")
+    reaches_back_to = F.when(F.col("is_cancel"), day).otherwise(day - grace_days)
     in_time = F.filter(
-        "purchase_days", lambda bought: bought.between(cancelled, F.date_add(cancelled, grace_days))
+        "purchase_days", lambda bought: bought.between(cancelled, cancelled + grace_days)
     )
     return (
         events.where("transaction_date IS NOT NULL AND is_cancel IS NOT NULL")
-        .groupBy("msno")
+        .withColumn("year", F.explode(F.sequence(F.year(reaches_back_to), F.year(day))))
+        .groupBy("msno", "year")
         .agg(
             F.collect_set(F.when(F.col("is_cancel"), day)).alias("cancel_days"),
             F.collect_set(F.when(~F.col("is_cancel"), day)).alias("purchase_days"),

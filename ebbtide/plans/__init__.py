@@ -1,5 +1,6 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` that return one DataFrame each.
 
-``data_dir`` holds the staged input tables as Parquet. A query that stands for a job runs that job
-in a scratch warehouse under ``spark.checkpoint.dir`` and returns what the job stored.
+``data_dir`` holds the staged input tables as Parquet, or is a loaded warehouse. It is only read: a
+query that stands for a job runs that job in a scratch warehouse under ``spark.checkpoint.dir`` and
+returns what the job stored.
 """

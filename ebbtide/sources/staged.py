@@ -2,14 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbtide.errors import MissingInputError
 from ebbtide.schemas import INPUT_SCHEMAS
-from ebbtide.sources.filesystem import existing
+from ebbtide.sources.filesystem import FileSystem, existing
+from ebbtide.sources.tables import Table
+
+# In a warehouse, the scores at hand are those of its own model.
+_STORED_AS = {"prior_scores": "customer_risk_scores"}
 
 
 def read_staged(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table under its declared schema."""
-    path = existing(spark, f"{data_dir}/{table}.parquet")
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
+    """Read an input table under its declared schema, or as stored if the folder is a warehouse."""
+    path = f"{data_dir}/{table}.parquet"
+    if FileSystem(spark, path).exists(path):
+        return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
+    stored = Table(spark, f"{data_dir}/{_STORED_AS.get(table, table)}")
+    if not stored.exists():
+        raise MissingInputError(f"neither {path} nor a table in {stored.path} exists")
+    return stored.read()
 
 
 def stream_staged(
