@@ -15,18 +15,11 @@ def in_date_order(transactions: DataFrame) -> DataFrame:
     return transactions.sortWithinPartitions("transaction_date")
 
 
-def staged_customers(
-    warehouse: Warehouse, billed: DataFrame, label_file: str = defaults.LABEL_FILE
-) -> DataFrame:
-    """Customer rows for the ``billed`` accounts, from the staged profiles and labels."""
-    profiles = cleaning.member_profiles(warehouse.read("raw_members"))
-    labels = cleaning.churn_labels(warehouse.read("raw_train"), label_file)
-    return cleaning.build_customers(billed, profiles, labels)
-
-
 def build_customers(warehouse: Warehouse, label_file: str = defaults.LABEL_FILE) -> DataFrame:
     """Replace ``customers``, unless an id turns out null or repeated."""
-    customers = staged_customers(warehouse, warehouse.read("raw_transactions"), label_file)
+    profiles = cleaning.member_profiles(warehouse.read("raw_members"))
+    labels = cleaning.churn_labels(warehouse.read("raw_train"), label_file)
+    customers = cleaning.build_customers(warehouse.read("raw_transactions"), profiles, labels)
     with warehouse.table("customers").replacing(customers) as written:
         validation.require_none(validation.key_violations(written), "null or repeated customer ids")
     return written

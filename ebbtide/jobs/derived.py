@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from ebbtide import defaults
 from ebbtide.jobs.backlog import backlog
-from ebbtide.jobs.cleaning import staged_customers
 from ebbtide.jobs.reporting import report
-from ebbtide.operators import activity, features, merging, revenue
-from ebbtide.operators.frames import broadcast_if_small
-from ebbtide.operators.subscriptions import subscription_value
+from ebbtide.operators import activity, cleaning, features, merging, revenue
+from ebbtide.operators.subscriptions import billing_days, merge_billing_days, subscription_value
 from ebbtide.operators.validation import key_violations, require_none
 from ebbtide.session import checkpoint, run_together
 from ebbtide.warehouse import Warehouse
@@ -25,15 +23,24 @@ def _accounts(rows: DataFrame) -> DataFrame:
     return checkpoint(rows.select("msno").distinct())
 
 
+def _staged_customers(warehouse: Warehouse, accounts: DataFrame, label_file: str) -> DataFrame:
+    members = merging.of_accounts(warehouse.read("raw_members"), accounts)
+    labels = merging.of_accounts(warehouse.read("raw_train"), accounts)
+    details = cleaning.member_profiles(members), cleaning.churn_labels(labels, label_file)
+    return cleaning.build_customers(accounts, *details)
+
+
 def update_customers(warehouse: Warehouse, label_file: str = defaults.LABEL_FILE) -> None:
     """Add the accounts that were first billed in appended transactions to ``customers``."""
     todo = backlog(warehouse, "customers")
     if todo.is_empty:
         return
     table = warehouse.table("customers")
-    billed = (todo.transactions if todo.added is None else todo.added).select("msno").distinct()
-    newcomers = billed.join(table.read(), "msno", "left_anti") if table.exists() else billed
-    table.upsert(staged_customers(warehouse, newcomers, label_file), todo.notes)
+    accounts = _accounts(todo.transactions if todo.added is None else todo.added)
+    if table.exists():
+        known = merging.of_accounts(table.read(), accounts).select("msno")
+        accounts = _accounts(accounts.exceptAll(known))
+    table.upsert(_staged_customers(warehouse, accounts, label_file), todo.notes)
 
 
 def update_features(
@@ -55,8 +62,8 @@ def update_features(
         writing = table.replacing(rows, todo.notes)
     else:
         affected = _accounts(todo.added.where(F.col("transaction_date") <= cutoff))
-        history = merging.of_accounts(todo.transactions, broadcast_if_small(affected))
-        customers = staged_customers(warehouse, affected, label_file)
+        history = merging.of_accounts(todo.transactions, affected)
+        customers = _staged_customers(warehouse, affected, label_file)
         rows = features.customer_features(customers, history, cutoff)
         writing = table.upserting(rows, todo.notes)
     with writing as written:
@@ -83,17 +90,18 @@ def update_mrr_monthly(
         return
     table = warehouse.table("mrr_monthly")
 
-    def totals(value: DataFrame) -> DataFrame:
-        return revenue.monthly_totals(value, first_month, last_month)
+    def totals(days: DataFrame) -> DataFrame:
+        return revenue.monthly_totals(days, first_month, last_month)
 
     if todo.added is None:
-        months = totals(subscription_value(todo.transactions))
+        months = totals(billing_days(subscription_value(todo.transactions)))
     else:
         in_range = F.col("transaction_date") <= F.last_day(F.lit(last_month))
         added = subscription_value(todo.added.where(in_range))
-        affected = broadcast_if_small(_accounts(added))
-        seen = subscription_value(merging.of_accounts(todo.seen, affected))
-        months = revenue.corrected_totals(table.read(), totals(seen), totals(seen.union(added)))
+        seen = subscription_value(merging.of_accounts(todo.seen, _accounts(added)))
+        before = checkpoint(billing_days(seen))
+        after = merge_billing_days(before.union(billing_days(added)))
+        months = revenue.corrected_totals(table.read(), totals(before), totals(after))
     table.replace(revenue.with_monthly_figures(months), todo.notes)
 
 

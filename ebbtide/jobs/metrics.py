@@ -21,10 +21,9 @@ def snapshot_metrics(
     """Upsert one row per date into ``business_metrics`` and return the whole history.
 
     Other dates keep their rows. The new rows carry ``computed_at`` and, if the caller numbers its
-    runs, ``run_no``. The view ``subscription_value`` is also left in the session for use in SQL.
+    runs, ``run_no``. The view ``subscription_value`` is there for later jobs to read as well.
     """
     value = warehouse.read("subscription_value")
-    value.createOrReplaceTempView("subscription_value")
     snapshots = revenue.business_metrics(value, warehouse.read("customers"), as_of_dates)
     stamps = {"computed_at": time_stamp(computed_at), "run_no": F.lit(run_no).cast("int")}
     history = warehouse.table("business_metrics")

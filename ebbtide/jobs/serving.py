@@ -40,7 +40,7 @@ def latest_metrics(warehouse: Warehouse, assumed_cac: float | None = None) -> Da
 def high_risk_page(
     warehouse: Warehouse,
     min_score: int = defaults.HIGH_RISK_SCORE,
-    limit: int = 50,
+    limit: int = risk.PAGE_SIZE,
     offset: int = 0,
 ) -> Page:
     """One page of the customers at or above a score, riskiest first."""

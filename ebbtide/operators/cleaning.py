@@ -1,5 +1,6 @@
 """Turn the all-text staging tables into typed customers and billing events."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -44,9 +45,10 @@ def billed_by(raw: DataFrame, day: date) -> DataFrame:
     return raw.where(F.col("transaction_date") <= parsing.compact_date(day))
 
 
-def running_on(raw: DataFrame, day: date) -> DataFrame:
-    """Like ``billed_by``, and skip the rows that have expired by ``day`` as well."""
-    return billed_by(raw, day).where(F.col("membership_expire_date") > parsing.compact_date(day))
+def running_on(raw: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Likewise, skip the staged rows that start after all ``days`` or expire by all of them."""
+    unexpired = F.col("membership_expire_date") > parsing.compact_date(min(days))
+    return billed_by(raw, max(days)).where(unexpired)
 
 
 def parse_transactions(raw: DataFrame) -> DataFrame:
@@ -152,7 +154,9 @@ def account_details(profiles: DataFrame, labels: DataFrame) -> DataFrame:
     return profiles.join(labels, "msno", "full")
 
 
-def build_customers(billed: DataFrame, profiles: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per account in ``billed``, with its profile and label where there is one."""
-    accounts = billed.select("msno").distinct()
-    return accounts.join(profiles, "msno", "left").join(labels, "msno", "left")
+def build_customers(billed: DataFrame, *details: DataFrame) -> DataFrame:
+    """One row per account in ``billed``, with its profile, label or other ``details``, if any."""
+    customers = billed.select("msno").distinct()
+    for detail in details:
+        customers = customers.join(detail, "msno", "left")
+    return customers

@@ -1,6 +1,7 @@
 """Delivered CSV files, given line by line as ``file_name``, ``line_no`` and ``line_text``.
 
 A file is accepted or refused whole: one flawed line suggests that the others cannot be trusted.
+One file may hold a large share of all lines, so the stored audit goes to the lines if it can.
 """
 
 from collections.abc import Iterable
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions import csv_lines
-from ebbtide.operators.frames import stack, sum_or_zero
+from ebbtide.operators.frames import broadcast_if_small, stack, sum_or_zero
 from ebbtide.schemas import FEED_FIELDS, SOURCE_FILE
 
 
@@ -69,7 +70,7 @@ def accepted_records(lines: DataFrame, audit: DataFrame, kind: str) -> DataFrame
     ]
     return (
         lines.where(_is_kind(kind))
-        .join(accepted, "file_name")
+        .join(broadcast_if_small(accepted), "file_name")
         .where("line_no > header_line_no")
         .withColumn("fields", csv_lines.split_fields(F.col("line_text")))
         .select(*values, F.col("file_name").alias(SOURCE_FILE), "line_no")
@@ -78,7 +79,7 @@ def accepted_records(lines: DataFrame, audit: DataFrame, kind: str) -> DataFrame
 
 def refused_lines(lines: DataFrame, audit: DataFrame) -> DataFrame:
     """Every line of the refused files, verbatim, headers included."""
-    return lines.join(audit.where("NOT accepted"), "file_name", "left_semi")
+    return lines.join(broadcast_if_small(audit.where("NOT accepted")), "file_name", "left_semi")
 
 
 def delivery_status(audit: DataFrame, staged: DataFrame, quarantined: DataFrame) -> DataFrame:

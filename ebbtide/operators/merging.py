@@ -42,8 +42,8 @@ def narrow_to_days(transactions: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def of_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The rows whose ``msno`` is among ``accounts``."""
-    return rows.join(accounts, "msno", "left_semi")
+    """The rows whose ``msno`` is among the materialized ``accounts``."""
+    return rows.join(broadcast_if_small(accounts.select("msno")), "msno", "left_semi")
 
 
 def unseen_events(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def profile_updates(stored: DataFrame, records: DataFrame) -> DataFrame:
 
     A record replaces the whole profile unless a later line has been applied already.
     """
-    applied = of_accounts(stored, broadcast_if_small(records.select("msno"))).selectExpr(
+    applied = of_accounts(stored, records).selectExpr(
         "msno", "original", "source_file AS applied_file", "line_no AS applied_line"
     )
     return (

@@ -138,7 +138,7 @@ def daily_mrr(
 
 
 def monthly_totals(
-    value: DataFrame,
+    billing_days: DataFrame,
     first_month: date = defaults.HISTORY_START,
     last_month: date = defaults.HISTORY_END,
 ) -> DataFrame:
@@ -152,7 +152,7 @@ def monthly_totals(
     followed = F.trunc("next_start", "month") < F.col("end_d")
     # Intervals that span the same months are added up before those months are listed.
     spans = (
-        subscriptions.coverage_timeline(value)
+        subscriptions.coverage_timeline(billing_days)
         .groupBy(first.alias("first"), last.alias("last"), followed.alias("followed_in_month"))
         .agg(
             F.count("*").alias("intervals"),
@@ -208,7 +208,8 @@ def mrr_monthly(
     last_month: date = defaults.HISTORY_END,
 ) -> DataFrame:
     """Customers, MRR, ARPU and growth per month. See ``monthly_totals`` for what counts."""
-    return published_months(with_monthly_figures(monthly_totals(value, first_month, last_month)))
+    totals = monthly_totals(subscriptions.billing_days(value), first_month, last_month)
+    return published_months(with_monthly_figures(totals))
 
 
 def mrr_restatement(before: DataFrame, after: DataFrame) -> DataFrame:

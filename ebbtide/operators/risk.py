@@ -11,6 +11,8 @@ from ebbtide.functions.scores import band_high, band_low, risk_band, risk_score
 from ebbtide.operators.frames import sum_or_zero
 from ebbtide.operators.ordering import with_rank
 
+LIST_LENGTH = 200
+PAGE_SIZE = 50
 MAX_PAGE_SIZE = 500
 
 
@@ -86,7 +88,9 @@ def revenue_at_risk(scores: DataFrame, active: DataFrame) -> DataFrame:
     )
 
 
-def top_risk_customers(scores: DataFrame, features: DataFrame, count: int = 200) -> DataFrame:
+def top_risk_customers(
+    scores: DataFrame, features: DataFrame, count: int = LIST_LENGTH
+) -> DataFrame:
     """The ``count`` riskiest customers, with the facts that outreach needs."""
     facts = ("city", "gender", "days_to_expiry", "tenure_days", "auto_renew_share", "total_paid")
     return (
@@ -101,7 +105,7 @@ def high_risk_page(
     scores: DataFrame,
     features: DataFrame,
     min_score: int = defaults.HIGH_RISK_SCORE,
-    limit: int = 50,
+    limit: int = PAGE_SIZE,
     offset: int = 0,
     max_top_rows: int = 100_000,
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ebbtide import defaults
 from ebbtide.functions.dates import each_period, month_start
 from ebbtide.operators.frames import each_named, listed, stack
-from ebbtide.operators.subscriptions import coverage_timeline, overlap_months
+from ebbtide.operators.subscriptions import billing_days, coverage_timeline, overlap_months
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -29,7 +29,7 @@ def monthly_customer_sketches(
     It has ``2 ** precision`` buckets; the default gives a standard error of about 0.6 percent.
     """
     return (
-        overlap_months(coverage_timeline(value), first_month, last_month)
+        overlap_months(coverage_timeline(billing_days(value)), first_month, last_month)
         .groupBy("month_index")
         .agg(F.hll_sketch_agg(F.xxhash64("msno"), precision).alias("sketch"))
         .select(month_start("month_index").alias("month"), "sketch")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide import defaults
-from ebbtide.operators.subscriptions import coverage_timeline
+from ebbtide.operators.subscriptions import billing_days, coverage_timeline
 
 
 def subscription_spells(value: DataFrame, grace_days: int = defaults.GRACE_DAYS) -> DataFrame:
@@ -14,7 +14,7 @@ def subscription_spells(value: DataFrame, grace_days: int = defaults.GRACE_DAYS)
     in_order = Window.partitionBy("msno").orderBy("start_d")
     gap = F.datediff("start_d", F.lag("end_d").over(in_order))
     return (
-        coverage_timeline(value)
+        coverage_timeline(billing_days(value))
         .withColumn("gap_days", F.when(gap > grace_days, gap))
         .withColumn("spell_no", (F.count("gap_days").over(in_order) + 1).cast("int"))
         .groupBy("msno", "spell_no")

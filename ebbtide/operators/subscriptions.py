@@ -92,21 +92,23 @@ def active_at_month_ends(value: DataFrame, first_month: date, last_month: date)
     return _latest_event(dated.select("*", months), "msno", "month_index")
 
 
-def billing_days(value: DataFrame) -> DataFrame:
-    """One row per customer and day: its latest event, ``n_events`` and summed ``day_value``."""
+def merge_billing_days(days: DataFrame) -> DataFrame:
+    """Combine the ``billing_days`` of separate sets of events into those of all the events."""
     latest = F.max(F.struct("membership_expire_date", "monthly_value"))
-    return (
-        value.where("transaction_date IS NOT NULL")
-        .groupBy("msno", "transaction_date")
-        .agg(
-            F.max("membership_expire_date").alias("membership_expire_date"),
-            latest["monthly_value"].alias("monthly_value"),
-            F.count("*").alias("n_events"),
-            F.sum("monthly_value").alias("day_value"),
-        )
+    return days.groupBy("msno", "transaction_date").agg(
+        F.max("membership_expire_date").alias("membership_expire_date"),
+        latest["monthly_value"].alias("monthly_value"),
+        F.sum("n_events").alias("n_events"),
+        F.sum("day_value").alias("day_value"),
     )
 
 
+def billing_days(value: DataFrame) -> DataFrame:
+    """One row per customer and day: its latest event, ``n_events`` and summed ``day_value``."""
+    alone = {"n_events": F.lit(1), "day_value": F.col("monthly_value")}
+    return merge_billing_days(value.where("transaction_date IS NOT NULL").withColumns(alone))
+
+
 def covered_interval(in_order: WindowSpec) -> list[Column]:
     """``start_d`` and the exclusive ``end_d`` of the days that an event covers."""
     until = F.least("membership_expire_date", F.lead("transaction_date").over(in_order))
@@ -114,13 +116,13 @@ def covered_interval(in_order: WindowSpec) -> list[Column]:
     return [F.col("transaction_date").alias("start_d"), end.alias("end_d")]
 
 
-def coverage_timeline(value: DataFrame) -> DataFrame:
-    """Coverage with one interval per customer and billing day, so intervals never overlap.
+def coverage_timeline(days: DataFrame) -> DataFrame:
+    """Coverage with one interval for each of the ``billing_days``, so intervals never overlap.
 
     The interval is that of the day's latest event. The others cover that day only, and are
     accounted for in ``n_events`` and ``day_value``. ``next_start`` is the next interval's start.
     """
-    return billing_days(value).select(
+    return days.select(
         "msno",
         *covered_interval(by_billing_day()),
         F.lead("transaction_date").over(by_billing_day()).alias("next_start"),

@@ -39,4 +39,5 @@ def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many staged rows are rejected, repeated, clean or flagged, and who is labeled."""
     data = Lineage(spark, data_dir)
-    return validation.cleaning_summary(validation.row_counts(data.raw_transactions, data.customers))
+    counts = validation.row_counts(data.raw_transactions, data.customer_labels)
+    return validation.cleaning_summary(counts)

@@ -26,7 +26,7 @@ def billing_behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's last plan and payment, and their days to expiry at the cutoff."""
-    return Lineage(spark, data_dir).last_transactions
+    return features.last_transaction_features(Lineage(spark, data_dir).event_history)
 
 
 def preferred_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,8 @@ def two_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which labeled customers fit, calibrate and test the model, and the fit rows' weights."""
-    return split.stratified_split(Lineage(spark, data_dir).features.select("msno", "is_churn"))
+    data = Lineage(spark, data_dir)
+    return split.stratified_split(data.feature_ids.join(data.labels, "msno"))
 
 
 def median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

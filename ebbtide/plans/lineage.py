@@ -1,5 +1,7 @@
 """How the tables that the queries share derive from a folder of staged data."""
 
+from collections.abc import Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,39 +14,54 @@ from ebbtide.warehouse import Warehouse
 
 
 class Lineage:
-    """Lazy DataFrames for the input tables and for what follows from them. Nothing is stored."""
+    """Lazy DataFrames for the input tables and for what follows from them. Nothing is stored.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With ``only_accounts``, the input is narrowed to those ids before anything is derived from it.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, only_accounts: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self._only_accounts = only_accounts
+
+    def read(self, name: str) -> DataFrame:
+        """One input table."""
+        rows = read_staged(self.spark, self.data_dir, name)
+        if self._only_accounts is None:
+            return rows
+        return rows.join(self._only_accounts, "msno", "left_semi")
 
     def inputs(self, *names: str) -> dict[str, DataFrame]:
-        """The named input tables."""
-        return {name: read_staged(self.spark, self.data_dir, name) for name in names}
+        """Several input tables by name."""
+        return {name: self.read(name) for name in names}
 
     def warehouse(self, *input_names: str, **derived: DataFrame) -> Warehouse:
         """A scratch warehouse in which these input tables and derived frames can be read."""
         return Warehouse.scratch(self.spark, **self.inputs(*input_names), **derived)
 
+    def events_running_on(self, days: Sequence[date]) -> DataFrame:
+        """As much of ``events`` as it takes to tell which plans are in force on those days."""
+        return cleaning.flagged_events(cleaning.running_on(self.raw_transactions, days))
+
     @cached_property
     def raw_transactions(self) -> DataFrame:
-        return read_staged(self.spark, self.data_dir, "raw_transactions")
+        return self.read("raw_transactions")
 
     @cached_property
     def raw_members(self) -> DataFrame:
-        return read_staged(self.spark, self.data_dir, "raw_members")
+        return self.read("raw_members")
 
     @cached_property
     def raw_train(self) -> DataFrame:
-        return read_staged(self.spark, self.data_dir, "raw_train")
+        return self.read("raw_train")
 
     @cached_property
     def prior_scores(self) -> DataFrame:
-        return read_staged(self.spark, self.data_dir, "prior_scores")
+        return self.read("prior_scores")
 
     @cached_property
     def feed_lines(self) -> DataFrame:
-        return read_staged(self.spark, self.data_dir, "feed_lines")
+        return self.read("feed_lines")
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -64,12 +81,11 @@ class Lineage:
 
     @cached_property
     def customer_ids(self) -> DataFrame:
-        return self.raw_transactions.select("msno").distinct()
+        return cleaning.build_customers(self.raw_transactions)
 
     @cached_property
-    def labeled_customers(self) -> DataFrame:
-        """As much of ``customers`` as the churn rate needs."""
-        return self.customer_ids.join(self.labels, "msno")
+    def customer_labels(self) -> DataFrame:
+        return cleaning.build_customers(self.raw_transactions, self.labels)
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -85,6 +101,11 @@ class Lineage:
         """The transactions up to the cutoff."""
         return cleaning.clean_transactions(cleaning.billed_by(self.raw_transactions, CUTOFF))
 
+    @cached_property
+    def event_history(self) -> DataFrame:
+        """``history`` with repeats."""
+        return cleaning.flagged_events(cleaning.billed_by(self.raw_transactions, CUTOFF))
+
     @cached_property
     def value(self) -> DataFrame:
         return subscriptions.subscription_value(self.transactions)
@@ -96,17 +117,17 @@ class Lineage:
 
     @cached_property
     def active(self) -> DataFrame:
-        running = cleaning.flagged_events(cleaning.running_on(self.raw_transactions, CUTOFF))
-        return subscriptions.active_subscriptions(subscriptions.subscription_value(running))
+        value = subscriptions.subscription_value(self.events_running_on([CUTOFF]))
+        return subscriptions.active_subscriptions(value)
 
     @cached_property
     def scores(self) -> DataFrame:
         return risk.score_bands(self.prior_scores)
 
     @cached_property
-    def last_transactions(self) -> DataFrame:
-        events = cleaning.flagged_events(cleaning.billed_by(self.raw_transactions, CUTOFF))
-        return features.last_transaction_features(events)
+    def feature_ids(self) -> DataFrame:
+        """The customers that ``features`` has a row for."""
+        return cleaning.build_customers(self.event_history)
 
     @cached_property
     def features(self) -> DataFrame:

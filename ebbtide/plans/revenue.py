@@ -9,6 +9,7 @@ from ebbtide.jobs import metrics, serving
 from ebbtide.operators import cleaning, movements, purchases, revenue, subscriptions
 from ebbtide.plans.lineage import Lineage
 from ebbtide.schemas import SOURCE_FILE
+from ebbtide.session import checkpoint
 
 
 def subscription_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +65,14 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MRR, ARPU, churn, lifetime, LTV and ARR at the cutoff, as stored in the metrics history."""
+    """MRR, ARPU, churn, lifetime, LTV and ARR at the cutoff, as stored in the metrics history.
+
+    The values behind them are left in the session as the SQL view ``subscription_value``.
+    """
     data = Lineage(spark, data_dir)
-    warehouse = data.warehouse(transactions=data.transactions, customers=data.labeled_customers)
+    data.value.createOrReplaceTempView("subscription_value")
+    running = data.events_running_on([CUTOFF])
+    warehouse = data.warehouse(transactions=running, customers=data.customer_labels)
     return metrics.snapshot_metrics(warehouse).select("as_of_date", *revenue.METRIC_COLUMNS)
 
 
@@ -75,8 +81,10 @@ def latest_metrics_with_cac(
 ) -> DataFrame:
     """The newest stored snapshot with its LTV-to-CAC ratio, after an older one was backfilled."""
     data = Lineage(spark, data_dir)
-    warehouse = data.warehouse(transactions=data.transactions, customers=data.labeled_customers)
-    for as_of_date in (CUTOFF, PREVIOUS_CUTOFF):
+    dates = [CUTOFF, PREVIOUS_CUTOFF]
+    running = data.events_running_on(dates)
+    warehouse = data.warehouse(transactions=running, customers=checkpoint(data.customer_labels))
+    for as_of_date in dates:
         metrics.snapshot_metrics(warehouse, [as_of_date])
     return serving.latest_metrics(warehouse, assumed_cac)
 
@@ -94,8 +102,8 @@ def metrics_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.warehouse()
     for run_no, (raw, dates) in enumerate(runs, 1):
         as_known = warehouse.with_inputs(
-            transactions=cleaning.clean_transactions(raw),
-            customers=raw.select("msno").distinct().join(data.labels, "msno"),
+            transactions=cleaning.flagged_events(cleaning.running_on(raw, dates)),
+            customers=cleaning.build_customers(raw, data.labels),
         )
         metrics.snapshot_metrics(as_known, dates, run_no=run_no)
     return warehouse.read("business_metrics").drop("computed_at")

@@ -1,10 +1,19 @@
 """Reports and work lists from the churn probabilities in ``prior_scores``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbtide.jobs import serving
-from ebbtide.operators import risk
+from ebbtide.operators import features, risk
 from ebbtide.plans.lineage import Lineage
+from ebbtide.session import checkpoint
+
+
+def _riskiest(spark: SparkSession, data_dir: str, count: int) -> Lineage:
+    """The data of the ``count`` riskiest customers, so that only their features are computed."""
+    data = Lineage(spark, data_dir)
+    top = data.scores.join(data.feature_ids, "msno").orderBy(*risk.riskiest_first()).limit(count)
+    return Lineage(spark, data_dir, only_accounts=F.broadcast(checkpoint(top.select("msno"))))
 
 
 def risk_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,13 +34,13 @@ def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 riskiest customers, for outreach."""
-    data = Lineage(spark, data_dir)
+    data = _riskiest(spark, data_dir, risk.LIST_LENGTH)
     return risk.top_risk_customers(data.scores, data.features)
 
 
 def high_risk_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of the customers who score 80 or more."""
-    data = Lineage(spark, data_dir)
+    data = _riskiest(spark, data_dir, risk.PAGE_SIZE)
     warehouse = data.warehouse(
         customer_features=data.features, customer_risk_scores=data.prior_scores
     )
@@ -55,5 +64,6 @@ def risk_decile_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_outreach_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's customers who expire next month, those with most revenue at stake first."""
     data = Lineage(spark, data_dir)
-    facts = data.last_transactions.join(data.profiles, "msno", "left")
+    last = features.last_transaction_features(data.event_history)
+    facts = last.join(data.profiles, "msno", "left")
     return risk.outreach_queue(data.scores, data.active, facts)

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from ebbtide.jobs import metrics, serving
+from ebbtide.plans.revenue import business_metrics_snapshot
 from tests.comparison import assert_same_rows, only_row
 from tests.faults import stopped_before_committing
 
@@ -33,6 +34,7 @@ def test_a_run_replaces_only_its_own_dates_and_a_stopped_one_nothing(cleaned, ex
 def test_later_jobs_can_read_the_subscription_values(spark, cleaned, example):
     metrics.snapshot_metrics(cleaned)
     assert_same_rows(cleaned.read("subscription_value"), example.value)
+    business_metrics_snapshot(spark, example.data_dir)
     assert_same_rows(spark.table("subscription_value"), example.value)
 
 

@@ -60,7 +60,7 @@ def test_filters_on_the_text_keep_the_same_events_as_filters_on_the_dates(messy)
     unexpired = dated.where(F.col("stated_expire_date") > CUTOFF)
     raw = messy.raw_transactions
     assert_same_rows(cleaning.flagged_events(cleaning.billed_by(raw, CUTOFF)), dated)
-    assert_same_rows(cleaning.flagged_events(cleaning.running_on(raw, CUTOFF)), unexpired)
+    assert_same_rows(cleaning.flagged_events(cleaning.running_on(raw, [CUTOFF])), unexpired)
 
 
 def test_the_summary_accounts_for_every_staged_row(example):
