@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from ebbtide import defaults
 from ebbtide.jobs.reporting import log, report
 from ebbtide.operators import cleaning, validation
-from ebbtide.session import checkpoint, run_together
+from ebbtide.session import run_together
 from ebbtide.sources.exports import write_customer_snapshot
 from ebbtide.warehouse import Warehouse
 
@@ -55,7 +55,8 @@ def clean(
         lambda: build_transactions(warehouse, strict),
     )
     raw = warehouse.read("raw_transactions")
-    counts = checkpoint(validation.audit_counts(raw, customers, transactions))
+    audit = validation.audit_counts(raw, customers, transactions)
+    counts = warehouse.table("cleaning_counts").replace(audit)
     checks = validation.cleaning_checks(counts)
     report("cleaned", validation.cleaning_summary(counts))
     report("check", checks)

@@ -3,7 +3,7 @@
 import logging
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger("ebbtide")
@@ -11,14 +11,13 @@ log = logging.getLogger("ebbtide")
 _MAX_LOGGED_ROWS = 100
 
 
-def report(title: str, summary: DataFrame) -> list[Row]:
-    """Log a short summary, a line per row, and return the logged rows."""
+def report(title: str, summary: DataFrame) -> None:
+    """Log a short summary, a line per row."""
     rows = summary.take(_MAX_LOGGED_ROWS + 1)
     for row in rows[:_MAX_LOGGED_ROWS]:
         log.info("%s: %s", title, ", ".join(f"{k}={v}" for k, v in row.asDict().items()))
     if len(rows) > _MAX_LOGGED_ROWS:
         log.info("%s: further rows are not shown", title)
-    return rows[:_MAX_LOGGED_ROWS]
 
 
 def time_stamp(moment: datetime | None = None) -> Column:

@@ -27,16 +27,27 @@ def _store_scores(warehouse: Warehouse, scored: DataFrame, scored_at: datetime |
     return written
 
 
+def _model_folder(warehouse: Warehouse) -> str:
+    models = warehouse.folder("churn_model")
+    return models.location(models.existing_versions()[-1].number)
+
+
 def load_model(warehouse: Warehouse) -> ChurnModel:
     """The model that was stored last."""
-    models = warehouse.folder("churn_model")
-    return ChurnModel.load(warehouse.spark, models.location(models.existing_versions()[-1].number))
+    return ChurnModel.load(warehouse.spark, _model_folder(warehouse))
+
+
+def model_quality(warehouse: Warehouse) -> DataFrame:
+    """How the stored model did on the customers that were held out of its training."""
+    return warehouse.spark.read.parquet(f"{_model_folder(warehouse)}/quality")
 
 
-def _report_quality(model: ChurnModel, scored: DataFrame) -> None:
-    holdout = checkpoint(evaluation.holdout_evaluation(scored, scored.where("split_name = 'test'")))
-    report("held-out quality", holdout)
-    report("held-out class", evaluation.per_class_report(holdout))
+def _report_quality(model: ChurnModel, scored: DataFrame, folder: str) -> None:
+    quality = evaluation.holdout_evaluation(scored, scored.where("split_name = 'test'"))
+    quality.write.parquet(f"{folder}/quality")
+    stored = scored.sparkSession.read.schema(quality.schema).parquet(f"{folder}/quality")
+    report("held-out quality", stored)
+    report("held-out class", evaluation.per_class_report(stored))
     report("importance", model.forest.importances())
 
 
@@ -60,7 +71,7 @@ def train_and_score(
             warehouse.spark,
             lambda: _store_scores(warehouse, scored, scored_at),
             lambda: model.save(warehouse.spark, folder),
-            lambda: _report_quality(model, scored),
+            lambda: _report_quality(model, scored, folder),
         )
     return scored
 

@@ -23,6 +23,7 @@ def _shortest_month(first: Column, last: Column) -> Column:
     def days_in(month: Column) -> Column:
         return F.day(F.last_day(month_start(month)))
 
+    # Of two Februaries in a row one has 28 days, and of any three other months one has 30.
     february = first + 1 + F.pmod(-first, F.lit(12))
     return (
         F.when(february + 12 <= last, 28)
@@ -38,12 +39,12 @@ def with_step_months(intervals: DataFrame) -> DataFrame:
     The steps are ``start_d`` and then one month after the previous step, while before ``end_d``.
     A day cut off by a short month stays cut off: January 31, February 28, March 28.
     """
-    first, last = F.col("first_step"), F.col("last_month")
-    step_day = F.least(F.day("start_d"), _shortest_month(first, last))
-    falls_short = step_day > F.day(F.date_sub("end_d", 1))
+    first_month, last_month = touched_months()
+    step_day = F.least(F.day("start_d"), _shortest_month(F.col("first_step"), F.col("last_month")))
+    ends_before_step = F.day(F.date_sub("end_d", 1)) < step_day
     return (
-        intervals.withColumns(dict(zip(("first_step", "last_month"), touched_months())))
-        .withColumn("last_step", last - falls_short.cast("int"))
+        intervals.withColumns({"first_step": first_month, "last_month": last_month})
+        .withColumn("last_step", F.col("last_month") - ends_before_step.cast("int"))
         .drop("last_month")
     )
 
@@ -62,8 +63,9 @@ def active_months(
         transactions.where("transaction_date IS NOT NULL")
         .groupBy("msno", "transaction_date")
         .agg(F.max(valid_expiry).alias("membership_expire_date"))
-        .withColumn("cohort", month_index(F.min("transaction_date").over(by_billing_day())))
+        .withColumn("first_date", F.min("transaction_date").over(by_billing_day()))
         .where("membership_expire_date IS NOT NULL")
+        .withColumn("cohort", month_index("first_date"))
         .select("msno", "cohort", *covered_interval(by_billing_day()))
     )
     first_offset = F.col("first_step") - F.col("cohort")

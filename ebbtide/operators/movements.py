@@ -113,15 +113,17 @@ def state_transitions(value: DataFrame, first_month: date, last_month: date) ->
     The last month end leads nowhere yet: rows with a null ``next_state`` are the current base.
     Inactive months are counted from the length of each gap instead of being listed.
     """
+    after_the_end = month_index(last_month) + 1
+    gap = F.coalesce("next_active", after_the_end) - F.col("month_index") - 1
+    active_again = F.col("next_active").isNotNull()
     gaps = month_end_states(value, first_month, last_month).select(
         "state",
         "value",
-        (F.coalesce("next_active", month_index(last_month) + 1) - F.col("month_index") - 1).alias(
-            "gap"
-        ),
-        F.when(F.col("next_active").isNotNull(), "kept").alias("stay"),
-        F.when(F.col("next_active").isNotNull(), "returned").alias("comeback"),
+        gap.alias("gap"),
+        F.when(active_again, "kept").alias("stay"),
+        F.when(active_again, "returned").alias("comeback"),
     )
+    # An active month end, then the first, the middle and the last month ends of the gap after it.
     steps = """
         stack(4,
             state, if(gap = 0, stay, 'lapsed'), 1, value,
@@ -138,48 +140,58 @@ def state_transitions(value: DataFrame, first_month: date, last_month: date) ->
     )
 
 
-def project_base(transitions: DataFrame, horizon_months: int = 24) -> DataFrame:
-    """Carry the current base forward by the observed transition shares, adding nobody.
+def _state_summaries(transitions: DataFrame) -> DataFrame:
+    """Per state, its ``customers`` now, their ``mean_value``, and the ``shares`` by next state."""
+    next_state = F.col("next_state")
 
-    A state that was never seen to lead anywhere keeps its customers.
-    """
+    def months(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("months"))).cast("double")
 
-    def months(state: str, condition: str) -> str:
-        return f"sum(if(state = '{state}' AND {condition}, double(months), 0))"
+    def share(target: str) -> Column:
+        observed = F.try_divide(months(next_state == target), months(next_state.isNotNull()))
+        return F.coalesce(observed, (F.col("state") == target).cast("double"))
 
-    def share(state: str, target: str) -> str:
-        moved = months(state, f"next_state = '{target}'")
-        observed = months(state, "next_state IS NOT NULL")
-        return f"coalesce(try_divide({moved}, {observed}), {int(state == target)})"
+    mean_value = F.try_divide(F.sum("total_value").cast("double"), F.sum("months"))
+    return (
+        stack([transitions, listed(transitions.sparkSession, "state", STATES)])
+        .groupBy("state")
+        .agg(
+            months(next_state.isNull()).alias("customers"),
+            F.coalesce(mean_value, F.lit(0.0)).alias("mean_value"),
+            F.map_from_arrays(F.lit(list(STATES)), F.array(*map(share, STATES))).alias("shares"),
+        )
+    )
 
-    def mean_value(state: str) -> str:
-        total = f"double(sum(if(state = '{state}', total_value, 0)))"
-        return f"coalesce(try_divide({total}, {months(state, 'true')}), 0)"
 
-    def per_state(expression) -> str:
-        return f"array({', '.join(map(expression, STATES))})"
+def _one_month_on(states: Column) -> Column:
+    """An array of state summaries, after every state has sent its shares of customers on."""
 
-    chain = transitions.selectExpr(
-        per_state(lambda state: f"coalesce({months(state, 'next_state IS NULL')}, 0)") + " base",
-        per_state(lambda target: per_state(lambda state: share(state, target))) + " inflows",
-        per_state(mean_value) + " mean_values",
-    )
+    def with_arrivals(target: Column) -> Column:
+        flows = F.transform(states, lambda source: source.customers * source.shares[target.state])
+        return target.withField("customers", F.aggregate(flows, F.lit(0.0), lambda a, b: a + b))
+
+    return F.transform(states, with_arrivals)
 
-    def advance(path: Column, _month: Column) -> Column:
-        def arriving(shares: Column) -> Column:
-            flows = F.zip_with(F.element_at(path, -1), shares, lambda held, part: held * part)
-            return F.aggregate(flows, F.lit(0.0), lambda total, flow: total + flow)
 
-        return F.array_append(path, F.transform("inflows", arriving))
+def project_base(transitions: DataFrame, horizon_months: int = 24) -> DataFrame:
+    """Carry the current base forward by the observed transition shares, adding nobody.
 
-    path = F.aggregate(F.array_repeat(F.lit(0), horizon_months), F.array("base"), advance)
+    A state that was never seen to lead anywhere keeps its customers.
+    """
+    months = F.aggregate(
+        F.array_repeat(F.lit(0), horizon_months),
+        F.array("now"),
+        lambda so_far, _: F.array_append(so_far, _one_month_on(F.element_at(so_far, -1))),
+    )
     return (
-        chain.select("mean_values", F.posexplode(path).alias("months_ahead", "customers"))
-        .select("*", F.posexplode("customers").alias("position", "expected_customers"))
-        .select(
+        _state_summaries(transitions)
+        .agg(F.collect_list(F.struct("state", "customers", "mean_value", "shares")).alias("now"))
+        .select(F.posexplode(months).alias("months_ahead", "states"))
+        .select("months_ahead", F.inline("states"))
+        .selectExpr(
             "months_ahead",
-            F.lit(list(STATES))[F.col("position")].alias("state_name"),
-            "expected_customers",
-            F.expr("expected_customers * mean_values[position] AS expected_mrr"),
+            "state AS state_name",
+            "customers AS expected_customers",
+            "customers * mean_value AS expected_mrr",
         )
     )
