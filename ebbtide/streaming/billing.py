@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -59,20 +60,20 @@ def follow_subscription_state(
 ) -> StreamingQuery:
     """Upsert the customers that a batch touches into ``subscription_state``.
 
-    The state is one small row per customer. Each status date has a checkpoint of its own, since
-    events after that date are not kept.
+    The state is one small row per customer. It keeps no events after the status date, so another
+    date than the table's starts a new stream that reads all input again.
     """
     table = warehouse.table("subscription_state")
     states = activity.subscription_state(cleaning.flagged_events(raw), status_date)
+    notes = table.notes()
+    if notes.get("status_date") != str(status_date):
+        notes = {"status_date": str(status_date), "stream": f"subscription_state-{uuid4().hex}"}
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            table.replace(changed)
-        else:
-            table.upsert(changed)
+        write = table.replace if batch_id == 0 else table.upsert
+        write(changed, notes)
 
-    name = f"subscription_state_{status_date}"
-    return start_stream(states, warehouse, name, apply_batch, interval)
+    return start_stream(states, warehouse, notes["stream"], apply_batch, interval)
 
 
 def follow_cancellations(

@@ -1,5 +1,7 @@
 """Streams fed out of order, in several batches and with a crash, end up like one batch job."""
 
+from datetime import date
+
 import pytest
 
 from ebbtide.jobs import deliveries, derived
@@ -10,7 +12,7 @@ from ebbtide.sources.staged import stream_staged
 from ebbtide.streaming import billing
 from ebbtide.streaming.deliveries import follow_deliveries
 from tests import messy_data
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, by_key
 from tests.faults import stopped_before_committing
 from tests.samples import write_table
 
@@ -63,6 +65,18 @@ def test_subscription_state(warehouse, play_bills, messy_dir):
     assert_matches_sql(warehouse.read(table), statement(table), messy_dir)
 
 
+def test_changing_the_status_date_and_back_never_mixes_the_two(spark, warehouse, example):
+    def status_on(day):
+        raw = billing.billing_rows(spark, example.data_dir)
+        billing.follow_subscription_state(raw, warehouse, day).awaitTermination()
+        return by_key(warehouse.read("subscription_state"), "msno", "status")
+
+    january = dict.fromkeys("ABCD", "active")
+    assert status_on(date(2017, 1, 31)) == january
+    assert status_on(date(2017, 3, 31)).items() >= {"C": "churned", "D": "grace"}.items()
+    assert status_on(date(2017, 1, 31)) == january
+
+
 def test_cancellation_alerts(warehouse, play_bills, messy, messy_dir):
     table = "cancellation_alerts"
     play_bills(lambda raw: billing.follow_cancellations(raw, messy.scores, warehouse), table)
