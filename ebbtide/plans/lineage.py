@@ -73,6 +73,7 @@ class Lineage:
 
     @cached_property
     def accounts(self) -> DataFrame:
+        """Profile and label of everyone who has either, billed or not."""
         return cleaning.account_details(self.profiles, self.labels)
 
     @cached_property
@@ -81,10 +82,12 @@ class Lineage:
 
     @cached_property
     def customer_ids(self) -> DataFrame:
+        """``customers`` without the joins, for checks that need only the ids."""
         return cleaning.build_customers(self.raw_transactions)
 
     @cached_property
     def customer_labels(self) -> DataFrame:
+        """``customers`` without the profile, which the churn rate does not need."""
         return cleaning.build_customers(self.raw_transactions, self.labels)
 
     @cached_property
@@ -108,6 +111,7 @@ class Lineage:
 
     @cached_property
     def value(self) -> DataFrame:
+        """The valid transactions with their monthly value."""
         return subscriptions.subscription_value(self.transactions)
 
     @cached_property
@@ -117,11 +121,13 @@ class Lineage:
 
     @cached_property
     def active(self) -> DataFrame:
+        """Each customer's subscription in force at the cutoff."""
         value = subscriptions.subscription_value(self.events_running_on([CUTOFF]))
         return subscriptions.active_subscriptions(value)
 
     @cached_property
     def scores(self) -> DataFrame:
+        """The usable prior probabilities, with score and band."""
         return risk.score_bands(self.prior_scores)
 
     @cached_property

@@ -21,9 +21,11 @@ class FileSystem:
         self._files = self._path(location).getFileSystem(self._conf)
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
 
     def glob(self, pattern: str) -> list[str]:
+        """The full paths that match a pattern."""
         matches = self._files.globStatus(self._path(pattern)) or []
         return [match.getPath().toString() for match in matches]
 
@@ -33,6 +35,7 @@ class FileSystem:
         return f"{size}@{self._files.getFileStatus(self._path(path)).getModificationTime()}"
 
     def read_text(self, path: str) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -43,6 +43,7 @@ class VersionedFolder:
         self._files = FileSystem(spark, path)
 
     def location(self, number: int) -> str:
+        """The folder of one write."""
         return f"{self.path}/{_VERSION}={number}"
 
     def versions(self) -> list[Version]:
@@ -53,9 +54,11 @@ class VersionedFolder:
         return [version for version in finished if version.number >= start]
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return bool(self.versions())
 
     def existing_versions(self) -> list[Version]:
+        """Like ``versions``, but having none is an error."""
         if versions := self.versions():
             return versions
         raise MissingInputError(f"nothing has been written to {self.path} yet")

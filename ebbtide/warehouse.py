@@ -53,9 +53,11 @@ class Warehouse:
         return Warehouse(self.spark, self.root, self.inputs | inputs)
 
     def path(self, name: str) -> str:
+        """The folder of that name inside the warehouse."""
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> Table:
+        """A table with its key, whether or not it has been written yet."""
         return Table(self.spark, self.path(name), TABLE_KEYS.get(name, ()))
 
     def folder(self, name: str) -> VersionedFolder:
