@@ -73,15 +73,17 @@ def deduce_template(frequent: Iterable[Token]) -> HostTemplate:
     """
     tokens = sorted(frequent, key=lambda token: (token.depth, token.place, token.token))
     paths = {token.token: token for token in tokens if token.tag}
-    classes = _nested_classes(tokens)
-    fixed = _fixed_texts(classes, paths) if tokens[0].pages > 1 else []
+    classes = _nested_classes(tokens, paths)
+    texts = [each for members in classes for each in members if not each.tag and each.pages > 1]
+    fixed = _fixed_texts(texts, paths)
 
-    slots = {path: token.chars - token.link_chars for path, token in paths.items()}
-    for text in fixed:
+    unlinked = {path: token.chars - token.link_chars for path, token in paths.items()}
+    slots = dict(unlinked)
+    for text in texts:
         slots[text.parent] -= text.chars - text.link_chars
     if not any(slots.values()):
         # Nothing varies, so the pages are copies of one article rather than one template.
-        fixed, slots = [], {path: token.chars for path, token in paths.items()}
+        fixed, slots = [], unlinked
 
     skipped = _menus(paths) | _records(classes, paths)
     if not any(chars for path, chars in slots.items() if path not in skipped):
@@ -125,19 +127,21 @@ def extract_article(items: list[Element | Block], template: HostTemplate | None)
     return "\n\n".join(block.text for block in texts)
 
 
-def _nested_classes(tokens: list[Token]) -> list[list[Token]]:
+def _nested_classes(tokens: list[Token], paths: dict[int, Token]) -> list[list[Token]]:
     """The valid classes, each with its outermost token first; ``tokens`` has parents first.
 
-    A class must sit in one place of the class around it, so tokens that share a vector only by
-    chance, in different places, part. Text without any element of its own vector is no class: it
-    is a passage that some articles have in common.
+    A token joins the class of the nearest element around it that has its vector. Other elements
+    must sit in one place to form a class, so those that share a vector only by chance part. Other
+    text is in no class: it is a passage that some articles have in common.
     """
     class_of, classes = {}, defaultdict(list)
     for token in tokens:
         vector = (token.pages, token.occurrences, token.vector)
-        around = class_of.get(token.parent)
-        if around and around[0] == vector:
-            class_of[token.token] = around
+        around = paths.get(token.parent)
+        while around and class_of[around.token][0] != vector:
+            around = paths.get(around.parent) if around.pages == token.pages else None
+        if around:
+            class_of[token.token] = class_of[around.token]
         elif token.tag:
             class_of[token.token] = (vector, token.parent)
         else:
@@ -146,9 +150,9 @@ def _nested_classes(tokens: list[Token]) -> list[list[Token]]:
     return list(classes.values())
 
 
-def _fixed_texts(classes: list[list[Token]], paths: dict[int, Token]) -> list[Token]:
-    """The texts in classes, unless they make up most of a slot, as in edited copies of a page."""
-    texts = [token for members in classes for token in members if not token.tag and token.chars]
+def _fixed_texts(texts: list[Token], paths: dict[int, Token]) -> list[Token]:
+    """The texts of classes, unless they make up most of a slot, as in edited copies of a page."""
+    texts = [text for text in texts if text.chars]
     chars = Counter()
     for text in texts:
         chars[text.parent] += text.chars
