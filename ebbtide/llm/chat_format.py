@@ -73,7 +73,7 @@ class Template:
         return F.coalesce(*map(attempt, escapes), failure)
 
     def parse(self, formatted: Column) -> Column:
-        """The turns of a text as structs of ``role`` and ``text``; null if it breaks the grammar."""
+        """The turns in a text, each a ``role`` and a ``text``; null if it breaks the grammar."""
         initials = re.escape("".join(self._initials))
         text = f"(?:[^{initials}]++|(?!{self._any_marker})[{initials}])*+"
         shapes = [markers for _, *markers in self.roles] + [self.other]

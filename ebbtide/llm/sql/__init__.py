@@ -1,0 +1,12 @@
+"""What some corpus queries return, stated once more in DuckDB SQL for the tests to compare with.
+
+The statements read the view ``documents``.
+"""
+
+EXACT_COPIES_SQL = """
+    SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+        row_number() OVER (PARTITION BY coalesce(text, '') ORDER BY doc_id DESC) = 1 AS kept,
+        sha256(coalesce(text, '')) AS text_sha256
+    FROM documents
+    WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
