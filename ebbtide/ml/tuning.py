@@ -25,7 +25,7 @@ _CALIBRATION_STRIDE = 4
 class _Fold:
     """One fold of the ranked labeled rows, encoded once for all candidates."""
 
-    def __init__(self, ranked: DataFrame, number: int, folds: int, min_level_rows: int):
+    def __init__(self, ranked: DataFrame, number: int, folds: int, base: ModelSettings):
         rank = F.col("class_rank")
         role = (
             F.when(rank % folds == number, "validation")
@@ -35,7 +35,7 @@ class _Fold:
         named = ranked.withColumn("split_name", role)
         self.number = number
         self.split = Split.of(named, "fit", "calibration", "validation")
-        self.training_set = TrainingSet.of(self.split, min_level_rows)
+        self.training_set = TrainingSet.of(self.split, base)
 
     def predict(self, settings: ModelSettings) -> DataFrame:
         """The fold's validation pairs from one forest, under each calibration method."""
@@ -83,10 +83,9 @@ def tune(
 ) -> DataFrame:
     """One row per candidate, ranked by its mean Brier score; the first ``is_selected``.
 
-    The Brier score rewards ranking and calibration together. Every depth and leaf size is tried
-    with the smallest forest, and then the larger forests with the best shape, since more trees
-    steady a forest without changing which shape suits the data. The folds are stratified, each
-    learns its own encoding, and the final model's test rows take no part.
+    The Brier score rewards ranking and calibration together. Every combination of the given values
+    is tried with both calibration methods; by default that includes the model's own settings. The
+    folds are stratified, each learns its own encoding, and the model's test rows take no part.
     """
     if folds < 2:
         raise ValueError(f"cross-validation needs at least 2 folds, not {folds}")
@@ -94,20 +93,13 @@ def tune(
     ranked = checkpoint(with_class_rank(not_test.select(*features.columns), base.seed))
     prepared = run_together(
         features.sparkSession,
-        *[partial(_Fold, ranked, number, folds, base.min_level_rows) for number in range(folds)],
+        *[partial(_Fold, ranked, number, folds, base) for number in range(folds)],
     )
 
-    best_first = ["mean_brier", *CANDIDATE]
-    smallest, *larger = sorted(set(tree_counts))
-    shapes = [
-        replace(base, trees=smallest, depth=depth, min_leaf_rows=leaf_size)
-        for depth, leaf_size in product(depths, leaf_sizes)
+    candidates = [
+        replace(base, trees=trees, depth=depth, min_leaf_rows=leaf_size)
+        for trees, depth, leaf_size in sorted(set(product(tree_counts, depths, leaf_sizes)))
     ]
-    results = _cross_validate(prepared, shapes)
-    if larger:
-        best = results.orderBy(*best_first).first()
-        shape = replace(base, depth=best.depth, min_leaf_rows=best.min_leaf_rows)
-        sizes = [replace(shape, trees=trees) for trees in larger]
-        results = results.unionByName(_cross_validate(prepared, sizes))
-    rank = F.row_number().over(Window.orderBy(*best_first))
+    results = _cross_validate(prepared, candidates)
+    rank = F.row_number().over(Window.orderBy("mean_brier", *CANDIDATE))
     return results.select(rank.alias("candidate_rank"), "*", (rank == 1).alias("is_selected"))

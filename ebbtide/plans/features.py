@@ -42,7 +42,7 @@ def two_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which labeled customers fit, calibrate and test the model, and the fit rows' weights."""
     data = Lineage(spark, data_dir)
-    return split.stratified_split(data.feature_ids.join(data.labels, "msno"))
+    return split.stratified_split(checkpoint(data.feature_ids.join(data.labels, "msno")))
 
 
 def median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

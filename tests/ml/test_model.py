@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ebbtide.defaults import CUTOFF, PREVIOUS_CUTOFF
 from ebbtide.jobs.scoring import backtest
 from ebbtide.ml import evaluation, explanation
-from ebbtide.ml.model import ModelSettings, train, training_split
+from ebbtide.ml.model import train, training_split
 from ebbtide.plans.lineage import Lineage
 from ebbtide.session import checkpoint
 from tests.comparison import assert_same_rows, by_key, only_row
@@ -81,18 +81,13 @@ def test_switching_to_auto_renew_lowers_the_predicted_churn(model, features, sco
 
 
 def test_a_reason_is_what_scoring_again_with_the_typical_value_shows(model, features, scored):
-    riskiest = checkpoint(explanation.high_risk(scored, min_share=0.01))
+    riskiest = checkpoint(explanation.high_risk(scored, min_score=55))
     reasons = checkpoint(explanation.churn_reasons(model, riskiest))
     main_reasons = by_key(reasons.where("reason_rank = 1"), "msno", "feature_name")
-    assert len(main_reasons) == riskiest.count() >= features.count() / 100
+    assert set(main_reasons) == set(by_key(scored.where("risk_score >= 55"), "msno", "risk_score"))
+    assert len(main_reasons) >= features.count() / 100
 
     cancelled = reasons.where("feature_name = 'last_is_cancel'").select("msno", "prob_if_typical")
     undone = features.join(cancelled, "msno", "left_semi").withColumn("last_is_cancel", F.lit(0))
     assert cancelled.count() > 0
     assert_same_rows(cancelled, model.score(undone).select("msno", "churn_prob"))
-
-
-def test_leaves_grow_only_once_the_trees_would_get_too_large():
-    settings = ModelSettings()
-    assert settings.leaf_rows(100) == settings.leaf_rows(600_000) == 50
-    assert 10**10 / settings.leaf_rows(10**10) <= settings.max_leaves

@@ -62,3 +62,15 @@ def test_training_weighs_the_fit_rows_as_the_split_reports(spark):
 def test_training_needs_both_classes(spark, churned, part):
     with pytest.raises(DataError, match=f"the {part} rows"):
         training_split(customers(spark, churned, 50))
+
+
+def test_a_sample_of_the_fit_rows_keeps_the_class_ratio_in_any_layout(spark):
+    def sample(rows, max_rows):
+        return by_key(training_split(rows).fit_sample(max_rows).rows, "msno", "is_churn")
+
+    rows = customers(spark, 100, 900)
+    drawn, everyone = sample(rows, 50), sample(rows, 600)
+    assert Counter(drawn.values()) == {True: 5, False: 45}
+    assert drawn == sample(rows.repartitionByRange(5, "is_churn", "msno"), 50)
+    assert drawn.items() < everyone.items() and len(everyone) == 600
+    assert sorted(sample(rows, 2).values()) == [False, True]
