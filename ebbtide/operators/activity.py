@@ -58,8 +58,8 @@ def subscription_state(
     )
 
 
-def cancellations(events: DataFrame, grace_days: int = defaults.GRACE_DAYS) -> DataFrame:
-    """One row per customer and ``cancel_date``, with the first purchase in the grace period.
+def _purchases_after_cancelling(events: DataFrame, grace_days: int) -> DataFrame:
+    """One row per customer and ``cancel_date``, with the days ``bought`` in the grace period.
 
     Days are gathered per customer and year, which bounds every group. A purchase also joins the
     year before its own if it can close a cancellation there.
@@ -78,10 +78,16 @@ def cancellations(events: DataFrame, grace_days: int = defaults.GRACE_DAYS) -> D
             F.collect_set(F.when(~F.col("is_cancel"), day)).alias("purchase_days"),
         )
         .withColumn("cancel_date", F.explode("cancel_days"))
-        .select("msno", "cancel_date", F.array_min(in_time).alias("winback_date"))
+        .select("msno", "cancel_date", in_time.alias("bought"))
     )
 
 
+def cancellations(events: DataFrame, grace_days: int = defaults.GRACE_DAYS) -> DataFrame:
+    """One row per customer and ``cancel_date``, with the first purchase in the grace period."""
+    cancelled = _purchases_after_cancelling(events, grace_days)
+    return cancelled.select("msno", "cancel_date", F.array_min("bought").alias("winback_date"))
+
+
 def cancellation_alerts(
     cancelled: DataFrame, scores: DataFrame, min_score: int = defaults.HIGH_RISK_SCORE
 ) -> DataFrame:
@@ -96,11 +102,27 @@ def cancellation_alerts(
     )
 
 
-def winback_rates(cancelled: DataFrame) -> DataFrame:
-    """Per month, how many cancellations were won back within the grace period, and how soon."""
-    return cancelled.groupBy(F.trunc("cancel_date", "month").alias("cancel_month")).agg(
-        F.count("*").alias("cancellations"),
-        F.count("winback_date").alias("won_back"),
-        (F.count("winback_date") / F.count("*")).alias("winback_rate"),
-        F.avg(F.datediff("winback_date", "cancel_date")).alias("avg_days_to_winback"),
+def winback_rates(
+    events: DataFrame, grace_days: int = defaults.GRACE_DAYS, last_day: date = defaults.HISTORY_END
+) -> DataFrame:
+    """Per month, how many cancellations were won back within the grace period, and how soon.
+
+    A purchase on the day of a cancellation may be the very charge that it cancels, so it is counted
+    apart and wins nobody back. Win-backs are taken only over ``complete_windows``, the
+    cancellations whose grace period is over by ``last_day``; without any, the rate is null.
+    """
+    cancelled = F.col("cancel_date")
+    is_complete = cancelled + grace_days <= last_day
+    came_back = F.when(is_complete, F.array_min(F.array_remove("bought", cancelled)))
+    return (
+        _purchases_after_cancelling(events, grace_days)
+        .groupBy(F.trunc(cancelled, "month").alias("cancel_month"))
+        .agg(
+            F.count("*").alias("cancellations"),
+            F.count_if(F.array_contains("bought", cancelled)).alias("same_day_purchases"),
+            F.count_if(is_complete).alias("complete_windows"),
+            F.count(came_back).alias("won_back"),
+            F.try_divide(F.count(came_back), F.count_if(is_complete)).alias("winback_rate"),
+            F.avg(F.datediff(came_back, cancelled)).alias("avg_days_to_winback"),
+        )
     )

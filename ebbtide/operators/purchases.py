@@ -14,16 +14,23 @@ def _dated_purchases(transactions: DataFrame) -> DataFrame:
     return transactions.where(is_purchase() & F.col("transaction_date").isNotNull())
 
 
+def _dated_bills(transactions: DataFrame) -> DataFrame:
+    """All but the cancellations, which only repeat a payment. A flag takes no money back."""
+    return transactions.where("is_cancel IS NOT TRUE AND transaction_date IS NOT NULL")
+
+
 def trial_conversion(transactions: DataFrame) -> DataFrame:
     """Per month, the customers who got a free plan before they first paid, and how many then did.
 
-    Recent months have had less time to convert. Repeated events change nothing.
+    A free plan has days, whatever its expiry. Any payment counts, flagged or not. Recent months
+    have had less time to convert. Repeated events change nothing.
     """
+    is_free_plan = "actual_amount_paid = 0 AND plan_days_valid"
     return (
-        _dated_purchases(transactions)
+        _dated_bills(transactions)
         .groupBy("msno")
         .agg(
-            F.expr("min(transaction_date) FILTER (WHERE actual_amount_paid = 0) AS first_free"),
+            F.expr(f"min(transaction_date) FILTER (WHERE {is_free_plan}) AS first_free"),
             F.expr("min(transaction_date) FILTER (WHERE actual_amount_paid > 0) AS first_paid"),
         )
         .where("first_free IS NOT NULL AND (first_paid IS NULL OR first_paid > first_free)")
@@ -70,6 +77,7 @@ def revenue_recognition(
 
     For each month in which a plan runs, ``billed`` is what came in, ``recognized`` what was earned,
     and ``deferred`` what is paid but not yet earned at its end. Unlike MRR, these add up to cash.
+    A payment without a usable plan length is earned on its day, and the expiry plays no part.
     """
     start, days, paid = F.col("transaction_date"), F.col("payment_plan_days"), F.col("paid")
     month = F.col("month")
@@ -81,7 +89,8 @@ def revenue_recognition(
     last_day = F.date_add(start, days - 1)
     months = each_month(month_index(start), month_index(last_day), (first_month, last_month))
     return (
-        _dated_purchases(transactions.where("actual_amount_paid IS NOT NULL"))
+        _dated_bills(transactions.where("actual_amount_paid IS NOT NULL"))
+        .withColumn("payment_plan_days", F.greatest(days, F.lit(1)))
         .groupBy(start, days)
         .agg(F.sum("actual_amount_paid").alias("paid"))
         .select("*", months)

@@ -39,7 +39,7 @@ def membership_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancellation_winback_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many cancellations were followed by a purchase within the grace period."""
-    return activity.winback_rates(activity.cancellations(Lineage(spark, data_dir).events))
+    return activity.winback_rates(Lineage(spark, data_dir).events)
 
 
 def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@ WITH service_days AS (
     SELECT transaction_date, payment_plan_days, paid,
         transaction_date + unnest(range(payment_plan_days))::INTEGER AS day
     FROM (
-        SELECT transaction_date, payment_plan_days, sum(actual_amount_paid) AS paid
-        FROM $purchases
+        SELECT transaction_date, if(plan_days_valid, payment_plan_days, 1) AS payment_plan_days,
+            sum(actual_amount_paid) AS paid
+        FROM $payments
         GROUP BY ALL
     )
     WHERE paid IS NOT NULL

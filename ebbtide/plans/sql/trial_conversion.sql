@@ -1,7 +1,7 @@
-WITH bought AS $purchases, trials AS (
+WITH bought AS $payments, trials AS (
     SELECT msno, min(transaction_date) AS started
     FROM bought
-    WHERE actual_amount_paid = 0
+    WHERE actual_amount_paid = 0 AND payment_plan_days > 0
     GROUP BY msno
 ), outcomes AS (
     SELECT started, min(paid.transaction_date - started) AS waited

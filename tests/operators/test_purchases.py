@@ -1,9 +1,10 @@
-"""Trials, plan switches and recognized revenue, worked out by hand."""
+"""Trials, win-backs, plan switches and recognized revenue, worked out by hand."""
 
 from datetime import date
 
-from ebbtide.operators import purchases
-from tests.comparison import assert_same_rows
+from ebbtide.operators import activity, purchases
+from ebbtide.plans import revenue
+from tests.comparison import assert_same_rows, by_key
 from tests.samples import bill, transactions_of
 
 
@@ -42,3 +43,60 @@ def test_a_prepaid_plan_is_earned_day_by_day(spark):
             (date(2016, 3, 1), 0, 100.0, 0.0),
         ],
     )
+
+
+def test_flagged_payments_are_billed_and_those_without_days_are_earned_at_once(spark):
+    transactions = transactions_of(
+        spark,
+        bill("no days", 20160131, 20160301, days=0, paid=100),
+        bill("unknown days", 20160131, 20160301, days=None, paid=10),
+        bill("junk expiry", 20160130, 19700101, days=4, paid=40),
+        bill("cancels", 20160130, 20160130, cancel=1),
+    )
+    assert_same_rows(
+        purchases.revenue_recognition(transactions),
+        [(date(2016, 1, 1), 150, 130.0, 20.0), (date(2016, 2, 1), 0, 20.0, 0.0)],
+    )
+
+
+def test_the_month_with_the_most_plans_without_days_is_billed_in_full(spark, large_dir):
+    billed = by_key(revenue.revenue_recognition(spark, large_dir), "month", "billed")
+    assert billed[date(2015, 10, 1)] == 1_744_127
+
+
+def test_flagged_payments_precede_and_convert_trials(spark):
+    transactions = transactions_of(
+        spark,
+        bill("paid first", 20160101, 20160131, days=0),
+        bill("paid first", 20160201, 20160208, days=7, paid=0),
+        bill("converts", 20160201, 19700101, days=7, paid=0),
+        bill("converts", 20160211, 19700101),
+        bill("no plan", 20160201, 20160208, days=0, paid=0),
+    )
+    expected = [(date(2016, 2, 1), 1, 1, 1.0, 10.0)]
+    assert_same_rows(purchases.trial_conversion(transactions), expected)
+
+
+def test_same_day_charges_and_unfinished_windows_stay_out_of_the_winback_rate(spark):
+    def story(msno, cancelled, *bought):
+        cancellation = bill(msno, cancelled, cancelled, cancel=1)
+        return [cancellation, *(bill(msno, day, day) for day in bought)]
+
+    transactions = transactions_of(
+        spark,
+        *story("same day", 20170110, 20170110),
+        *story("same day and later", 20170110, 20170110, 20170120),
+        *story("last day", 20170101, 20170131),
+        *story("too late", 20170101, 20170201),
+        *story("just complete", 20170201),
+        *story("unfinished", 20170202, 20170203),
+        *story("barely begun", 20170301, 20170302),
+    )
+    assert_same_rows(
+        activity.winback_rates(transactions, last_day=date(2017, 3, 3)),
+        [
+            (date(2017, 1, 1), 4, 2, 4, 2, 0.5, 20.0),
+            (date(2017, 2, 1), 2, 0, 1, 0, 0.0, None),
+            (date(2017, 3, 1), 1, 0, 0, 0, None, None),
+        ],
+    )
