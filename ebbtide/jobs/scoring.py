@@ -1,5 +1,7 @@
 """Train the churn model, store it, and keep ``customer_risk_scores``."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import date, datetime
 
@@ -15,16 +17,22 @@ from ebbtide.session import checkpoint, run_together
 from ebbtide.warehouse import Warehouse
 
 
-def _store_scores(warehouse: Warehouse, scored: DataFrame, scored_at: datetime | None) -> DataFrame:
+@contextmanager
+def _replacing_scores(
+    warehouse: Warehouse, scored: DataFrame, scored_at: datetime | None
+) -> Iterator[DataFrame]:
     stamp = time_stamp(scored_at).alias("scored_at")
     scores = scored.select("msno", "churn_prob", "risk_score", stamp)
     with warehouse.table("customer_risk_scores").replacing(scores) as written:
-        ids = rows_per_key({"scores": written, "customers": warehouse.read("customers")})
-        strays = ids.where("scores > 1 OR scores > customers")
-        require_none(strays, "scored ids that are repeated or belong to no customer")
-        require_none(written.where("churn_prob IS NULL"), "customers without a probability")
+        yield written
+
+
+def _check_scores(warehouse: Warehouse, written: DataFrame) -> None:
+    ids = rows_per_key({"scores": written, "customers": warehouse.read("customers")})
+    strays = ids.where("scores > 1 OR scores > customers")
+    require_none(strays, "scored ids that are repeated or belong to no customer")
+    require_none(written.where("churn_prob IS NULL"), "customers without a probability")
     report("score band", risk.band_summary(risk.score_bands(written)).orderBy("band"))
-    return written
 
 
 def _model_folder(warehouse: Warehouse) -> str:
@@ -51,28 +59,45 @@ def _report_quality(model: ChurnModel, scored: DataFrame, folder: str) -> None:
     report("importance", model.forest.importances())
 
 
-def train_and_score(
-    warehouse: Warehouse,
-    settings: ModelSettings = ModelSettings(),
-    scored_at: datetime | None = None,
-) -> DataFrame:
-    """Train on ``customer_features``, report the held-out quality, and store model and scores.
-
-    Returns every customer's label, split, probability and score.
-    """
+def _train_and_apply(warehouse: Warehouse, settings: ModelSettings) -> tuple[ChurnModel, DataFrame]:
     features = warehouse.read("customer_features")
     split = training_split(features, settings)
     model = train(split, settings)
     columns = ("msno", "is_churn", "split_name", "churn_prob", "risk_score")
-    scored = checkpoint(model.score(split.with_unlabeled(features)).select(*columns))
-    # The new model counts only if its scores pass their checks.
-    with warehouse.folder("churn_model").new_version(notes=asdict(settings)) as folder:
+    return model, checkpoint(model.score(split.with_unlabeled(features)).select(*columns))
+
+
+def _publish(
+    warehouse: Warehouse,
+    model: ChurnModel,
+    settings: ModelSettings,
+    scored: DataFrame,
+    scored_at: datetime | None,
+) -> None:
+    """Write and check both, commit the model, and only then commit its scores."""
+    with (
+        _replacing_scores(warehouse, scored, scored_at) as written,
+        warehouse.folder("churn_model").new_version(notes=asdict(settings)) as folder,
+    ):
         run_together(
             warehouse.spark,
-            lambda: _store_scores(warehouse, scored, scored_at),
+            lambda: _check_scores(warehouse, written),
             lambda: model.save(warehouse.spark, folder),
             lambda: _report_quality(model, scored, folder),
         )
+
+
+def train_and_score(
+    warehouse: Warehouse,
+    settings: ModelSettings = ModelSettings(),
+    scored_at: datetime | None = None,
+) -> DataFrame:
+    """Train on ``customer_features``, report the held-out quality, and store model and scores.
+
+    Returns every customer's label, split, probability and score.
+    """
+    model, scored = _train_and_apply(warehouse, settings)
+    _publish(warehouse, model, settings, scored, scored_at)
     return scored
 
 
@@ -81,7 +106,8 @@ def rescore(warehouse: Warehouse, scored_at: datetime | None = None) -> DataFram
     table = warehouse.table("customer_risk_scores")
     previous = table.read() if table.exists() else None
     scored = load_model(warehouse).score(warehouse.read("customer_features"))
-    current = _store_scores(warehouse, scored, scored_at)
+    with _replacing_scores(warehouse, scored, scored_at) as current:
+        _check_scores(warehouse, current)
     return risk.score_changes(current, current.limit(0) if previous is None else previous)
 
 
