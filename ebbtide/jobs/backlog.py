@@ -17,13 +17,11 @@ from ebbtide.warehouse import Warehouse
 class Backlog:
     """All ``transactions``, and the ``notes`` to store with whatever is derived from them.
 
-    If the derived table can be brought up to date, they divide into ``seen`` and ``added``. If it
-    has to be rebuilt, both are None.
+    ``added`` holds those that the derived table lacks. If it has to be rebuilt, that is None.
     """
 
     transactions: DataFrame
     notes: Notes
-    seen: DataFrame | None = None
     added: DataFrame | None = None
     is_empty: bool = False
 
@@ -44,7 +42,6 @@ def backlog(
     return Backlog(
         source.read(until=current),
         notes,
-        seen=source.read(until=noted["version"]),
         added=source.read_appended(noted["version"], current),
         is_empty=noted["version"] == current,
     )

@@ -1,61 +1,78 @@
 """Rebuild the clean customer and transaction tables from staging, and gate them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from ebbtide import defaults
 from ebbtide.jobs.reporting import log, report
 from ebbtide.operators import cleaning, validation
-from ebbtide.session import run_together
+from ebbtide.session import checkpoint, run_together
 from ebbtide.sources.exports import write_customer_snapshot
 from ebbtide.warehouse import Warehouse
 
 
-def in_date_order(transactions: DataFrame) -> DataFrame:
-    """Sort each file's rows by date, so that scans for a cutoff or a few days skip the rest."""
-    return transactions.sortWithinPartitions("transaction_date")
-
-
-def build_customers(warehouse: Warehouse, label_file: str = defaults.LABEL_FILE) -> DataFrame:
-    """Replace ``customers``, unless an id turns out null or repeated."""
+def _store_customers(warehouse: Warehouse, billed: DataFrame, label_file: str) -> DataFrame:
     profiles = cleaning.member_profiles(warehouse.read("raw_members"))
     labels = cleaning.churn_labels(warehouse.read("raw_train"), label_file)
-    customers = cleaning.build_customers(warehouse.read("raw_transactions"), profiles, labels)
-    with warehouse.table("customers").replacing(customers) as written:
+    customers = cleaning.build_customers(billed, profiles, labels)
+    with warehouse.table("customers").replacing(customers, {"label_file": label_file}) as written:
         validation.require_none(validation.key_violations(written), "null or repeated customer ids")
     return written
 
 
-def build_transactions(warehouse: Warehouse, strict: bool = False) -> DataFrame:
-    """Replace ``transactions``, and ``rejected_transactions`` with the rows that cannot be typed.
+def _with_quarantine(
+    warehouse: Warehouse, strict: bool, work: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Replace ``rejected_transactions`` and do ``work`` on the staged billing rows.
 
-    With ``strict``, a single rejected row fails the job and leaves ``transactions`` as it was.
+    With ``strict``, the work starts only if no row was rejected.
     """
     raw = warehouse.read("raw_transactions")
 
     def quarantine() -> DataFrame:
         return warehouse.table("rejected_transactions").replace(cleaning.rejected_transactions(raw))
 
-    def store() -> DataFrame:
-        clean = in_date_order(cleaning.clean_transactions(raw))
-        return warehouse.table("transactions").replace(clean)
-
     if strict:
         validation.require_none(quarantine(), "billing rows that cannot be typed")
-        return store()
-    return run_together(warehouse.spark, store, quarantine)[0]
+        return work(raw)
+    return run_together(warehouse.spark, lambda: work(raw), quarantine)[0]
+
+
+def build_customers(warehouse: Warehouse, label_file: str = defaults.LABEL_FILE) -> DataFrame:
+    """Replace ``customers``, unless an id turns out null or repeated."""
+    return _store_customers(warehouse, warehouse.read("raw_transactions"), label_file)
+
+
+def build_transactions(warehouse: Warehouse, strict: bool = False) -> DataFrame:
+    """Replace ``transactions``, and ``rejected_transactions`` with the rows that cannot be typed.
+
+    With ``strict``, a single rejected row fails the job and leaves ``transactions`` as it was.
+    """
+
+    def store(raw: DataFrame) -> DataFrame:
+        return warehouse.table("transactions").replace(cleaning.clean_transactions(raw))
+
+    return _with_quarantine(warehouse, strict, store)
 
 
 def clean(
     warehouse: Warehouse, strict: bool = False, label_file: str = defaults.LABEL_FILE
 ) -> DataFrame:
-    """Rebuild both clean tables and return the six checks of them as stored, passed or not."""
+    """Rebuild both clean tables and return the six checks of them as stored, passed or not.
+
+    The staged billing rows are read once for the quarantine and once for everything else.
+    """
+    events = _with_quarantine(
+        warehouse, strict, lambda raw: checkpoint(validation.staged_events(raw))
+    )
+    accepted = events.where("accepted").select(*cleaning.EVENT_IDENTITY)
     customers, transactions = run_together(
         warehouse.spark,
-        lambda: build_customers(warehouse, label_file),
-        lambda: build_transactions(warehouse, strict),
+        lambda: _store_customers(warehouse, events, label_file),
+        lambda: warehouse.table("transactions").replace(cleaning.flag_transactions(accepted)),
     )
-    raw = warehouse.read("raw_transactions")
-    audit = validation.audit_counts(raw, customers, transactions)
+    audit = validation.audit_counts(events, customers, transactions)
     counts = warehouse.table("cleaning_counts").replace(audit)
     checks = validation.cleaning_checks(counts)
     report("cleaned", validation.cleaning_summary(counts))

@@ -6,8 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.jobs.cleaning import in_date_order
-from ebbtide.jobs.reporting import report
+from ebbtide.jobs.reporting import log, report
 from ebbtide.operators import cleaning, feeds, merging
 from ebbtide.operators.frames import stack
 from ebbtide.operators.validation import require_none
@@ -25,6 +24,17 @@ def _stage_kind(warehouse: Warehouse, lines: DataFrame, audit: DataFrame, kind:
     return staged
 
 
+def _report_refusals(warehouse: Warehouse, refused: DataFrame) -> None:
+    report("refused file", refused)
+    where = warehouse.path("feed_audit"), warehouse.path("feed_quarantine")
+    log.info("refused files: %d, listed in %s, with their lines in %s", refused.count(), *where)
+
+
+def refused_files(warehouse: Warehouse) -> DataFrame:
+    """The audit of every delivered file that stands refused."""
+    return warehouse.read("feed_audit").where("NOT accepted")
+
+
 def stage_deliveries(
     warehouse: Warehouse, lines: DataFrame, kinds: Iterable[str] = tuple(FEED_FIELDS)
 ) -> dict[str, DataFrame]:
@@ -42,7 +52,7 @@ def stage_deliveries(
         warehouse.spark,
         *[partial(_stage_kind, warehouse, lines, audit, kind) for kind in kinds],
         lambda: quarantine.upsert(feeds.refused_lines(lines, audit), clearing=audit),
-        lambda: report("refused file", audit.where("NOT accepted")),
+        lambda: _report_refusals(warehouse, audit.where("NOT accepted")),
     )
     return dict(zip(kinds, results))
 
@@ -64,13 +74,14 @@ def append_new_events(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Append the events in staged billing rows that ``transactions`` lacks, and return them.
 
     The table itself remembers what has been seen, so a repeat is recognized however late it comes
-    and appending the same rows twice adds nothing.
+    and appending the same rows twice adds nothing. Only the months of these rows are opened.
     """
     table = warehouse.table("transactions")
     events = cleaning.type_transactions(raw).distinct()
     if table.exists():
-        events = merging.unseen_events(table.read(), checkpoint(events))
-    return table.append(in_date_order(cleaning.flag_transactions(events)))
+        events = checkpoint(events)
+        events = merging.unseen_events(table.read_days(merging.billed_days(events)), events)
+    return table.append(cleaning.flag_transactions(events))
 
 
 def merge_transactions(warehouse: Warehouse, records: DataFrame) -> DataFrame:

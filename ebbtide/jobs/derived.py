@@ -13,24 +13,35 @@ from ebbtide import defaults
 from ebbtide.jobs.backlog import backlog
 from ebbtide.jobs.reporting import report
 from ebbtide.operators import activity, cleaning, features, merging, revenue
-from ebbtide.operators.subscriptions import billing_days, merge_billing_days, subscription_value
+from ebbtide.operators.subscriptions import (
+    billing_days,
+    merge_billing_days,
+    subscription_value,
+    with_coverage_ends,
+)
 from ebbtide.operators.validation import key_violations, require_none
 from ebbtide.session import checkpoint, run_together
-from ebbtide.warehouse import Warehouse
+from ebbtide.sources.tables import Table
+from ebbtide.warehouse import JOB_STATE, Warehouse
 
 
 def _accounts(rows: DataFrame) -> DataFrame:
     return checkpoint(rows.select("msno").distinct())
 
 
-def _staged_customers(warehouse: Warehouse, accounts: DataFrame, label_file: str) -> DataFrame:
+def _label_file(warehouse: Warehouse) -> str:
+    """The label file from which ``customers`` was built, so that no update mixes in another."""
+    return warehouse.table("customers").notes().get("label_file", defaults.LABEL_FILE)
+
+
+def _staged_customers(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
     members = merging.of_accounts(warehouse.read("raw_members"), accounts)
-    labels = merging.of_accounts(warehouse.read("raw_train"), accounts)
-    details = cleaning.member_profiles(members), cleaning.churn_labels(labels, label_file)
-    return cleaning.build_customers(accounts, *details)
+    labeled = merging.of_accounts(warehouse.read("raw_train"), accounts)
+    labels = cleaning.churn_labels(labeled, _label_file(warehouse))
+    return cleaning.build_customers(accounts, cleaning.member_profiles(members), labels)
 
 
-def update_customers(warehouse: Warehouse, label_file: str = defaults.LABEL_FILE) -> None:
+def update_customers(warehouse: Warehouse) -> None:
     """Add the accounts that were first billed in appended transactions to ``customers``."""
     todo = backlog(warehouse, "customers")
     if todo.is_empty:
@@ -40,40 +51,48 @@ def update_customers(warehouse: Warehouse, label_file: str = defaults.LABEL_FILE
     if table.exists():
         known = merging.of_accounts(table.read(), accounts).select("msno")
         accounts = _accounts(accounts.exceptAll(known))
-    table.upsert(_staged_customers(warehouse, accounts, label_file), todo.notes)
+    notes = {**todo.notes, "label_file": _label_file(warehouse)}
+    table.upsert(_staged_customers(warehouse, accounts), notes)
 
 
 def update_features(
-    warehouse: Warehouse,
-    cutoff: date = defaults.CUTOFF,
-    rebuild: bool = False,
-    label_file: str = defaults.LABEL_FILE,
+    warehouse: Warehouse, cutoff: date = defaults.CUTOFF, rebuild: bool = False
 ) -> None:
     """Bring ``customer_features`` up to date; fail rather than store an id twice.
 
-    Only customers with an appended transaction dated by the cutoff are computed again.
+    Every row keeps a summary of its transactions. The appended ones dated by the cutoff are merged
+    into their customers' summaries, so no earlier transaction is read again.
     """
-    todo = backlog(warehouse, "customer_features", rebuild, cutoff=cutoff)
+    settings = {"cutoff": cutoff, "label_file": _label_file(warehouse)}
+    todo = backlog(warehouse, "customer_features", rebuild, **settings)
     if todo.is_empty:
         return
     table = warehouse.table("customer_features")
     if todo.added is None:
-        rows = features.customer_features(warehouse.read("customers"), todo.transactions, cutoff)
-        writing = table.replacing(rows, todo.notes)
+        write, customers = table.replacing, warehouse.read("customers")
+        summaries = features.billing_summaries(todo.transactions, cutoff)
     else:
-        affected = _accounts(todo.added.where(F.col("transaction_date") <= cutoff))
-        history = merging.of_accounts(todo.transactions, affected)
-        customers = _staged_customers(warehouse, affected, label_file)
-        rows = features.customer_features(customers, history, cutoff)
-        writing = table.upserting(rows, todo.notes)
-    with writing as written:
+        added = checkpoint(features.billing_summaries(todo.added, cutoff))
+        write, customers = table.upserting, _staged_customers(warehouse, added)
+        stored = merging.of_accounts(table.read(), added).select("msno", f"{JOB_STATE}.summary.*")
+        summaries = features.merge_summaries(stored, added)
+    state = F.struct("summary", F.lit(todo.added is not None).alias("refreshed"))
+    rows = features.features_with_summary(customers, summaries, cutoff)
+    with write(rows.withColumn(JOB_STATE, state).drop("summary"), todo.notes) as written:
+        published = written.drop(JOB_STATE)
         run_together(
             warehouse.spark,
-            lambda: require_none(key_violations(written), "repeated ids among the features"),
-            lambda: report("features written", features.feature_summary(written)),
+            lambda: require_none(key_violations(published), "repeated ids among the features"),
+            lambda: report("features written", features.feature_summary(published)),
         )
 
 
+def refreshed_features(warehouse: Warehouse) -> DataFrame:
+    """The stored features, and whether an update has ``refreshed`` them since the last rebuild."""
+    rows = warehouse.table("customer_features").read()
+    return rows.select("*", f"{JOB_STATE}.refreshed").drop(JOB_STATE)
+
+
 def update_mrr_monthly(
     warehouse: Warehouse,
     first_month: date = defaults.HISTORY_START,
@@ -83,26 +102,43 @@ def update_mrr_monthly(
     """Bring ``mrr_monthly`` up to date, growth figures included.
 
     A late event can shorten its customer's earlier coverage, so the affected customers' old part
-    of each month is taken off the stored totals and their new part is added.
+    of each month is taken off the stored totals and their new part is added. Both come from
+    ``billing_timeline``, of which only the coverage that lasts into the month of the earliest new
+    event is read. The first update builds that table, as does one that finds it out of step with
+    the mart after a stop. A ``rebuild`` does without it.
     """
-    todo = backlog(warehouse, "mrr_monthly", rebuild, first=first_month, last=last_month)
-    if todo.is_empty:
+    period = {"first_month": first_month, "last_month": last_month}
+    todo = backlog(warehouse, "mrr_monthly", rebuild, **period)
+    mart, timeline = warehouse.table("mrr_monthly"), warehouse.table("billing_timeline")
+    if rebuild:
+        months = revenue.monthly_totals(_billing_days(todo.transactions, last_month), **period)
+    elif todo.added is None or timeline.notes() != mart.notes():
+        days = with_coverage_ends(_billing_days(todo.transactions, last_month))
+        months = revenue.monthly_totals(timeline.replace(days, todo.notes), **period)
+    elif todo.is_empty:
         return
-    table = warehouse.table("mrr_monthly")
+    else:
+        before, after = _changed_days(timeline, _billing_days(todo.added, last_month), last_month)
+        timeline.upsert(with_coverage_ends(after), todo.notes)
+        parts = (revenue.monthly_totals(days, **period) for days in (before, after))
+        months = revenue.corrected_totals(mart.read(), *parts)
+    mart.replace(revenue.with_monthly_figures(months), todo.notes)
 
-    def totals(days: DataFrame) -> DataFrame:
-        return revenue.monthly_totals(days, first_month, last_month)
 
-    if todo.added is None:
-        months = totals(billing_days(subscription_value(todo.transactions)))
-    else:
-        in_range = F.col("transaction_date") <= F.last_day(F.lit(last_month))
-        added = subscription_value(todo.added.where(in_range))
-        seen = subscription_value(merging.of_accounts(todo.seen, _accounts(added)))
-        before = checkpoint(billing_days(seen))
-        after = merge_billing_days(before.union(billing_days(added)))
-        months = revenue.corrected_totals(table.read(), totals(before), totals(after))
-    table.replace(revenue.with_monthly_figures(months), todo.notes)
+def _billing_days(transactions: DataFrame, last_month: date) -> DataFrame:
+    in_range = F.col("transaction_date") <= F.last_day(F.lit(last_month))
+    return billing_days(subscription_value(transactions.where(in_range)))
+
+
+def _changed_days(
+    timeline: Table, added: DataFrame, last_month: date
+) -> tuple[DataFrame, DataFrame]:
+    """The billing days that the ``added`` ones can affect, without those and with them."""
+    added = checkpoint(added)
+    since = added.select(F.trunc(F.min("transaction_date"), "month")).first()[0] or last_month
+    lasting = timeline.read_from_month(since).where(F.col("end_d") > since)
+    before = checkpoint(merging.of_accounts(lasting, added).select(*added.columns))
+    return before, merge_billing_days(before.union(added))
 
 
 def update_daily_billing(warehouse: Warehouse, rebuild: bool = False) -> None:
@@ -114,5 +150,5 @@ def update_daily_billing(warehouse: Warehouse, rebuild: bool = False) -> None:
     if todo.added is None:
         table.replace(activity.daily_billing(todo.transactions), todo.notes)
     else:
-        changed_days = merging.narrow_to_days(todo.transactions, todo.added)
+        changed_days = warehouse.table("transactions").read_days(merging.billed_days(todo.added))
         table.upsert(activity.daily_billing(changed_days), todo.notes)

@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger("ebbtide")
 
-_MAX_LOGGED_ROWS = 100
-
 
 def report(title: str, summary: DataFrame) -> None:
-    """Log a short summary, a line per row."""
-    rows = summary.take(_MAX_LOGGED_ROWS + 1)
-    for row in rows[:_MAX_LOGGED_ROWS]:
+    """Log a summary, a line for each of its rows."""
+    for row in summary.toLocalIterator():
         log.info("%s: %s", title, ", ".join(f"{k}={v}" for k, v in row.asDict().items()))
-    if len(rows) > _MAX_LOGGED_ROWS:
-        log.info("%s: further rows are not shown", title)
 
 
 def time_stamp(moment: datetime | None = None) -> Column:

@@ -31,36 +31,61 @@ CHURN_WINDOWS = {
 
 _LAST = f"max(struct({', '.join(TRANSACTION_ORDER)}))"
 
-# The two sets hold smallint codes, so they stay small however many events an account has.
+_MONTHLY_VALUE = (
+    f"double(actual_amount_paid) * {defaults.DAYS_PER_MONTH}"
+    " / if(payment_plan_days > 0, payment_plan_days, NULL)"
+)
+_DISCOUNT = "bigint(plan_list_price) - actual_amount_paid"
+
+# A summary of an account's transactions, from which its features follow: each part's aggregate,
+# and the function that merges the parts of two summaries. The two sets hold smallint codes, so a
+# summary stays small however many events an account has.
+_UNION = "array_distinct(flatten(collect_list({})))"
+_SUMMARY = {
+    "n_tx": ("count(*)", "sum({})"),
+    "first_date": ("min(transaction_date)", "min({})"),
+    "last_date": ("max(transaction_date)", "max({})"),
+    "plan_days": ("sum(payment_plan_days)", "sum({})"),
+    "n_plan_days": ("count(payment_plan_days)", "sum({})"),
+    "total_paid": ("sum(actual_amount_paid)", "sum({})"),
+    "n_paid": ("count(actual_amount_paid)", "sum({})"),
+    "discounts": (f"sum({_DISCOUNT})", "sum({})"),
+    "n_discounts": (f"count({_DISCOUNT})", "sum({})"),
+    "monthly_values": (f"sum({_MONTHLY_VALUE})", "sum({})"),
+    "n_monthly_values": (f"count({_MONTHLY_VALUE})", "sum({})"),
+    "n_auto_renew": ("count_if(is_auto_renew)", "sum({})"),
+    "n_cancels": ("count_if(is_cancel)", "sum({})"),
+    "n_promo_tx": ("count_if(actual_amount_paid = 0)", "sum({})"),
+    "plans": ("collect_set(payment_plan_days)", _UNION),
+    "methods": ("collect_set(payment_method_id)", _UNION),
+    "latest": (_LAST, "max({})"),
+}
+SUMMARY_COLUMNS = tuple(_SUMMARY)
+
 BEHAVIOUR_FEATURES = {
-    "n_tx": "count(*)",
-    "tenure_days": "max(days_ago)",
-    "recency_days": "min(days_ago)",
-    "avg_plan_days": "avg(payment_plan_days)",
-    "avg_paid": "avg(actual_amount_paid)",
-    "avg_discount": "avg(bigint(plan_list_price) - actual_amount_paid)",
-    "n_distinct_plans": "bigint(size(collect_set(payment_plan_days)))",
-    "n_payment_methods": "bigint(size(collect_set(payment_method_id)))",
-    "auto_renew_share": "count_if(is_auto_renew) / count(*)",
-    "n_cancels": "count_if(is_cancel)",
-    "ever_cancelled": "int(count_if(is_cancel) > 0)",
-    "total_paid": "sum(actual_amount_paid)",
-    "n_promo_tx": "count_if(actual_amount_paid = 0)",
-    "avg_monthly_value": (
-        f"avg(double(actual_amount_paid) * {defaults.DAYS_PER_MONTH}"
-        " / if(payment_plan_days > 0, payment_plan_days, NULL))"
-    ),
+    "n_tx": "n_tx",
+    "tenure_days": "datediff(cutoff, first_date)",
+    "recency_days": "datediff(cutoff, last_date)",
+    "avg_plan_days": "try_divide(plan_days, n_plan_days)",
+    "avg_paid": "try_divide(total_paid, n_paid)",
+    "avg_discount": "try_divide(discounts, n_discounts)",
+    "n_distinct_plans": "bigint(size(plans))",
+    "n_payment_methods": "bigint(size(methods))",
+    "auto_renew_share": "n_auto_renew / n_tx",
+    "n_cancels": "n_cancels",
+    "ever_cancelled": "int(n_cancels > 0)",
+    "total_paid": "total_paid",
+    "n_promo_tx": "n_promo_tx",
+    "avg_monthly_value": "try_divide(monthly_values, n_monthly_values)",
 }
 
 LAST_TRANSACTION_FEATURES = {
-    "last_plan_days": f"{_LAST}.payment_plan_days",
-    "last_paid": f"{_LAST}.actual_amount_paid",
-    "last_auto_renew": f"int({_LAST}.is_auto_renew)",
-    "last_is_cancel": f"int({_LAST}.is_cancel)",
-    "last_payment_method": f"{_LAST}.payment_method_id",
-    "days_to_expiry": (
-        f"datediff({_LAST}.membership_expire_date, {_LAST}.transaction_date) - min(days_ago)"
-    ),
+    "last_plan_days": "latest.payment_plan_days",
+    "last_paid": "latest.actual_amount_paid",
+    "last_auto_renew": "int(latest.is_auto_renew)",
+    "last_is_cancel": "int(latest.is_cancel)",
+    "last_payment_method": "latest.payment_method_id",
+    "days_to_expiry": "datediff(latest.membership_expire_date, cutoff)",
 }
 
 
@@ -69,17 +94,29 @@ def last_transaction() -> Column:
     return F.expr(_LAST)
 
 
-def _summarize(history: DataFrame, features: Mapping[str, str], *keys: str) -> DataFrame:
-    return (
-        history.where("transaction_date <= cutoff")
-        .withColumn("days_ago", F.datediff("cutoff", "transaction_date"))
-        .groupBy("msno", *keys)
-        .agg(*[F.expr(f"{aggregate} AS {name}") for name, aggregate in features.items()])
-    )
+def _summaries(history: DataFrame, *keys: str) -> DataFrame:
+    parts = [F.expr(f"{aggregate} AS {name}") for name, (aggregate, _) in _SUMMARY.items()]
+    return history.groupBy("msno", *keys).agg(*parts)
+
+
+def billing_summaries(transactions: DataFrame, cutoff: date = defaults.CUTOFF) -> DataFrame:
+    """The ``SUMMARY_COLUMNS`` of every account billed by the cutoff."""
+    return _summaries(transactions.where(F.col("transaction_date") <= cutoff))
+
+
+def merge_summaries(earlier: DataFrame, added: DataFrame) -> DataFrame:
+    """Combine the ``billing_summaries`` of two separate sets of events into those of both."""
+    parts = [F.expr(f"{merge.format(name)} AS {name}") for name, (_, merge) in _SUMMARY.items()]
+    return earlier.unionByName(added).groupBy("msno").agg(*parts)
+
+
+def _named(features: Mapping[str, str]) -> list[str]:
+    return [f"{formula} AS {name}" for name, formula in features.items()]
 
 
 def _at_cutoff(transactions: DataFrame, cutoff: date, features: Mapping[str, str]) -> DataFrame:
-    return _summarize(transactions.withColumn("cutoff", F.lit(cutoff)), features)
+    summaries = billing_summaries(transactions, cutoff).withColumn("cutoff", F.lit(cutoff))
+    return summaries.selectExpr("msno", *_named(features))
 
 
 def _at_cutoffs(transactions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
@@ -88,8 +125,12 @@ def _at_cutoffs(transactions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
         # This stays partitioned by account, so the joins that follow need not shuffle it again.
         (cutoff,) = cutoffs
         return _at_cutoff(transactions, cutoff, features).withColumn("cutoff", F.lit(cutoff))
-    history = transactions.where(F.col("transaction_date") <= max(cutoffs))
-    return _summarize(history.withColumn("cutoff", each_date(cutoffs)), features, "cutoff")
+    history = (
+        transactions.where(F.col("transaction_date") <= max(cutoffs))
+        .withColumn("cutoff", each_date(cutoffs))
+        .where("transaction_date <= cutoff")
+    )
+    return _summaries(history, "cutoff").selectExpr("msno", "cutoff", *_named(features))
 
 
 def _with_profile(history: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -127,6 +168,19 @@ def customer_features(
     return model_inputs(customers, transactions, [cutoff]).select(*FEATURE_COLUMNS)
 
 
+def features_with_summary(
+    customers: DataFrame, summaries: DataFrame, cutoff: date = defaults.CUTOFF
+) -> DataFrame:
+    """The ``customer_features`` that follow from ``billing_summaries``, and each ``summary``."""
+    features = summaries.withColumn("cutoff", F.lit(cutoff)).selectExpr(
+        "msno",
+        "cutoff",
+        *_named(BEHAVIOUR_FEATURES | LAST_TRANSACTION_FEATURES),
+        f"struct({', '.join(SUMMARY_COLUMNS)}) AS summary",
+    )
+    return _with_profile(features, customers).select(*FEATURE_COLUMNS, "summary")
+
+
 def window_features(
     profiles: DataFrame,
     raw_train: DataFrame,

@@ -4,17 +4,15 @@ The stored side is usually far larger than the delivery. It is narrowed to the d
 accounts while it is scanned, so only that part of it is ever shuffled.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.functions.dates import date_literals
 from ebbtide.operators import cleaning
 from ebbtide.operators.frames import broadcast_if_small, stack
 from ebbtide.schemas import PROFILE_COLUMNS, SOURCE_FILE
 
-# Beyond this many distinct days a filter would skip nothing worth its cost.
-_MAX_FILTER_DAYS = 1000
-
 
 def has_account() -> Column:
     """Whether a delivered record names an account."""
@@ -27,18 +25,9 @@ def rejected_records(delivered: DataFrame) -> DataFrame:
     return stack([anonymous, cleaning.rejected_transactions(delivered.where(has_account()))])
 
 
-def narrow_to_days(transactions: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Skip stored transactions of days that ``delivered`` lacks, by a filter that reaches the scan.
-
-    Whole days are kept or skipped, and a delivery that spans very many days skips none.
-    """
-    distinct_days = delivered.select("transaction_date").distinct()
-    days = [day for (day,) in distinct_days.take(_MAX_FILTER_DAYS)]
-    if len(days) == _MAX_FILTER_DAYS:
-        return transactions
-    dated = date_literals([day for day in days if day is not None]) or "NULL"
-    undated = " OR transaction_date IS NULL" if None in days else ""
-    return transactions.where(f"transaction_date IN ({dated}){undated}")
+def billed_days(events: DataFrame) -> list[date | None]:
+    """The distinct dates of some events. The calendar bounds their number."""
+    return [day for (day,) in events.select("transaction_date").distinct().collect()]
 
 
 def of_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -53,9 +42,8 @@ def unseen_events(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         return events.select(F.struct(*cleaning.EVENT_IDENTITY).alias("event"))
 
     # Structs compare their null fields as equal, which is what identity needs.
-    resent = identities(narrow_to_days(stored, delivered)).join(
-        identities(broadcast_if_small(delivered)), "event", "left_semi"
-    )
+    sought = identities(broadcast_if_small(delivered))
+    resent = identities(stored).join(sought, "event", "left_semi")
     return identities(delivered).join(resent, "event", "left_anti").select("event.*")
 
 

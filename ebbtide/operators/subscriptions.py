@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbtide import defaults
-from ebbtide.functions.dates import each_date, each_month, month_index, month_start
+from ebbtide.functions.dates import date_literals, each_month, month_index, month_start
 from ebbtide.functions.rounding import money_ratio
 
 # Of a customer's events, the greatest by these columns is the latest. Null is lowest.
@@ -73,12 +73,10 @@ def active_subscriptions(value: DataFrame, cutoff: date = defaults.CUTOFF) -> Da
 
 def active_on_dates(value: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Each customer's subscription in force on each of a few dates, given as ``as_of_date``."""
-    candidates = (
-        value.where(_runs_between(min(dates), max(dates)))
-        .withColumn("as_of_date", each_date(dates))
-        .where(_runs_between(F.col("as_of_date"), F.col("as_of_date")))
-    )
-    return _latest_event(candidates, "msno", "as_of_date")
+    every_date = F.expr(f"array({date_literals(dates)})")
+    spanned = F.explode(F.filter(every_date, lambda day: _runs_between(day, day)))
+    candidates = value.where(_runs_between(min(dates), max(dates)))
+    return _latest_event(candidates.withColumn("as_of_date", spanned), "msno", "as_of_date")
 
 
 def active_at_month_ends(value: DataFrame, first_month: date, last_month: date) -> DataFrame:
@@ -132,6 +130,16 @@ def coverage_timeline(days: DataFrame) -> DataFrame:
     )
 
 
+def with_coverage_ends(days: DataFrame) -> DataFrame:
+    """Add to ``billing_days`` their ``end_d``, and the ``latest_end`` if nothing followed them.
+
+    Late events can move the first either way, but the second only forward.
+    """
+    _, end = covered_interval(by_billing_day())
+    alone = F.greatest("membership_expire_date", F.date_add("transaction_date", 1))
+    return days.select("*", end, alone.alias("latest_end"))
+
+
 def subscription_coverage(value: DataFrame) -> DataFrame:
     """The interval that every single dated event covers.
 

@@ -85,7 +85,7 @@ def key_uniqueness(tables: Mapping[str, DataFrame], key: str = "msno") -> DataFr
     )
 
 
-def _staged_events(raw: DataFrame) -> DataFrame:
+def staged_events(raw: DataFrame) -> DataFrame:
     """The distinct typed values, with their ``copies`` and whether they are ``accepted``."""
     return (
         parse_transactions(raw)
@@ -119,20 +119,23 @@ def _label_counts(customers: DataFrame) -> DataFrame:
 
 def row_counts(raw: DataFrame, customers: DataFrame) -> DataFrame:
     """One row with the counts behind ``cleaning_summary``, without building the transactions."""
-    events = flag_transactions(_staged_events(raw))
+    events = flag_transactions(staged_events(raw))
     billing = events.agg(*_staged_counts(), *_flag_counts(F.col("accepted")))
     return side_by_side(billing, _label_counts(customers))
 
 
 def audit_counts(
-    raw: DataFrame,
+    events: DataFrame,
     customers: DataFrame,
     transactions: DataFrame,
     age_range: tuple[int, int] = defaults.AGE_RANGE,
     genders: Sequence[str] = defaults.GENDERS,
 ) -> DataFrame:
-    """One row with the counts behind both ``cleaning_checks`` and ``cleaning_summary``."""
-    keys = rows_per_key({"staged": raw, "customer": customers, "billed": transactions}).agg(
+    """One row with the counts behind both ``cleaning_checks`` and ``cleaning_summary``.
+
+    What is expected comes from the materialized ``staged_events``, and the rest from the tables.
+    """
+    keys = rows_per_key({"staged": events, "customer": customers, "billed": transactions}).agg(
         F.count_if(F.col("staged") > 0).alias("staged_accounts"),
         F.count_if(F.col("msno").isNotNull() & (F.col("customer") > 0)).alias("customer_ids"),
         sum_or_zero(F.when(F.col("customer") == 0, F.col("billed"))).alias("orphan_rows"),
@@ -141,7 +144,7 @@ def audit_counts(
         F.count_if(~F.col("bd_clean").between(*age_range)).alias("odd_ages"),
         F.count_if(~F.col("gender").isin(*genders)).alias("odd_genders"),
     )
-    staged = _staged_events(raw).agg(*_staged_counts())
+    staged = events.agg(*_staged_counts())
     stored = transactions.agg(*_flag_counts(F.lit(True)))
     return side_by_side(staged, stored, _label_counts(customers), keys, domains)
 

@@ -6,7 +6,7 @@ from ebbtide.defaults import CUTOFF, SOURCE_FILES
 from ebbtide.jobs import cleaning, derived, marts, metrics
 from ebbtide.operators import cohorts, dashboard, revenue, risk, segments
 from ebbtide.operators.frames import listed
-from ebbtide.plans.lineage import Lineage
+from ebbtide.plans.lineage import Lineage, ParsedOnce
 from ebbtide.session import run_together
 
 
@@ -41,7 +41,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the dashboard's five charts."""
-    data = Lineage(spark, data_dir)
+    data = ParsedOnce(spark, data_dir)
     return dashboard.chart_series(
         {
             "mrr_monthly": revenue.mrr_monthly(data.value),
@@ -54,13 +54,12 @@ def dashboard_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """A day-by-day calendar over the whole years of each dated mart."""
-    data = Lineage(spark, data_dir)
+    data = ParsedOnce(spark, data_dir)
     return dashboard.reporting_calendar(
         {
             "metrics": listed(spark, "as_of_date", [CUTOFF]),
-            # Only the months are read, and repeats add none.
-            "mrr_monthly": revenue.mrr_monthly(data.event_value),
-            "cohort_retention": cohorts.cohort_retention(data.events),
+            "mrr_monthly": revenue.mrr_monthly(data.value),
+            "cohort_retention": cohorts.cohort_retention(data.transactions),
         }
     )
 

@@ -75,4 +75,4 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = data.warehouse(*SOURCE_FILES, customers=data.accounts)
     _merge_into_history(warehouse, data, derived.update_features)
     derived.update_features(warehouse)
-    return warehouse.table("customer_features").read(flag_changes_as="refreshed")
+    return derived.refreshed_features(warehouse)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbtide.defaults import CUTOFF
 from ebbtide.operators import cleaning, features, risk, subscriptions
 from ebbtide.schemas import FEATURE_COLUMNS
+from ebbtide.session import checkpoint
 from ebbtide.sources.staged import read_staged
 from ebbtide.warehouse import Warehouse
 
@@ -143,3 +144,26 @@ class Lineage:
     @cached_property
     def window_features(self) -> DataFrame:
         return features.window_features(self.profiles, self.raw_train, self.history)
+
+
+class ParsedOnce(Lineage):
+    """For a query that reads the billing rows several times: they are cleaned into a checkpoint."""
+
+    def events_running_on(self, days: Sequence[date]) -> DataFrame:
+        return self.transactions
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return checkpoint(cleaning.clean_transactions(self.raw_transactions))
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return self.transactions
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return self.transactions.where(self.transactions["transaction_date"] <= CUTOFF)
+
+    @cached_property
+    def event_history(self) -> DataFrame:
+        return self.history

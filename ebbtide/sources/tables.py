@@ -8,21 +8,24 @@ at a time. Superseded folders are left to the owner's retention policy; ``supers
 
 import json
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbtide.errors import DataError, MissingInputError
+from ebbtide.functions.dates import date_literals, month_index
 from ebbtide.sources.filesystem import FileSystem
 
 Notes = Mapping[str, Any]
 
 _VERSION = "table_version"
+_MONTH = "table_month"
 _REMOVED = "_removed"
 
 
@@ -108,13 +111,22 @@ class Table(VersionedFolder):
 
     Changes cost only what they write. Upserts are folded in on reading, and once there are
     ``max_upserts`` of them the table compacts itself.
+
+    With ``dated_by``, the rows are partitioned by the month of that column, so that a read of a
+    few days opens only their files. An upsert must then never move a key to an earlier date.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), max_upserts: int = 64
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        dated_by: str | None = None,
+        max_upserts: int = 64,
     ):
         super().__init__(spark, path)
         self.key = list(key)
+        self.dated_by = dated_by
         self.max_upserts = max_upserts
 
     def read(self, until: int | None = None, flag_changes_as: str | None = None) -> DataFrame:
@@ -122,21 +134,25 @@ class Table(VersionedFolder):
 
         ``flag_changes_as`` names an extra column: was the row written since the last replacement?
         """
-        numbers = [version.number for version in self.existing_versions()]
-        base, *changes = [number for number in numbers if until is None or number <= until]
-        if self.key and changes:
-            rows = self._with_upserts(self._scan([base]), self._scan(changes))
-        else:
-            rows = self._scan([base, *changes])
-        if flag_changes_as:
-            rows = rows.withColumn(flag_changes_as, F.col(_VERSION) > base)
-        return rows.drop(_VERSION, _REMOVED)
+        return self._read(F.lit(True), until, flag_changes_as)
+
+    def read_days(self, days: Collection[date | None], until: int | None = None) -> DataFrame:
+        """The rows of a dated table without a key that have one of these dates."""
+        dated = [day for day in days if day is not None]
+        months = {(day.year - 1970) * 12 + day.month - 1 for day in dated}
+        wanted = F.col(_MONTH).isin(months)
+        wanted &= F.expr(f"{self.dated_by} IN ({date_literals(dated) or 'NULL'})")
+        return self._read(wanted | F.isnull(_MONTH) if None in days else wanted, until)
+
+    def read_from_month(self, month: date) -> DataFrame:
+        """The rows of a dated table in the month of that day or later."""
+        return self._read(F.col(_MONTH) >= month_index(month))
 
     def read_appended(self, after: int, until: int) -> DataFrame:
         """The rows appended after one version, up to and including another."""
         numbers = [version.number for version in self.existing_versions()]
         appended = self._scan(numbers).where(F.col(_VERSION).between(after + 1, until))
-        return appended.drop(_VERSION, _REMOVED)
+        return appended.drop(_VERSION, _MONTH, _REMOVED)
 
     @contextmanager
     def replacing(self, rows: DataFrame, notes: Notes | None = None) -> Iterator[DataFrame]:
@@ -186,20 +202,44 @@ class Table(VersionedFolder):
         """Rewrite the current rows in one piece, which supersedes all earlier writes."""
         self.replace(self.read(), self.notes())
 
+    def _read(
+        self, wanted: Column, until: int | None = None, flag_changes_as: str | None = None
+    ) -> DataFrame:
+        numbers = [version.number for version in self.existing_versions()]
+        base, *changes = [number for number in numbers if until is None or number <= until]
+        if self.key and changes:
+            scans = (self._scan(part).where(wanted) for part in ([base], changes))
+            rows = self._with_upserts(*scans)
+        else:
+            rows = self._scan([base, *changes]).where(wanted)
+        if flag_changes_as:
+            rows = rows.withColumn(flag_changes_as, F.col(_VERSION) > base)
+        return rows.drop(_VERSION, _MONTH, _REMOVED)
+
     @contextmanager
     def _writing(self, rows: DataFrame, is_full: bool, notes: Notes | None) -> Iterator[DataFrame]:
         schema = StructType([field for field in rows.schema if field.name != _REMOVED])
         with self.new_version(is_full, notes, schema=schema.jsonValue()) as folder:
-            # In key order, Parquet's page statistics let a lookup skip nearly all of each file.
-            ordered = rows.sortWithinPartitions(*self.key) if self.key else rows
-            ordered.write.parquet(folder)
-            written = self.spark.read.schema(rows.schema).parquet(folder)
+            self._write(rows, folder)
+            written = self.spark.read.schema(rows.schema).parquet(folder).drop(_MONTH)
             yield _without_removals(written) if _REMOVED in rows.columns else written
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        # In date and key order, Parquet's statistics let a lookup skip nearly all of each file.
+        order, partitions = self.key, None
+        if self.dated_by:
+            # Spark splits a day that is too large for one task, and joins small ones.
+            rows = rows.hint("rebalance", self.dated_by)
+            rows = rows.withColumn(_MONTH, month_index(self.dated_by))
+            order, partitions = [_MONTH, self.dated_by, *self.key], _MONTH
+        ordered = rows.sortWithinPartitions(*order) if order else rows
+        ordered.write.parquet(folder, partitionBy=partitions)
+
     def _scan(self, numbers: Sequence[int]) -> DataFrame:
         schema = StructType.fromJson(self._about(numbers[0])["schema"])
-        reader = self.spark.read.schema(schema.add(_REMOVED, "boolean").add(_VERSION, "integer"))
-        return reader.option("basePath", self.path).parquet(*map(self.location, numbers))
+        schema = schema.add(_REMOVED, "boolean").add(_VERSION, "integer").add(_MONTH, "integer")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self.location, numbers))
 
     def _with_upserts(self, base: DataFrame, upserts: DataFrame) -> DataFrame:
         newest = upserts.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))

@@ -22,10 +22,17 @@ TABLE_KEYS = {
     "feed_transactions": (SOURCE_FILE,),
     "rejected_feed_transactions": (SOURCE_FILE,),
     "daily_billing": ("transaction_date",),
+    "billing_timeline": ("msno", "transaction_date"),
     "subscription_state": ("msno",),
     "cancellation_alerts": ("msno", "cancel_date"),
 }
 
+# The tables that are partitioned by month, with the column that dates their rows.
+TABLE_DATES = {"transactions": "transaction_date", "billing_timeline": "latest_end"}
+
+# A column in which a job keeps what it needs to update a row. Other jobs do not see it.
+JOB_STATE = "job_state"
+
 # Views are read like tables, but computed from their source table, so they never go stale.
 VIEWS = {"subscription_value": ("transactions", subscription_value)}
 
@@ -58,7 +65,7 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """A table with its key, whether or not it has been written yet."""
-        return Table(self.spark, self.path(name), TABLE_KEYS.get(name, ()))
+        return Table(self.spark, self.path(name), TABLE_KEYS.get(name, ()), TABLE_DATES.get(name))
 
     def folder(self, name: str) -> VersionedFolder:
         """A place for something that is replaced as a whole but is not a table, such as a model."""
@@ -70,4 +77,6 @@ class Warehouse:
             source, derive = VIEWS[name]
             return derive(self.read(source))
         table = self.table(name)
-        return self.inputs[name] if name in self.inputs and not table.exists() else table.read()
+        if name in self.inputs and not table.exists():
+            return self.inputs[name]
+        return table.read().drop(JOB_STATE)

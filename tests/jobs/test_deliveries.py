@@ -1,5 +1,6 @@
 """Deliveries taken in one by one must leave what a rebuild from all of them would."""
 
+import logging
 from datetime import date
 
 import pytest
@@ -13,7 +14,8 @@ from ebbtide.schemas import MEMBER_FIELDS, TRANSACTION_FIELDS
 from ebbtide.session import checkpoint
 from tests.comparison import assert_same_rows, by_key, only_row
 from tests.faults import stopped_before_committing
-from tests.samples import bill, delivery, frame
+from tests.samples import bill, delivery, frame, transactions_of
+from tests.scans import scans_during
 
 FOLLOWERS = (
     derived.update_customers,
@@ -114,3 +116,68 @@ def test_the_last_member_record_wins_in_any_order_of_arrival(warehouse, example,
             ("Z", 4, "unchanged", "members_v3.csv"),
         ],
     )
+
+
+def test_a_delivery_of_one_day_opens_only_the_files_of_its_own_time(spark, warehouse, example):
+    job = warehouse.with_inputs(**example.inputs("raw_members", "raw_train"))
+    year = [bill(msno, day, day + 100) for msno in "AB" for day in range(20160110, 20161111, 100)]
+    late = bill("A", 20161120, 20161125, days=5, paid=10)
+
+    def take_in(*bills):
+        append(job, *bills)
+        for follow in FOLLOWERS:
+            follow(job)
+
+    take_in(*year)
+    with scans_during(spark) as files_read:
+        take_in(late)
+    # Of eleven files each: November's and the new one, and those of November and December.
+    assert max(files_read("/transactions")) == max(files_read("/billing_timeline")) == 2
+
+    rebuilt = checkpoint(transactions_of(spark, *year, late))
+    monthly = revenue.mrr_monthly(subscription_value(rebuilt))
+    assert_same_rows(revenue.published_months(job.read("mrr_monthly")), monthly)
+    expected = features.customer_features(job.read("customers"), rebuilt)
+    assert_same_rows(job.read("customer_features"), expected)
+    job.table("customer_features").compact()
+    assert by_key(derived.refreshed_features(job), "msno", "refreshed") == {"A": True, "B": False}
+
+
+def test_a_plan_that_was_superseded_long_ago_stays_superseded(spark, warehouse):
+    bills = [
+        bill("A", 20160101, 20161231, days=365, paid=3650),
+        bill("A", 20160301, 20160308, days=7, paid=7),
+        bill("A", 20160901, 20160905),
+        bill("A", 20160301, 20161001, days=210, paid=420),
+        bill("A", 20160930, 20161015),
+    ]
+    for late in bills:
+        append(warehouse, late)
+        derived.update_mrr_monthly(warehouse)
+    rebuilt = revenue.mrr_monthly(subscription_value(transactions_of(spark, *bills)))
+    assert_same_rows(revenue.published_months(warehouse.read("mrr_monthly")), rebuilt)
+
+
+def test_updates_keep_to_the_label_file_that_cleaning_used(warehouse, example):
+    job = warehouse.with_inputs(**example.inputs(*SOURCE_FILES))
+    without_e = example.raw_transactions.where("msno <> 'E'")
+    cleaning_job.clean(job.with_inputs(raw_transactions=without_e), label_file="train.csv")
+    derived.update_features(job)
+    for msno in "AE":
+        append(job, bill(msno, 20170220, 20170320))
+        derived.update_customers(job)
+        derived.update_features(job)
+    refreshed = job.read("customer_features")
+    derived.update_features(job, rebuild=True)
+    assert_same_rows(refreshed, job.read("customer_features"))
+    labels = by_key(refreshed.where("is_churn IS NOT NULL"), "msno", "is_churn")
+    assert labels == dict.fromkeys("ACE", True)
+
+
+def test_every_refused_file_is_reported(warehouse, caplog):
+    names = [f"transactions_{number}.csv" for number in range(150)]
+    with caplog.at_level(logging.INFO, "ebbtide"):
+        stage(warehouse, [line for name in names for line in delivery(name, "wrong,header")])
+    assert all(f"file_name={name}," in caplog.text for name in names)
+    assert "refused files: 150," in caplog.text
+    assert deliveries.refused_files(warehouse).count() == 150

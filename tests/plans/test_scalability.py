@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.plans import features, labels, profiling, retention, revenue, risk
+from ebbtide.plans import cleaning, dashboard, features, labels, profiling, retention, revenue, risk
 from ebbtide.plans.lineage import Lineage
 from tests.samples import SCORED_AT, bill, write_tables
+from tests.scans import scans_during
 
 ROWS_PER_THIRD = 20_000
 
@@ -101,3 +102,17 @@ def test_the_cutoff_reaches_the_scan_and_unused_columns_are_not_read(spark, skew
     assert "LessThanOrEqual(transaction_date,20170228)" in details["PushedFilters"]
     assert "GreaterThan(membership_expire_date,20170228)" in details["PushedFilters"]
     assert "is_cancel" not in details["ReadSchema"]
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        (cleaning.clean_and_validate, 2),
+        (dashboard.dashboard_chart_series, 1),
+        (dashboard.reporting_calendar, 1),
+    ],
+)
+def test_the_billing_table_is_not_read_over_and_over(spark, example, query, scans):
+    with scans_during(spark) as files_read:
+        query(spark, example.data_dir).collect()
+    assert len(files_read("/raw_transactions")) == scans
