@@ -1,6 +1,6 @@
 """The Spark session: how to start one, where it keeps intermediate data, and how to share it."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -41,14 +41,14 @@ def start_session() -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach: ``spark.checkpoint.dir``.
 
-    Only a local session may go without the setting; it gets a temporary folder.
+    Where that is unset, a local session takes the folder that ``EBBTIDE_LOCAL_SCRATCH`` names.
+    The last resort is a folder in Spark's own warehouse, which executors share as well.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ebbtide-")
+    if folder is None and context.master.partition("[")[0] == "local":
+        folder = os.environ.get("EBBTIDE_LOCAL_SCRATCH")
+    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
