@@ -34,3 +34,9 @@ def money_ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient as an amount of money: a decimal with four places."""
     units = _rounded_units(numerator, denominator, 4).cast("decimal(18,0)")
     return (units * F.lit(Decimal("0.0001"))).cast("decimal(18,4)")
+
+
+def without_noise(value: Column) -> Column:
+    """A double to six decimals, so that floating-point noise does not tell equal values apart."""
+    # Rounding is slow, and most values are whole already.
+    return F.when(value == F.rint(value), value).otherwise(F.round(value, 6))

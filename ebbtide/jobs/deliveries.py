@@ -100,16 +100,22 @@ def merge_transactions(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     return added
 
 
+def stored_profiles(warehouse: Warehouse) -> DataFrame:
+    """The table ``member_profiles``, which starts out as ``raw_members``."""
+    table = warehouse.table("member_profiles")
+    if not table.exists():
+        table.replace(merging.base_profiles(warehouse.read("raw_members")))
+    return table.read()
+
+
 def upsert_profiles(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Apply staged member records to ``member_profiles``, which starts out as ``raw_members``.
+    """Apply staged member records to ``member_profiles``.
 
     Returns all profiles, each with how it compares with its starting point.
     """
     table = warehouse.table("member_profiles")
-    if not table.exists():
-        table.replace(merging.base_profiles(warehouse.read("raw_members")))
     latest = checkpoint(merging.latest_member_records(records))
-    table.upsert(merging.profile_updates(table.read(), latest))
+    table.upsert(merging.profile_updates(stored_profiles(warehouse), latest))
     return merging.published_profiles(table.read())
 
 

@@ -34,7 +34,8 @@ def _label_file(warehouse: Warehouse) -> str:
     return warehouse.table("customers").notes().get("label_file", defaults.LABEL_FILE)
 
 
-def _staged_customers(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
+def staged_customers(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
+    """The rows that ``customers`` has, or would have, for materialized ``accounts``."""
     members = merging.of_accounts(warehouse.read("raw_members"), accounts)
     labeled = merging.of_accounts(warehouse.read("raw_train"), accounts)
     labels = cleaning.churn_labels(labeled, _label_file(warehouse))
@@ -52,7 +53,7 @@ def update_customers(warehouse: Warehouse) -> None:
         known = merging.of_accounts(table.read(), accounts).select("msno")
         accounts = _accounts(accounts.exceptAll(known))
     notes = {**todo.notes, "label_file": _label_file(warehouse)}
-    table.upsert(_staged_customers(warehouse, accounts), notes)
+    table.upsert(staged_customers(warehouse, accounts), notes)
 
 
 def update_features(
@@ -73,7 +74,7 @@ def update_features(
         summaries = features.billing_summaries(todo.transactions, cutoff)
     else:
         added = checkpoint(features.billing_summaries(todo.added, cutoff))
-        write, customers = table.upserting, _staged_customers(warehouse, added)
+        write, customers = table.upserting, staged_customers(warehouse, added)
         stored = merging.of_accounts(table.read(), added).select("msno", f"{JOB_STATE}.summary.*")
         summaries = features.merge_summaries(stored, added)
     state = F.struct("summary", F.lit(todo.added is not None).alias("refreshed"))

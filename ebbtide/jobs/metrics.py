@@ -25,6 +25,16 @@ def snapshot_metrics(
     """
     value = warehouse.read("subscription_value")
     snapshots = revenue.business_metrics(value, warehouse.read("customers"), as_of_dates)
+    return store_snapshots(warehouse, snapshots, computed_at, run_no)
+
+
+def store_snapshots(
+    warehouse: Warehouse,
+    snapshots: DataFrame,
+    computed_at: datetime | None = None,
+    run_no: int | None = None,
+) -> DataFrame:
+    """The second half of ``snapshot_metrics``, for metrics that are already worked out."""
     stamps = {"computed_at": time_stamp(computed_at), "run_no": F.lit(run_no).cast("int")}
     history = warehouse.table("business_metrics")
     report("metrics", history.upsert(snapshots.withColumns(stamps)))

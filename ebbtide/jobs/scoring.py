@@ -101,6 +101,32 @@ def train_and_score(
     return scored
 
 
+def promote_if_better(
+    warehouse: Warehouse,
+    settings: ModelSettings = ModelSettings(),
+    scored_at: datetime | None = None,
+) -> DataFrame:
+    """Train a challenger, and let it replace the scores in service only if it beats them.
+
+    They are compared on the challenger's test rows that have a score in service, and the decision
+    is added to ``model_promotions``. Returns every customer's label, split and both probabilities,
+    and the probability and score that are in service afterwards.
+    """
+    prior = warehouse.read("customer_risk_scores").selectExpr("msno", "churn_prob AS prior_prob")
+    model, scored = _train_and_apply(warehouse, settings)
+    both = scored.join(prior, "msno", "left").selectExpr(
+        "msno", "is_churn", "split_name", "prior_prob", "churn_prob AS challenger_prob"
+    )
+    compared = both.where("split_name = 'test' AND prior_prob IS NOT NULL")
+    decision = checkpoint(evaluation.promotion_decision(compared))
+    if promoted := decision.first().promoted:
+        _publish(warehouse, model, settings, scored, scored_at)
+    stamped = decision.withColumn("decided_at", time_stamp(scored_at))
+    report("promotion", warehouse.table("model_promotions").append(stamped))
+    in_service = warehouse.read("customer_risk_scores").select("msno", "churn_prob", "risk_score")
+    return both.withColumn("promoted", F.lit(promoted)).join(in_service, "msno", "left")
+
+
 def rescore(warehouse: Warehouse, scored_at: datetime | None = None) -> DataFrame:
     """Score ``customer_features`` with the stored model, and return how the scores moved."""
     table = warehouse.table("customer_risk_scores")

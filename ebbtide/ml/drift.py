@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.functions.rounding import without_noise
 from ebbtide.operators.frames import each_named, listed, stack
 from ebbtide.operators.ordering import with_running_totals
 from ebbtide.schemas import NUMERIC_INPUTS
@@ -22,11 +23,9 @@ def feature_drift(
     sides = {"before": before, "after": after}
     numbers = {name: F.col(name).cast("double") for name in inputs}
     value = F.col("value")
-    # Rounding is slow, and most values are whole already.
-    step = F.when(value == F.rint(value), value).otherwise(F.round(value, 6))
     steps = (
         features.select("cutoff", each_named(numbers, "feature_name", "value"))
-        .groupBy("feature_name", step.alias("step"))
+        .groupBy("feature_name", without_noise(value).alias("step"))
         .agg(
             *[F.count_if(F.col("cutoff") == day).alias(side) for side, day in sides.items()],
             *[

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide import defaults
-from ebbtide.operators.frames import side_by_side, stack, sum_or_zero
+from ebbtide.operators.frames import each_named, side_by_side, stack, sum_or_zero
 from ebbtide.operators.ordering import with_running_totals
 
 
@@ -27,8 +27,13 @@ def counts_by_probability(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 def quality_by(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the ``ranking_metrics``, the mean probability and the Brier score."""
+    return quality_of_counts(counts_by_probability(pairs, by), by)
+
+
+def quality_of_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``quality_by`` from the ``counts_by_probability``."""
     curve = with_running_totals(
-        counts_by_probability(pairs, by),
+        counts,
         {"positives": F.col("positives"), "negatives": F.col("negatives")},
         order_by=[F.desc("churn_prob")],
         by=by,
@@ -138,3 +143,21 @@ def holdout_evaluation(customers: DataFrame, test: DataFrame) -> DataFrame:
         "tp",
         "try_divide(tn + tp, pairs) AS accuracy",
     )
+
+
+def promotion_decision(compared: DataFrame) -> DataFrame:
+    """One row that sets ``challenger_prob`` against ``prior_prob`` on the same labeled rows.
+
+    The challenger is ``promoted`` if it ranks strictly better and its Brier score is no worse.
+    """
+    sides = {side: F.col(f"{side}_prob") for side in ("prior", "challenger")}
+    pairs = compared.select("is_churn", each_named(sides, "side", "churn_prob"))
+    quality = quality_by(pairs, ["side"])
+    measures = [
+        F.max(F.when(F.col("side") == side, F.col(measure))).alias(f"{side}_{measure}")
+        for side in sides
+        for measure in ("roc_auc", "brier")
+    ]
+    is_better = "challenger_roc_auc > prior_roc_auc AND challenger_brier <= prior_brier"
+    rows = F.coalesce(F.max("pairs"), F.lit(0)).alias("compared_rows")
+    return quality.agg(rows, *measures).withColumn("promoted", F.expr(f"({is_better}) IS TRUE"))

@@ -37,14 +37,13 @@ def of_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def unseen_events(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The ``delivered`` events, typed, distinct and materialized, that ``stored`` does not hold."""
-
-    def identities(events: DataFrame) -> DataFrame:
-        return events.select(F.struct(*cleaning.EVENT_IDENTITY).alias("event"))
-
     # Structs compare their null fields as equal, which is what identity needs.
-    sought = identities(broadcast_if_small(delivered))
-    resent = identities(stored).join(sought, "event", "left_semi")
-    return identities(delivered).join(resent, "event", "left_anti").select("event.*")
+    event = F.struct(*cleaning.EVENT_IDENTITY).alias("event")
+    others = [name for name in delivered.columns if name not in cleaning.EVENT_IDENTITY]
+    sought = broadcast_if_small(delivered).select(event)
+    resent = stored.select(event).join(sought, "event", "left_semi")
+    unseen = delivered.select(event, *others).join(resent, "event", "left_anti")
+    return unseen.select("event.*", *others)
 
 
 def base_profiles(raw_members: DataFrame) -> DataFrame:
@@ -61,14 +60,14 @@ def base_profiles(raw_members: DataFrame) -> DataFrame:
     ).withColumn("original", F.col("profile"))
 
 
-def latest_member_records(delivered: DataFrame) -> DataFrame:
-    """Per account, the delivered member record from the last line of the last file."""
-    fields = [name for name in delivered.columns if name not in ("msno", SOURCE_FILE, "line_no")]
+def latest_member_records(delivered: DataFrame, *within: str) -> DataFrame:
+    """Per account and group ``within``, the member record from the last line of the last file."""
+    fields = delivered.drop("msno", *within, SOURCE_FILE, "line_no").columns
     return (
         delivered.where(has_account())
-        .groupBy("msno")
+        .groupBy("msno", *within)
         .agg(F.max(F.struct(SOURCE_FILE, "line_no", *fields)).alias("latest"))
-        .select("msno", "latest.*")
+        .select("msno", *within, "latest.*")
     )
 
 

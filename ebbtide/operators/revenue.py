@@ -53,7 +53,8 @@ def churn_rate() -> Column:
     return F.try_divide(F.count_if("is_churn"), F.count("is_churn")).alias("monthly_churn_rate")
 
 
-def _totals(per_customer: DataFrame, *keys: str) -> DataFrame:
+def customer_totals(per_customer: DataFrame, *keys: str) -> DataFrame:
+    """The ``TOTALS`` per group of rows that each hold one customer's ``monthly_value``."""
     return per_customer.groupBy(*keys).agg(
         F.count("*").alias("active_customers"),
         F.count("monthly_value").alias("known_values"),
@@ -68,7 +69,7 @@ def business_metrics(
 
     The churn rate is that of all labeled customers, whatever the date.
     """
-    revenue = _totals(subscriptions.active_on_dates(value, as_of_dates), "as_of_date")
+    revenue = customer_totals(subscriptions.active_on_dates(value, as_of_dates), "as_of_date")
     return (
         customers.agg(churn_rate())
         .withColumn("as_of_date", each_date(as_of_dates))
@@ -120,7 +121,7 @@ def daily_mrr(
     so the work grows with the events rather than with customers times days.
     """
     by_day = (
-        _totals(subscriptions.days_in_force(value, first_day, last_day), "month", "days")
+        customer_totals(subscriptions.days_in_force(value, first_day, last_day), "month", "days")
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(30))))
         .where(F.getbit("days", "bit") == 1)
         .select(F.date_add("month", "bit").alias("as_of_date"), *TOTALS)

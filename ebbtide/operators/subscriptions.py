@@ -49,11 +49,11 @@ def monthly_value(days_per_month: int = defaults.DAYS_PER_MONTH) -> Column:
 
 
 def subscription_value(
-    transactions: DataFrame, days_per_month: int = defaults.DAYS_PER_MONTH
+    transactions: DataFrame, days_per_month: int = defaults.DAYS_PER_MONTH, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Every valid event with its ``monthly_value``. Free plans and cancellations stay."""
     return transactions.where(is_valid_event()).select(
-        "msno", "transaction_date", "membership_expire_date", monthly_value(days_per_month)
+        "msno", "transaction_date", "membership_expire_date", monthly_value(days_per_month), *keep
     )
 
 
@@ -71,9 +71,16 @@ def active_subscriptions(value: DataFrame, cutoff: date = defaults.CUTOFF) -> Da
     return _latest_event(value.where(_runs_between(cutoff, cutoff)), "msno")
 
 
-def active_on_dates(value: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Each customer's subscription in force on each of a few dates, given as ``as_of_date``."""
+def active_on_dates(
+    value: DataFrame, dates: Sequence[date], known_from: Column | None = None
+) -> DataFrame:
+    """Each customer's subscription in force on each of a few dates, given as ``as_of_date``.
+
+    An event does not count on dates before it is ``known_from``; null means that it always was.
+    """
     every_date = F.expr(f"array({date_literals(dates)})")
+    if known_from is not None:
+        every_date = F.filter(every_date, lambda day: known_from.isNull() | (known_from <= day))
     spanned = F.explode(F.filter(every_date, lambda day: _runs_between(day, day)))
     candidates = value.where(_runs_between(min(dates), max(dates)))
     return _latest_event(candidates.withColumn("as_of_date", spanned), "msno", "as_of_date")

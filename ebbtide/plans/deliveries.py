@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.defaults import SOURCE_FILES
-from ebbtide.jobs import cleaning, deliveries, derived
+from ebbtide.jobs import cleaning, daily, deliveries, derived
 from ebbtide.operators import feeds, revenue
 from ebbtide.operators.cleaning import published_transactions
 from ebbtide.plans.lineage import Lineage
@@ -76,3 +76,15 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     _merge_into_history(warehouse, data, derived.update_features)
     derived.update_features(warehouse)
     return derived.refreshed_features(warehouse)
+
+
+def daily_delivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of the daily job: what each day's files brought, and the revenue as known then."""
+    data = Lineage(spark, data_dir)
+    warehouse = data.warehouse(*SOURCE_FILES)
+    run_together(
+        spark,
+        lambda: cleaning.build_customers(warehouse),
+        lambda: cleaning.build_transactions(warehouse),
+    )
+    return daily.apply_delivery_days(warehouse, data.feed_lines)

@@ -1,10 +1,13 @@
 """The feature table, its parts, and its preparation for learning."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide.defaults import CUTOFF, PREVIOUS_CUTOFF
+from ebbtide.defaults import CUTOFF, HISTORY_END, PREVIOUS_CUTOFF
 from ebbtide.jobs.derived import update_features
-from ebbtide.ml import drift, encoding, split
+from ebbtide.ml import drift, encoding, leakage, split
 from ebbtide.operators import features, sketches
 from ebbtide.plans.lineage import Lineage
 from ebbtide.schemas import CATEGORICAL_INPUTS, NUMERIC_INPUTS
@@ -64,6 +67,15 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.feature_drift(both, PREVIOUS_CUTOFF, CUTOFF)
 
 
+def feature_leakage_screen(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = (CUTOFF, HISTORY_END)
+) -> DataFrame:
+    """How well each model input alone tells churners, at the cutoff and after the churn window."""
+    data = Lineage(spark, data_dir)
+    inputs = features.model_inputs(data.profiles, data.transactions, cutoffs)
+    return leakage.leakage_screen(checkpoint(inputs.join(data.labels, "msno")), cutoffs)
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven approximate percentiles of every numeric input."""
     return sketches.approx_quantiles(Lineage(spark, data_dir).features, NUMERIC_INPUTS)

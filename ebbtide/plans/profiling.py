@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.defaults import SOURCE_FILES
-from ebbtide.operators import profiling, sketches, validation
+from ebbtide.operators import anomalies, profiling, sketches, validation
 from ebbtide.operators.frames import stack
 from ebbtide.plans.lineage import Lineage
 from ebbtide.schemas import TRANSACTION_FIELDS
@@ -63,3 +63,8 @@ def plan_rate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts, plans and placeholders that fill a thousandth of the billing rows or more."""
     return sketches.frequent_values(Lineage(spark, data_dir).raw_transactions, TRANSACTION_FIELDS)
+
+
+def billing_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days, and runs of days, with abnormally many flagged, free or cancelling events."""
+    return anomalies.anomaly_days(Lineage(spark, data_dir).transactions)

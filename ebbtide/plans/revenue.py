@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ebbtide.defaults import CUTOFF, HISTORY_END, HISTORY_START, PREVIOUS_CUTOFF, SOURCE_FILES
 from ebbtide.functions.dates import month_ends
 from ebbtide.jobs import metrics, serving
-from ebbtide.operators import cleaning, movements, purchases, revenue, subscriptions
+from ebbtide.operators import cleaning, movements, purchases, reconciliation, revenue, subscriptions
 from ebbtide.plans.lineage import Lineage
 from ebbtide.schemas import SOURCE_FILE
 from ebbtide.session import checkpoint
@@ -42,6 +42,11 @@ def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.mrr_movements(Lineage(spark, data_dir).event_value)
 
 
+def mrr_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the monthly mart's MRR and the month-end snapshot's differ, month by month."""
+    return reconciliation.mrr_reconciliation(checkpoint(Lineage(spark, data_dir).value))
+
+
 def revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross and net revenue retention and the quick ratio of every month."""
     return movements.revenue_retention(mrr_movements(spark, data_dir))

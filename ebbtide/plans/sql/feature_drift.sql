@@ -11,6 +11,7 @@ FROM (
         count(value) FILTER (NOT is_before) OVER so_far
             / nullif(count(value) FILTER (NOT is_before) OVER feature, 0) AS cdf_after
     FROM (SELECT *, cutoff = DATE '2017-01-31' AS is_before FROM $numeric_inputs)
+    WHERE cutoff <= DATE '2017-02-28'
     WINDOW feature AS (PARTITION BY feature_name),
         so_far AS (PARTITION BY feature_name ORDER BY round(value, 6))
 )

@@ -1,8 +1,9 @@
--- The feature table at the cutoffs of both churn windows, each with its own labels.
+-- The feature table at the cutoffs of both churn windows, each with its own labels, and after the
+-- second window with that one's labels.
 WITH history AS (
     SELECT *, cutoff - transaction_date AS days_ago
     FROM $clean_transactions
-    JOIN (VALUES (DATE '2017-01-31'), (DATE '2017-02-28')) cutoffs(cutoff)
+    JOIN (VALUES (DATE '2017-01-31'), (DATE '2017-02-28'), (DATE '2017-03-31')) cutoffs(cutoff)
         ON transaction_date <= cutoff
 ), behaviour AS (
     SELECT cutoff, msno,
@@ -34,4 +35,7 @@ SELECT cutoff, msno, is_churn, bd_clean, gender, city, registered_via,
 FROM behaviour
 JOIN $last_transaction_by_cutoff USING (cutoff, msno)
 LEFT JOIN $member_profiles USING (msno)
-LEFT JOIN $churn_labels USING (cutoff, msno)
+LEFT JOIN (
+    FROM $churn_labels UNION ALL BY NAME
+    SELECT msno, is_churn, DATE '2017-03-31' AS cutoff FROM $current_labels
+) USING (cutoff, msno)

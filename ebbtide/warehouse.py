@@ -23,6 +23,7 @@ TABLE_KEYS = {
     "rejected_feed_transactions": (SOURCE_FILE,),
     "daily_billing": ("transaction_date",),
     "billing_timeline": ("msno", "transaction_date"),
+    "delivery_log": ("delivery_date",),
     "subscription_state": ("msno",),
     "cancellation_alerts": ("msno", "cancel_date"),
 }

@@ -11,12 +11,14 @@ ROW_COUNTS = {
     evaluation.per_class_report: 5,
     evaluation.ranking_metrics: 1,
     features.feature_drift: 21,
+    features.feature_leakage_screen: 50,
     labels.label_coverage: 1,
     profiling.column_profile: 17,
     profiling.duplicate_profile: 2,
     profiling.key_uniqueness_report: 3,
     revenue.daily_mrr_series: 821,
     revenue.mrr_movements: 27,
+    revenue.mrr_reconciliation: 27,
     revenue.subscriber_base_projection: 125,
 }
 
