@@ -107,6 +107,20 @@ def similar_pairs(
     return pairs, members.withColumn("set_id", F.coalesce("set_id", "doc_id"))
 
 
+def link_counts(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add to the members of ``similar_pairs`` with how many other rows each links, ``n_links``."""
+    sizes = checkpoint(members.where("n_shingles > 0").groupBy("set_id").count())
+    both_ways = pairs.selectExpr("stack(2, left_id, right_id, right_id, left_id) AS (own, set_id)")
+    others = both_ways.join(sizes, "set_id").selectExpr("own AS set_id", "count")
+    totals = checkpoint(
+        stack([others, sizes.withColumn("count", F.col("count") - 1)])
+        .groupBy("set_id")
+        .agg(F.sum("count").alias("n_links"))
+    )
+    counted = members.join(totals, "set_id", "left").fillna(0, ["n_links"])
+    return counted.select(*members.columns, "n_links")
+
+
 def drop_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The rows, with all their columns, that have the smallest id of their component or no id."""
     components = similarity_components(docs, settings)

@@ -9,10 +9,11 @@ from ebbtide.llm.components import connected_components
 from ebbtide.llm.jaccard_join import (
     JoinSettings,
     cheapest_boundary,
+    link_counts,
     similar_pairs,
     similarity_components,
 )
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, by_key
 from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, documents, edited, odd_documents, prose, table_rows
 from tests.samples import frame
@@ -54,6 +55,14 @@ def test_no_link_is_lost_wherever_the_boundary_lies(spark, boundary, width, perc
     assert_same_rows(members, [(key, len(own), first_with[own]) for key, own in sets.items()])
 
 
+def test_links_are_counted_per_row_with_copies_included(spark):
+    short, middle, long = "a b c d e f g", "a b c d e f g h", "a b c d e f g h i"
+    rows = [(1, short), (2, short), (3, middle), (4, long), (5, "alone"), (6, ""), (None, short)]
+    counted = link_counts(*similar_pairs(documents(spark, [*rows, (7, "")])))
+    expected = {1: 2, 2: 2, 3: 3, 4: 1, 5: 0, 6: 0, 7: 0, None: 0}
+    assert by_key(counted, "doc_id", "n_links") == expected
+
+
 def test_the_query_on_the_sample_documents(spark, small_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(small_dir)}
     assert_same_rows(queries.near_copy_components(spark, small_dir), expected_components(texts))
