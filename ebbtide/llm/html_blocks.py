@@ -35,9 +35,9 @@ _FURNITURE_TAGS = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sharing
-    sidebar social sponsor sponsored subscribe widget""".split()
+    complementary consent contentinfo cookie cookies copyright disclaimer footer masthead menu
+    modal nav navbar navigation newsletter notice pagination popup promo related replies reply
+    share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""

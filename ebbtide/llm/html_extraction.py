@@ -56,10 +56,17 @@ def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.
         .where(F.col("pages") >= min_pages)
     )
     roots = tokens.where("depth = 0").selectExpr("host", "pages AS host_pages")
+    recurring = (
+        tokens.where("tag = ''")
+        .groupBy("host", F.col("parent").alias("token"))
+        .agg(F.sum("chars").alias("recurring_chars"))
+    )
     return (
         tokens.join(roots, "host")
         .where(F.col("pages") >= min_share * F.col("host_pages"))
         .drop("host_pages")
+        .join(recurring, ["host", "token"], "left")
+        .fillna(0, ["recurring_chars"])
         .groupBy("host")
         .applyInArrow(_deduce, "host string, template string")
     )
@@ -68,10 +75,10 @@ def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """Per row: ``page_id``, ``url``, the ``text`` of the article and its ``n_chars``.
 
-    The template's fixed text, menus, repeated boxes such as comments, and whatever the markup
-    itself calls navigation, advert and the like are left out. Character references are decoded,
-    white space in a block becomes one space, and blocks are joined by two line feeds. Templates
-    are deduced from ``pages`` unless stored ones are given.
+    The template's fixed and rotating texts, menus, repeated boxes such as comments, and whatever
+    the markup itself calls navigation, advert and the like are left out. Character references are
+    decoded, white space in a block becomes one space, and blocks are joined by two line feeds.
+    Templates are deduced from ``pages`` unless stored ones are given.
 
     A page without a usable URL, of a host with few pages, or of another layout than its host's is
     read by its own structure alone. Null or empty HTML gives an empty text, and broken markup is

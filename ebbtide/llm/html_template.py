@@ -12,10 +12,12 @@ from typing import NamedTuple
 
 from ebbtide.llm.html_blocks import CONTAINERS, HEADINGS, Block, Element
 
-# The article lies in the innermost container that has this share of its parent's slot text.
+# The article lies in the innermost container that has the first share of its parent's slot text,
+# or the second together with the headline.
 _ARTICLE_SHARE = 0.6
-# A slot with this share of its text in links is a menu.
-_MENU_SHARE = 0.8
+_ARTICLE_SHARE_WITH_HEADLINE = 0.3
+# A slot with this share of its text in links is a menu, and with that share recurring an advert.
+_BOILERPLATE_SHARE = 0.8
 
 
 @dataclass
@@ -24,7 +26,7 @@ class Token:
 
     ``parent`` is the path around it and ``place`` where it first occurs. ``blocks``, ``chars``
     and ``link_chars`` measure the text right at it, but for furniture. ``vector`` identifies how
-    often it occurs on which page.
+    often it occurs on which page. ``recurring_chars`` are in texts that several pages have.
     """
 
     token: int
@@ -38,6 +40,7 @@ class Token:
     link_chars: int = 0
     pages: int = 1
     vector: int = 0
+    recurring_chars: int = 0
 
 
 class HostTemplate(NamedTuple):
@@ -85,7 +88,7 @@ def deduce_template(frequent: Iterable[Token]) -> HostTemplate:
         # Nothing varies, so the pages are copies of one article rather than one template.
         fixed, slots = [], unlinked
 
-    skipped = _menus(paths) | _records(classes, paths)
+    skipped = _menus_and_adverts(paths) | _records(classes, paths)
     if not any(chars for path, chars in slots.items() if path not in skipped):
         skipped = set()
     article = _article(paths, {path: slots[path] for path in slots if path not in skipped})
@@ -102,22 +105,25 @@ def extract_article(items: list[Element | Block], template: HostTemplate | None)
     places = {}
     for place, item in enumerate(items):
         places.setdefault(item.token if isinstance(item, Block) else item.path, place)
-    if template is None or template.article not in places:
-        template = deduce_template(page_tokens(items))
-
-    dropped = set(template.skipped)
-    for members in template.classes:
+    dropped = set()
+    for members in template.classes if template else ():
         found = [places.get(token) for token in members]
         # A class holds for this page only if all its tokens are there, in the template's order.
         if None not in found and found == sorted(found):
             dropped.update(token for token in members if isinstance(items[places[token]], Block))
+    items = [item for item in items if not (isinstance(item, Block) and item.token in dropped)]
+
+    skipped = set(template.skipped if template else ())
+    if template is None or template.article == items[0].path or template.article not in places:
+        template = deduce_template(page_tokens(items))
+        skipped.update(template.skipped)
 
     inside, texts, headline = set(), [], []
     for item in items:
         if isinstance(item, Element):
             if item.path == template.article or item.parent in inside:
                 inside.add(item)
-        elif not (item.element.is_furniture or {item.token, item.element.path} & dropped):
+        elif not (item.element.is_furniture or item.element.path in skipped):
             if item.element in inside:
                 texts.append(item)
             elif item.element.tag == "h1" and not texts:
@@ -159,11 +165,17 @@ def _fixed_texts(texts: list[Token], paths: dict[int, Token]) -> list[Token]:
     return [text for text in texts if not 0.5 < chars[text.parent] / paths[text.parent].chars < 1]
 
 
-def _menus(paths: dict[int, Token]) -> set[int]:
+def _menus_and_adverts(paths: dict[int, Token]) -> set[int]:
+    """The slots that are filled with links, and the lesser ones that rotate a few texts."""
+    fresh_chars = sum(token.chars - token.recurring_chars for token in paths.values())
+
+    def boilerplate(token: Token) -> int:
+        return max(token.link_chars, token.recurring_chars if token.chars < fresh_chars else 0)
+
     return {
         path
         for path, token in paths.items()
-        if token.tag not in HEADINGS and token.link_chars > _MENU_SHARE * token.chars
+        if token.tag not in HEADINGS and boilerplate(token) > _BOILERPLATE_SHARE * token.chars
     }
 
 
@@ -182,18 +194,23 @@ def _records(classes: list[list[Token]], paths: dict[int, Token]) -> set[int]:
 
 def _article(paths: dict[int, Token], slots: dict[int, int]) -> int:
     chars, blocks, children = Counter(slots), Counter(), defaultdict(list)
+    headlined = {path for path, token in paths.items() if token.tag == "h1" and slots.get(path)}
     for path, token in reversed(paths.items()):
+        if path in headlined:
+            headlined.add(token.parent)
         blocks[path] += token.blocks
         blocks[token.parent] += blocks[path]
         chars[token.parent] += chars[path]
         children[token.parent].append(token)
 
+    def holds_article(token: Token) -> bool:
+        share = _ARTICLE_SHARE_WITH_HEADLINE if token.token in headlined else _ARTICLE_SHARE
+        # One block, or one beside the headline, is a paragraph or a lead rather than an article.
+        has_body = blocks[token.token] > token.occurrences * (1 + (token.token in headlined))
+        is_container = token.tag == "article" or (token.tag in CONTAINERS and has_body)
+        return is_container and chars[token.token] > share * chars[token.parent]
+
     current = next(iter(paths.values()))
-    while current.tag != "article" and children[current.token]:
-        best = max(children[current.token], key=lambda token: chars[token.token])
-        is_paragraph = best.tag != "article" and blocks[best.token] <= best.occurrences
-        dominates = chars[best.token] > _ARTICLE_SHARE * chars[current.token]
-        if best.tag not in CONTAINERS or is_paragraph or not dominates:
-            break
-        current = best
+    while current.tag != "article" and (inner := [*filter(holds_article, children[current.token])]):
+        current = max(inner, key=lambda token: (token.token in headlined, chars[token.token]))
     return current.token

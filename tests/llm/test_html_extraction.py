@@ -48,6 +48,22 @@ def table_page(seed: int) -> str:
         <td><h1>{title}</h1>{"<br><br>".join(body)}<td>{prose(-seed - 50, 12)}</table>"""
 
 
+def crowded_page(seed: int) -> str:
+    """One of two adverts stands inside the article, and the readers write more than it says."""
+    title, first, *rest = article(seed)
+    replies = as_paragraphs([prose(1000 * seed + number + 50, 100) for number in range(3)])
+    return f"""<div><h1>{title}</h1><p>{first}</p><div class=q>{prose(-1 - seed % 2, 20)}</div>
+        {as_paragraphs(rest)}</div><div>{replies}</div>"""
+
+
+def renamed_page(seed: int) -> str:
+    """Every page has class names of its own, so that the host has no template to speak of."""
+    title, *body = article(seed)
+    name = prose(seed, 3).replace(" ", "")
+    return f"""<div class=a{name}>{prose(-seed, 9)}</div>
+        <div class=b{name}><h1>{title}</h1>{as_paragraphs(body)}</div>"""
+
+
 def copied_page(seed: int) -> str:
     title, *body = article(1)
     return f"<nav>{prose(seed, 5)}</nav><article><h1>{title}</h1>{as_paragraphs(body)}</article>"
@@ -78,6 +94,7 @@ def test_a_page_on_its_own(page, text):
 
 def test_each_host_gets_its_own_template_and_repeated_articles_stay(spark):
     layouts = {"a.example": nameless_page, "b.example": table_page, "c.example": copied_page}
+    layouts |= {"d.example": crowded_page, "e.example": renamed_page}
     rows = [
         (seed, f"https://{host}/{seed}", layout(seed))
         for host, layout in layouts.items()
