@@ -2,7 +2,8 @@
 
 A text is split by a pattern, and every match is encoded through a ``PrefixTable``. A task encodes
 the matches that are new to it in sorted order, so that neighbours share the entries of their
-common prefix. Nothing is shuffled. There are no special tokens.
+common prefix. Nothing is shuffled. There are no special tokens. What counts as a letter or a
+digit follows the Unicode version of the ``regex`` library.
 
 In all functions a null text or null list of ids is empty, every row gives one row whatever its
 id, other columns are ignored, and an empty table gives an empty result.

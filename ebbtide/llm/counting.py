@@ -83,7 +83,8 @@ def _answer(questions: pa.Table) -> pa.Table:
     totals = np.zeros(slots.max() + 1, np.int64)
     np.add.at(totals, slots, counts.to_numpy())
     n_credited = np.zeros(len(questions), np.int64)
-    n_credited[0] = np.count_nonzero(totals)
+    # Always to the same block, so that an answer that is computed again changes nothing.
+    n_credited[questions["block"].to_numpy().argmin()] = np.count_nonzero(totals)
     return pa.table(
         {
             "block": questions["block"],
