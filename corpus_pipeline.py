@@ -26,7 +26,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not mostly in one of the languages that the corpus labels."""
-    return keep_identified(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    return keep_identified(docs, model) if model.languages else docs
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +59,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Odd rows are treated as each stage's operator says: a null or empty text goes in the first
     stage, repeated rows become one in the third, a row without an id has no near copies, further
-    columns pass unchanged up to packing, and an empty table gives no sequences. A corpus without
-    any language label has no identifiable document, and gives none either.
+    columns pass unchanged up to packing, and an empty table gives no sequences. Without any
+    language label there is nothing to judge by, and the second stage keeps everything.
     """
     folder = scratch_folder(spark)
     docs = read_table(spark, sf_dir)
