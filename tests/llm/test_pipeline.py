@@ -30,6 +30,11 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path):
     assert docs.where("start = 0").count() == len(ids)
 
 
+def test_without_language_labels_no_document_is_rejected_for_its_language(spark):
+    docs = documents(spark, [row[:2] for row in CLEAN])
+    assert corpus_pipeline.language_id(spark, docs, "").count() == len(CLEAN)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_with_nothing_to_keep_gives_no_sequences(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
