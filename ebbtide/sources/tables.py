@@ -138,10 +138,15 @@ class Table(VersionedFolder):
 
     def read_days(self, days: Collection[date | None], until: int | None = None) -> DataFrame:
         """The rows of a dated table without a key that have one of these dates."""
+        if self._about(self.existing_versions()[0].number).get("dated_by") != self.dated_by:
+            raise DataError(f"{self.path} is not partitioned by month yet; compact it once")
         dated = [day for day in days if day is not None]
         months = {(day.year - 1970) * 12 + day.month - 1 for day in dated}
-        wanted = F.col(_MONTH).isin(months)
-        wanted &= F.expr(f"{self.dated_by} IN ({date_literals(dated) or 'NULL'})")
+        is_listed = F.expr(f"{self.dated_by} IN ({date_literals(dated) or 'NULL'})")
+        # On its way into a Parquet scan, a date that the calendar reform of 1582 skipped is moved.
+        if any(day.year == 1582 for day in dated):
+            is_listed = F.expr(f"array_contains(array({date_literals(dated)}), {self.dated_by})")
+        wanted = F.col(_MONTH).isin(months) & is_listed
         return self._read(wanted | F.isnull(_MONTH) if None in days else wanted, until)
 
     def read_from_month(self, month: date) -> DataFrame:
@@ -219,7 +224,8 @@ class Table(VersionedFolder):
     @contextmanager
     def _writing(self, rows: DataFrame, is_full: bool, notes: Notes | None) -> Iterator[DataFrame]:
         schema = StructType([field for field in rows.schema if field.name != _REMOVED])
-        with self.new_version(is_full, notes, schema=schema.jsonValue()) as folder:
+        about = {"schema": schema.jsonValue(), "dated_by": self.dated_by}
+        with self.new_version(is_full, notes, **about) as folder:
             self._write(rows, folder)
             written = self.spark.read.schema(rows.schema).parquet(folder).drop(_MONTH)
             yield _without_removals(written) if _REMOVED in rows.columns else written

@@ -1,5 +1,7 @@
 """Tables change all at once or not at all."""
 
+from datetime import date
+
 import pytest
 
 from ebbtide.errors import DataError, MissingInputError
@@ -75,6 +77,18 @@ def test_appended_rows_can_be_read_by_version(log, rows):
     assert_same_rows(log.read_appended(after=1, until=3), [("a", 2), ("a", 3)])
 
 
+def test_a_dated_table_reads_single_days_once_it_is_partitioned(spark, log):
+    days = [date(2016, 1, 31), date(2016, 2, 1), date(2016, 2, 2), None, date(1582, 10, 10)]
+    log.append(frame(spark, "number int, day date", enumerate(days)))
+    dated = Table(spark, log.path, dated_by="day")
+    with pytest.raises(DataError, match="compact it once"):
+        dated.read_days(days)
+    dated.compact()
+    for numbers in ([], [1], [0, 3], [2, 4]):
+        found = dated.read_days([days[number] for number in numbers])
+        assert_same_rows(found.select("number"), zip(numbers))
+
+
 def test_the_key_decides_between_appending_and_upserting(keyed, log, rows):
     with pytest.raises(ValueError, match="has a key"):
         keyed.append(rows())
