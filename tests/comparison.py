@@ -40,10 +40,12 @@ def _with_dates_as_text(table: pa.Table) -> Iterable[tuple]:
     return zip(*[column.to_pylist() for column in columns])
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, sql: str, data_dir: str, tables: Iterable[str] = tuple(INPUT_SCHEMAS)
+) -> None:
     """The result has the columns, types and rows that DuckDB gives for the statement."""
     with duckdb.connect() as database:
-        for table in INPUT_SCHEMAS:
+        for table in tables:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         described = database.execute(f"DESCRIBE {sql}").fetchall()
         expected = database.sql(sql).to_arrow_table()
