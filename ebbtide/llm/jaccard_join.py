@@ -34,8 +34,8 @@ from ebbtide.operators.frames import broadcast_if_small, stack
 from ebbtide.session import checkpoint
 
 # For the cost estimate only: a list longer than this is mostly settled through its leader, so
-# its members do not pay for its further length.
-_LONG_LIST = 16
+# its members do not pay for its further length. Near copies would share their subsets as well.
+_LONG_LIST = 4
 
 
 @dataclass(frozen=True)
@@ -156,22 +156,28 @@ def _prefix_length(percent: int) -> Column:
 
 
 def _distinct_sets(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
-    """All documents with their ``set_id``, null if they cannot link, and those sets."""
+    """All documents with their ``set_id``, null if they cannot link, and the sets to join."""
     rows = checkpoint(shingle_sets(docs, settings.width, settings.percent))
     carried = ("size", "shingles", "frequencies", "centrality")
     may_link = F.col("fingerprint").isNotNull()
+    # Shingles that only a set's own copies have come first, and are in no other set.
+    beyond_copies = F.filter("frequencies", lambda frequency: frequency > F.col("copies"))
+    n_left = F.size("frequencies")
     sets = checkpoint(
         rows.where(may_link)
         .groupBy("fingerprint")
         .agg(
             F.min("doc_id").alias("set_id"),
+            F.count("*").alias("copies"),
             *[F.max_by(name, F.size("shingles")).alias(name) for name in carried],
         )
+        .withColumn("frequencies", beyond_copies)
+        .withColumn("shingles", F.slice("shingles", F.size("shingles") - n_left + 1, n_left))
     )
     documents = rows.select("doc_id", F.col("size").alias("n_shingles"), "fingerprint")
     in_sets = documents.join(sets.select("fingerprint", "set_id"), "fingerprint")
     members = stack([documents.where(~may_link), in_sets]).drop("fingerprint")
-    return members, sets.drop("fingerprint")
+    return members, sets.where(_prefix_length(settings.percent) > 0).drop("fingerprint")
 
 
 def _signatures(sets: DataFrame, settings: JoinSettings) -> DataFrame:

@@ -22,7 +22,7 @@ from ebbtide.llm.texts import Texts, salted, window_hashes
 
 _SCHEMA = """
     doc_id long, size long, fingerprint binary,
-    shingles array<long>, frequencies array<int>, centrality double
+    shingles array<long>, frequencies array<long>, centrality double
 """
 
 
@@ -114,5 +114,4 @@ class _Shingles:
     def _frequencies(self, totals: np.ndarray) -> np.ndarray:
         shared = totals > 1
         places = pc.index_in(self._codes, pa.array(self._distinct[shared])).fill_null(-1)
-        known = np.minimum(np.append(totals[shared], 1), np.iinfo(np.int32).max).astype(np.int32)
-        return known[places.to_numpy()]
+        return np.append(totals[shared], 1)[places.to_numpy()]

@@ -83,11 +83,12 @@ def test_odd_rows_and_a_similarity_exactly_at_the_threshold(spark):
 
 def test_the_boundary_is_where_subsets_stop_being_cheaper_than_lists(spark):
     def boundary(frequency):
-        rows = [(size, list(range(size)), [frequency] * size) for size in (8, 40, 400)]
+        rows = [(size, list(range(size)), [frequency] * size) for size in (8, 20, 40, 400)]
         schema = "size long, shingles array<long>, frequencies array<int>"
         return cheapest_boundary(frame(spark, schema, rows), 75)
 
-    assert [boundary(frequency) for frequency in (2, 3, 10)] == [0, 8, 40]
+    # Prefixes of 3, 6, 11 and 101 shingles, against 6, 21, 66 and 5,151 subsets.
+    assert [boundary(frequency) for frequency in (2, 3, 4, 10**6)] == [0, 8, 20, 20]
 
 
 def test_a_graph_too_large_for_one_task_is_contracted(spark):
