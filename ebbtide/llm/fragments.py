@@ -19,7 +19,7 @@ from ebbtide.llm.texts import Texts, is_space
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CHUNK_BYTES = 4 << 20
-_MEMORY_BYTES = 48 << 20
+_MEMORY_BYTES = 32 << 20
 
 
 def fragment_offsets(texts: Texts) -> np.ndarray:
@@ -53,8 +53,7 @@ class FragmentEncoder:
         self._encode = encode
         self._may_cut = may_cut
         self._memory_bytes = memory_bytes
-        self._fragments = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._forget()
 
     def encode_batches(
         self, batches: Iterator[pa.RecordBatch]
@@ -63,6 +62,9 @@ class FragmentEncoder:
         for batch in batches:
             for rows, texts in Texts.of(batch["text"]).chunks(_CHUNK_BYTES):
                 yield batch["doc_id"][rows], *self.encode(texts)
+                # The allocator would keep every outgrown copy of the remembered fragments.
+                pa.default_memory_pool().release_unused()
+        self._forget()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets. Bytes that are not UTF-8 count as U+FFFD."""
@@ -71,6 +73,11 @@ class FragmentEncoder:
         ids, offsets = from_lists(self._look_up(fragments.dictionary).take(fragments.indices))
         return ids.to_numpy(), offsets[np.searchsorted(cuts, texts.offsets)]
 
+    def _forget(self) -> None:
+        self._fragments = pa.array([], pa.binary())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+        pa.default_memory_pool().release_unused()
+
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         # Frequent fragments are met early, so it is the later half that is forgotten.
         while self._fragments.nbytes + self._ids.nbytes > self._memory_bytes:

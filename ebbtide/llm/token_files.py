@@ -30,7 +30,7 @@ from ebbtide.llm.tokenizing import load_tokenizer
 from ebbtide.operators.frames import broadcast_if_small
 
 BLOCK_TOKENS = 1 << 16
-SHARD_TEXT_BYTES = 128 << 20
+SHARD_TEXT_BYTES = 64 << 20
 # The least that Parquet reads to get at one block.
 _ROW_GROUP_BYTES = 16 << 20
 
