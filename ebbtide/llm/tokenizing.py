@@ -2,13 +2,14 @@
 
 import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from ebbtide.llm.corpus import broadcast_file
 from ebbtide.llm.fragments import FragmentEncoder
@@ -32,9 +33,8 @@ _STEPS_THAT_ALLOW_CUTS = (
     ],
 )
 
-# No fragment holds this, since it would be cut after the letter.
-_SEPARATOR = "q\0"
-_FRAGMENTS_PER_CALL = 64
+# Those steps treat each of these by itself, and keep a run of them together.
+_LATIN_LETTERS = [chr(code) for code in range(0x250) if chr(code).isalpha()]
 
 
 class DocumentTokenizer:
@@ -65,29 +65,25 @@ class DocumentTokenizer:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-
-        def ids_of(strings: list[str]) -> Iterator[list[int]]:
+        spelling = _spelling(tokenizer) if self._may_cut else {}
+        letters = "".join(map(chr, spelling)).replace(" ", "")
+        is_plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
+        split_word = tokenizer.model.tokenize
+
+        def ids_of(string: str) -> list[int]:
+            # Normalising and splitting take most of the library's time, and a word needs neither.
+            if is_plain_word(string):
+                return [token.id for token in split_word(string.translate(spelling))]
+            return tokenizer.encode_batch_fast([string], add_special_tokens=False)[0].ids
+
+        def encode(strings: list[str]) -> pa.Array:
+            ids, offsets = array("i"), [0]
             for string in strings:
-                yield tokenizer.encode_batch_fast([string], add_special_tokens=False)[0].ids
-
-        def one_by_one(texts: list[str]) -> pa.Array:
-            return pa.array(ids_of(texts), pa.list_(pa.int32()))
+                ids.fromlist(ids_of(string))
+                offsets.append(len(ids))
+            return to_lists(np.array(ids, np.int32), np.array(offsets))
 
-        def many_per_call(fragments: list[str]) -> pa.Array:
-            step = _FRAGMENTS_PER_CALL
-            joined = [
-                _SEPARATOR.join(fragments[first : first + step]) + _SEPARATOR
-                for first in range(0, len(fragments), step)
-            ]
-            ids = np.fromiter(chain.from_iterable(ids_of(joined)), np.int32)
-            separates = ids == tokenizer.token_to_id(_SEPARATOR)
-            ends = np.flatnonzero(separates) - np.arange(len(fragments))
-            return to_lists(ids[~separates], np.append(0, ends))
-
-        if not self._may_cut:
-            return FragmentEncoder(one_by_one, may_cut=False)
-        tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        return FragmentEncoder(many_per_call, may_cut=True)
+        return FragmentEncoder(encode, self._may_cut)
 
 
 def load_tokenizer(spark: SparkSession, path: str, end_id: int) -> DocumentTokenizer:
@@ -104,6 +100,19 @@ def load_tokenizer(spark: SparkSession, path: str, end_id: int) -> DocumentToken
     return DocumentTokenizer(definition, end_id, largest + 1, may_cut)
 
 
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model gets to see each Latin letter, and the space before a word."""
+
+    def pieces(text: str) -> list[str]:
+        if tokenizer.normalizer is not None:
+            text = tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    seen = {ord(letter): pieces(letter) for letter in _LATIN_LETTERS}
+    space = {ord(" "): pieces(" a")[0].removesuffix("a")}
+    return {code: found[0] for code, found in seen.items() if len(found) == 1} | space
+
+
 def _steps(part: dict | None) -> list[dict]:
     """The steps of a normaliser or splitter, without the setting that affects only offsets."""
     if part is None:

@@ -58,6 +58,7 @@ def test_the_width_is_the_least_that_holds_the_vocabulary():
 @settings(max_examples=4)
 @given(strategies.lists(TRICKY_TEXT, min_size=100, max_size=100))
 def test_cutting_into_fragments_changes_no_id(spark, name, strings):
+    strings = strings + [f"{char} {char}x A{char}{char}." for char in map(chr, range(0x300))]
     batch = pa.record_batch({"doc_id": range(len(strings)), "text": strings})
     ((_, ids, offsets),) = load_tokenizer(spark, vocabulary_path(name), 7).encode_batches([batch])
     expected = [[*file_encoder(vocabulary_path(name))(string), 7] for string in strings]
