@@ -234,9 +234,8 @@ class Table(VersionedFolder):
         # In date and key order, Parquet's statistics let a lookup skip nearly all of each file.
         order, partitions = self.key, None
         if self.dated_by:
-            # Spark splits a day that is too large for one task, and joins small ones.
-            rows = rows.hint("rebalance", self.dated_by)
-            rows = rows.withColumn(_MONTH, month_index(self.dated_by))
+            # Spark splits a month that is too large for one task, and joins small ones.
+            rows = rows.withColumn(_MONTH, month_index(self.dated_by)).hint("rebalance", _MONTH)
             order, partitions = [_MONTH, self.dated_by, *self.key], _MONTH
         ordered = rows.sortWithinPartitions(*order) if order else rows
         ordered.write.parquet(folder, partitionBy=partitions)
