@@ -12,13 +12,16 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm.corpus import count_parts, shuffle_partitions
 from ebbtide.llm.ragged import from_lists, run_offsets, to_lists
 
-BLOCK_BYTES = 16 << 20
+# A task holds one block in memory at a time, and works through several.
+BLOCK_BYTES = 12 << 20
+_BLOCKS_PER_TASK = 20
 
 
 class Tally(Protocol):
@@ -43,7 +46,9 @@ def map_with_corpus_counts(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The results of ``tally(rows, number of owners)`` for all blocks of ``texts``."""
-    n_blocks = count_parts(texts, block_bytes, shuffle_partitions(texts.sparkSession))
+    least_tasks = shuffle_partitions(texts.sparkSession)
+    n_blocks = count_parts(texts, block_bytes, least_tasks)
+    n_tasks = max(least_tasks, n_blocks // _BLOCKS_PER_TASK)
 
     def ask(block: tuple, rows: pa.Table) -> pa.Table:
         own = tally(rows, n_blocks)
@@ -63,7 +68,7 @@ def map_with_corpus_counts(
         return tally(rows, n_blocks).result(totals.to_numpy(), n_credited)
 
     def grouped(rows: DataFrame, number: str):
-        return rows.repartitionById(n_blocks, number).groupBy(number)
+        return rows.repartitionById(n_tasks, number).groupBy(number)
 
     block_number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
     blocks = grouped(texts.withColumn("block", block_number), "block")
@@ -79,7 +84,8 @@ def map_with_corpus_counts(
 def _answer(questions: pa.Table) -> pa.Table:
     keys, offsets = from_lists(questions["keys"])
     counts, _ = from_lists(questions["counts"])
-    slots = keys.dictionary_encode().indices.to_numpy()
+    # Most keys differ, so sorting them takes a fraction of a hash table's memory.
+    slots = pc.rank(keys, tiebreaker="dense").to_numpy().view(np.int64)
     totals = np.zeros(slots.max() + 1, np.int64)
     np.add.at(totals, slots, counts.to_numpy())
     n_credited = np.zeros(len(questions), np.int64)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from ebbtide.llm import queries
+from ebbtide.llm import jaccard_join, queries
 from ebbtide.llm.components import connected_components
 from ebbtide.llm.jaccard_join import (
     JoinSettings,
@@ -55,6 +55,13 @@ def test_no_link_is_lost_wherever_the_boundary_lies(spark, boundary, width, perc
     assert_same_rows(members, [(key, len(own), first_with[own]) for key, own in sets.items()])
 
 
+def test_a_flood_of_near_copies_is_settled_through_leaders_alone(spark, monkeypatch):
+    monkeypatch.delattr(jaccard_join, "_compare_in_tiles")
+    rows = [(seed, edited(prose(1, 120), seed, seed % 2)) for seed in range(4000)]
+    found = similarity_components(documents(spark, rows))
+    assert_same_rows(found.groupBy("component_id").count(), [(0, 4000)])
+
+
 def test_links_are_counted_per_row_with_copies_included(spark):
     short, middle, long = "a b c d e f g", "a b c d e f g h", "a b c d e f g h i"
     rows = [(1, short), (2, short), (3, middle), (4, long), (5, "alone"), (6, ""), (None, short)]
