@@ -70,8 +70,8 @@ def test_the_summary_accounts_for_every_staged_row(example):
 
 def test_every_check_notices_the_damage_it_is_meant_for(example):
     def checks(customers, transactions):
-        counts = validation.audit_counts(example.raw_transactions, customers, transactions)
-        return validation.cleaning_checks(counts)
+        events = validation.staged_events(example.raw_transactions)
+        return validation.cleaning_checks(validation.audit_counts(events, customers, transactions))
 
     sound = by_key(checks(example.customers, example.transactions), "check_name", "passed")
     assert len(sound) == 6 and all(sound.values())
