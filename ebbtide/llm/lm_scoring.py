@@ -180,6 +180,8 @@ class _Occurrences:
             (places, items.indices.to_numpy(), offsets)
             for places, (items, offsets) in zip(renumbered, encoded)
         ]
+        # The allocator would keep the hash tables for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
     def counts(self, counted: np.ndarray) -> np.ndarray:
         """How often each distinct item occurs in the texts marked as ``counted``."""
