@@ -3,7 +3,7 @@
 A text is split by a pattern, and every match is encoded through a ``PrefixTable``. A task encodes
 the matches that are new to it in sorted order, so that neighbours share the entries of their
 common prefix. Nothing is shuffled. There are no special tokens. What counts as a letter or a
-digit follows the Unicode version of the ``regex`` library.
+digit follows the Unicode version of the ``tokenizers`` library, which ``tiktoken`` shares.
 
 In all functions a null text or null list of ids is empty, every row gives one row whatever its
 id, other columns are ignored, and an empty table gives an empty result.
@@ -18,6 +18,8 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from ebbtide.llm.corpus import broadcast_file, id_and_text
 from ebbtide.llm.fragments import SPLIT_PATTERN, FragmentEncoder, fragment_offsets
@@ -26,6 +28,8 @@ from ebbtide.llm.ragged import from_binary, from_lists, to_binary, to_lists
 from ebbtide.llm.texts import Texts
 
 _ENCODED = "doc_id long, ids array<int>"
+# No version of Unicode will ever make this a character.
+_NEVER_ASSIGNED = "\uffff"
 
 
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -97,7 +101,7 @@ class Codec:
 
     def encode(self, strings: list[str]) -> pa.Array:
         """The ids of each string. A match that is a token itself is that token."""
-        matches = [[match[0] for match in self._pattern.finditer(string)] for string in strings]
+        matches = self._split(strings)
         ids = {}
         for match in sorted(set(chain.from_iterable(matches))):
             if (data := match.encode()) in self._ranks:
@@ -135,6 +139,17 @@ class Codec:
         middle = self.encode([changed.decode()]).flatten().to_numpy()
         return np.concatenate((ids[:before], middle, ids[after:]))
 
+    def _split(self, strings: list[str]) -> list[list[str]]:
+        """The matches in each string. Characters that only ``regex`` knows match as unassigned."""
+        find = self._pattern.finditer
+        masks = dict.fromkeys(map(ord, _unassigned(strings)), _NEVER_ASSIGNED)
+        if not masks:
+            return [[match[0] for match in find(string)] for string in strings]
+        return [
+            [string[match.start() : match.end()] for match in find(string.translate(masks))]
+            for string in strings
+        ]
+
     def _spell(self, ids: pa.Array | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         tokens = self._tokens.take(ids)
         if tokens.null_count:
@@ -142,6 +157,11 @@ class Codec:
         return from_binary(tokens)
 
 
+def _unassigned(strings: list[str]) -> str:
+    """The distinct characters of the strings that the tokenizers' Unicode tables lack."""
+    return Replace(Regex(r"\P{Cn}+"), "").normalize_str("".join(set("".join(strings))))
+
+
 def _id_and_ids() -> list:
     return [F.col("doc_id").cast("long"), F.col("ids").cast("array<int>")]
 

@@ -58,6 +58,13 @@ def test_long_runs_and_many_scripts(name):
     assert found == list(map(rank_encoder(name), strings))
 
 
+def test_characters_of_the_newest_unicode_versions_split_as_they_do_in_tiktoken(codec):
+    # Letters and digits of Unicode 16, of later versions, and a code point that is never assigned.
+    recent = "\u1c89\U00010d40\u088f\ua7ce\U00010940\U00011de0\U000323b0\uffff"
+    strings = [f"a{character}'s 1{character}'t ({character})." for character in recent]
+    assert codec.encode(strings).to_pylist() == list(map(rank_encoder(), strings))
+
+
 @given(TRICKY_TEXT, strategies.integers(0, 45), strategies.integers(0, 6), TRICKY_TEXT)
 def test_an_edit_gives_the_ids_of_the_edited_text(codec, text, start, length, replacement):
     encode = rank_encoder()
