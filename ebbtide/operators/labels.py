@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide import defaults
-from ebbtide.operators.features import last_transaction
+from ebbtide.functions.order_keys import order_key
+from ebbtide.operators.features import TRANSACTION_ORDER
 from ebbtide.operators.frames import listed, stack
 from ebbtide.operators.subscriptions import by_billing_day, is_purchase
 from ebbtide.operators.validation import rows_per_key
@@ -97,12 +98,13 @@ def _purchase_days(transactions: DataFrame, first_day: Column, last_day: Column)
 
     All days before ``first_day`` count as the day before it, so the range bounds a customer's rows.
     """
+    order = order_key(transactions, TRANSACTION_ORDER)
     return (
         transactions.where(F.col("transaction_date") <= last_day)
         .groupBy("msno", F.greatest("transaction_date", first_day - 1).alias("day"))
         .agg(
-            last_transaction()["membership_expire_date"].alias("expire_date"),
-            last_transaction()["is_auto_renew"].alias("is_auto_renew"),
+            F.max_by("membership_expire_date", order).alias("expire_date"),
+            F.max_by("is_auto_renew", order).alias("is_auto_renew"),
             F.max(F.when(is_purchase(), F.col("membership_expire_date"))).alias("until"),
         )
         .withColumnRenamed("day", "transaction_date")

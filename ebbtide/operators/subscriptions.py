@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ebbtide import defaults
 from ebbtide.functions.dates import date_literals, each_month, month_index, month_start
+from ebbtide.functions.order_keys import order_key
 from ebbtide.functions.rounding import money_ratio
 
 # Of a customer's events, the greatest by these columns is the latest. Null is lowest.
@@ -58,8 +59,11 @@ def subscription_value(
 
 
 def _latest_event(value: DataFrame, *keys: str) -> DataFrame:
-    latest = value.groupBy(*keys).agg(F.max(F.struct(*EVENT_ORDER)).alias("latest"))
-    return latest.select(*keys, "latest.*")
+    latest = [
+        F.max_by(name, order_key(value, EVENT_ORDER[:place])).alias(name)
+        for place, name in enumerate(EVENT_ORDER, 1)
+    ]
+    return value.groupBy(*keys).agg(*latest)
 
 
 def _runs_between(first_day: Column | date, last_day: Column | date) -> Column:
@@ -99,10 +103,10 @@ def active_at_month_ends(value: DataFrame, first_month: date, last_month: date)
 
 def merge_billing_days(days: DataFrame) -> DataFrame:
     """Combine the ``billing_days`` of separate sets of events into those of all the events."""
-    latest = F.max(F.struct("membership_expire_date", "monthly_value"))
+    within_day = order_key(days, EVENT_ORDER[1:])
     return days.groupBy("msno", "transaction_date").agg(
         F.max("membership_expire_date").alias("membership_expire_date"),
-        latest["monthly_value"].alias("monthly_value"),
+        F.max_by("monthly_value", within_day).alias("monthly_value"),
         F.sum("n_events").alias("n_events"),
         F.sum("day_value").alias("day_value"),
     )

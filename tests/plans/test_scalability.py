@@ -96,6 +96,20 @@ def test_no_task_is_overloaded_and_nothing_is_crossed_or_sent_to_python(spark, s
     assert not any(slow in names for slow in ("Cartesian", "NestedLoop", "Python"))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        labels.renewal_gap_labels,
+        revenue.active_subscriptions,
+        revenue.daily_mrr_series,
+        revenue.mrr_monthly,
+    ],
+)
+def test_the_latest_events_are_found_without_sorting_all_events(spark, skewed_dir, capsys, query):
+    query(spark, skewed_dir).explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+
+
 def test_the_cutoff_reaches_the_scan_and_unused_columns_are_not_read(spark, skewed_dir, capsys):
     revenue.active_subscriptions(spark, skewed_dir).explain("formatted")
     details = dict(line.partition(": ")[::2] for line in capsys.readouterr().out.splitlines())
