@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -52,7 +53,28 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
 
     A larger table is left to a shuffle join, whose hot partitions adaptive execution splits.
     """
-    texts = [name for name, sql_type in lookup.dtypes if sql_type == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(lookup.columns) + 1)
-    size = lookup.select(sum_or_zero(row_bytes)).first()[0]
+    rows = lookup.select(F.struct("*").alias("row"))
+    size = rows.select(sum_or_zero(_bytes_of(F.col("row"), lookup.schema))).first()[0]
     return F.broadcast(lookup) if size <= max_bytes else lookup
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About what a value takes in memory: a slot of eight bytes, and whatever it holds."""
+    slot = F.lit(8).cast("long")
+
+    def of_all(items: Column, item_kind: DataType) -> Column:
+        return F.aggregate(items, slot, lambda total, item: total + _bytes_of(item, item_kind))
+
+    match kind:
+        case StringType() | BinaryType():
+            held = F.octet_length(value)
+        case StructType():
+            held = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+        case ArrayType():
+            held = of_all(value, kind.elementType)
+        case MapType():
+            keys, values = F.map_keys(value), F.map_values(value)
+            held = of_all(keys, kind.keyType) + of_all(values, kind.valueType)
+        case _:
+            return slot
+    return F.coalesce(slot + held, slot)
