@@ -15,13 +15,7 @@ _STARTUP_SETTINGS = {
 }
 
 # Results never depend on these; a session that the caller brings works as well.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+RECOMMENDED_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 MAX_CONCURRENT_ACTIONS = 8
 

@@ -1,12 +1,21 @@
 """Start a stream whose micro-batches are applied to warehouse tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbtide.warehouse import Warehouse
 
+# State has a row per customer, so it lies on the executors' disks rather than on their heaps.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_stream(
     rows: DataFrame,
@@ -18,13 +27,29 @@ def start_stream(
     """Hand each batch's new or changed rows, and its number, to ``apply_batch``.
 
     With an ``interval`` such as ``"5 minutes"`` the stream runs until it is stopped. Without one
-    it ends when it has caught up, and resumes from there when it is started again.
+    it ends when it has caught up, and resumes from there when it is started again. State is kept
+    in RocksDB, unless the session or the stream's checkpoint names another store.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.path(f"stream_checkpoints/{name}"))
         .trigger(**trigger)
         .foreachBatch(apply_batch)
-        .start()
     )
+    # A stream copies the session's settings as it starts.
+    with _unless_chosen(rows.sparkSession, STATE_STORE_SETTINGS):
+        return writer.start()
+
+
+@contextmanager
+def _unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of the settings that the session leaves open."""
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)

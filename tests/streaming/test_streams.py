@@ -11,6 +11,7 @@ from ebbtide.plans.sql import statement
 from ebbtide.sources.staged import stream_staged
 from ebbtide.streaming import billing
 from ebbtide.streaming.deliveries import follow_deliveries
+from ebbtide.streaming.runner import STATE_STORE_SETTINGS
 from tests import messy_data
 from tests.comparison import assert_matches_sql, by_key
 from tests.faults import stopped_before_committing
@@ -77,6 +78,15 @@ def test_changing_the_status_date_and_back_never_mixes_the_two(spark, warehouse,
     assert status_on(date(2017, 1, 31)) == january
 
 
+def test_state_lies_in_rocksdb_and_the_session_stays_as_it_was(spark, warehouse, example):
+    raw = billing.billing_rows(spark, example.data_dir)
+    stream = billing.follow_subscription_state(raw, warehouse)
+    assert all(spark.conf.get(name, None) is None for name in STATE_STORE_SETTINGS)
+    stream.awaitTermination()
+    (state,) = stream.lastProgress.stateOperators
+    assert state.customMetrics["rocksdbPutCount"] >= state.numRowsUpdated > 0
+
+
 def test_cancellation_alerts(warehouse, play_bills, messy, messy_dir):
     table = "cancellation_alerts"
     play_bills(lambda raw: billing.follow_cancellations(raw, messy.scores, warehouse), table)
