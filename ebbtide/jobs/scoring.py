@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.jobs.reporting import report, time_stamp
 from ebbtide.ml import evaluation
-from ebbtide.ml.model import ChurnModel, ModelSettings, train, training_split
+from ebbtide.ml.model import ChurnModel, ModelSettings, grow_forest, train, training_split
 from ebbtide.operators import risk
 from ebbtide.operators.validation import require_none, rows_per_key
 from ebbtide.session import checkpoint, run_together
@@ -50,21 +50,24 @@ def model_quality(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.read.parquet(f"{_model_folder(warehouse)}/quality")
 
 
-def _report_quality(model: ChurnModel, scored: DataFrame, folder: str) -> None:
+def _report_quality(scored: DataFrame, folder: str) -> None:
     quality = evaluation.holdout_evaluation(scored, scored.where("split_name = 'test'"))
     quality.write.parquet(f"{folder}/quality")
     stored = scored.sparkSession.read.schema(quality.schema).parquet(f"{folder}/quality")
     report("held-out quality", stored)
     report("held-out class", evaluation.per_class_report(stored))
-    report("importance", model.forest.importances())
 
 
 def _train_and_apply(warehouse: Warehouse, settings: ModelSettings) -> tuple[ChurnModel, DataFrame]:
+    """The forest votes once on every customer, which serves both to calibrate and to score."""
     features = warehouse.read("customer_features")
     split = training_split(features, settings)
-    model = train(split, settings)
-    columns = ("msno", "is_churn", "split_name", "churn_prob", "risk_score")
-    return model, checkpoint(model.score(split.with_unlabeled(features)).select(*columns))
+    forest = grow_forest(split, settings)
+    columns = ("msno", "is_churn", "split_name", "forest_prob")
+    votes = checkpoint(forest.vote(split.with_unlabeled(features)).select(*columns))
+    held_back = votes.where("split_name = 'calibration'")
+    model = ChurnModel.calibrated_on(forest, held_back, settings.calibration)
+    return model, model.score_votes(votes).drop("forest_prob")
 
 
 def _publish(
@@ -83,7 +86,8 @@ def _publish(
             warehouse.spark,
             lambda: _check_scores(warehouse, written),
             lambda: model.save(warehouse.spark, folder),
-            lambda: _report_quality(model, scored, folder),
+            lambda: _report_quality(scored, folder),
+            lambda: report("importance", model.forest.importances()),
         )
 
 
