@@ -32,25 +32,34 @@ _WINDOWS_AT_ONCE = 4096
 
 @dataclass(frozen=True)
 class MixingSettings:
-    """The lengths of the contexts in bytes, and the size of their table, ``2 ** table_bits``.
+    """The lengths of the contexts in bytes, and the size of a table, ``2 ** table_bits``.
 
-    The table is broadcast and takes 8 bytes per slot, whatever the size of the corpus.
+    A table takes 8 bytes per slot, and there is one for every ``shard_windows`` distinct windows
+    of the training texts.
     """
 
     orders: tuple[int, ...] = (0, 1, 2, 3, 4)
     table_bits: int = 22
+    shard_windows: int = 1 << 17
 
     def __post_init__(self):
         if not self.orders or not all(0 <= order <= 7 for order in self.orders):
             raise ValueError("orders must be from 0 to 7")
         if not 8 <= self.table_bits <= 26:
             raise ValueError("table_bits must be from 8 to 26")
+        if self.shard_windows < 1:
+            raise ValueError("shard_windows must be positive")
 
     @property
     def history(self) -> int:
         """How many bytes before its own a window holds."""
         return max(self.orders)
 
+    @property
+    def long_orders(self) -> set[int]:
+        """The orders whose contexts are counted in one table each, rather than in all."""
+        return {order for order in self.orders if order >= self.history - 1}
+
 
 def windows_of(texts: Texts, history: int) -> tuple[np.ndarray, np.ndarray]:
     """The window of every byte of every text and of its end, and the offsets of the texts."""

@@ -4,20 +4,24 @@ Exploding the documents and joining them with their counts would shuffle a row p
 put all occurrences of a frequent key into one task. Here the documents are dealt into blocks of
 bounded size. A block counts its own keys and sends each owner one message with that owner's share
 of them. The owner adds up and answers with the totals in the same order, so keys travel only one
-way, and the most frequent key costs one entry per block.
+way, and the most frequent key costs one entry per block. Values from a table of any size reach the
+blocks in the same way.
 """
 
-from collections.abc import Callable
-from typing import Protocol
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ebbtide.llm.corpus import count_parts, shuffle_partitions
 from ebbtide.llm.ragged import from_lists, run_offsets, to_lists
+from ebbtide.llm.texts import salted
+from ebbtide.operators.frames import stack
 
 # A task holds one block in memory at a time, and works through several.
 BLOCK_BYTES = 12 << 20
@@ -38,12 +42,24 @@ class Tally(Protocol):
         """
 
 
+class Lookup(NamedTuple):
+    """A ``table`` of bigint keys and float values, and the distinct keys ``wanted`` by a block.
+
+    The table must have each of those keys. The tally's ``result`` gets a third argument: a function
+    from just those keys, in any order, to their values.
+    """
+
+    table: DataFrame
+    wanted: Callable[[pa.Table], np.ndarray]
+
+
 def map_with_corpus_counts(
     texts: DataFrame,
     tally: Callable[[pa.Table, int], Tally],
     key_type: str,
     schema: str,
     block_bytes: int = BLOCK_BYTES,
+    lookup: Lookup | None = None,
 ) -> DataFrame:
     """The results of ``tally(rows, number of owners)`` for all blocks of ``texts``."""
     least_tasks = shuffle_partitions(texts.sparkSession)
@@ -63,11 +79,16 @@ def map_with_corpus_counts(
         )
 
     def finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        totals, _ = from_lists(answers.sort_by("owner")["totals"])
-        n_credited = int(answers["n_credited"].to_numpy().sum())
-        return tally(rows, n_blocks).result(totals.to_numpy(), n_credited)
-
-    def grouped(rows: DataFrame, number: str):
+        answers = answers.sort_by("owner")
+        totals, _ = from_lists(answers["totals"])
+        n_credited = pc.sum(answers["n_credited"], min_count=0).as_py()
+        result = partial(tally(rows, n_blocks).result, totals.to_numpy(), n_credited)
+        if "values" not in answers.column_names:
+            return result()
+        values, _ = from_lists(answers["values"])
+        return result(lambda keys: values.to_numpy()[np.argsort(_asking_order(keys, n_blocks))])
+
+    def grouped(rows: DataFrame, number: str) -> GroupedData:
         return rows.repartitionById(n_tasks, number).groupBy(number)
 
     block_number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
@@ -78,9 +99,63 @@ def map_with_corpus_counts(
     answers = grouped(questions, "owner").applyInArrow(
         _answer, "block int, owner int, totals array<long>, n_credited long"
     )
+    if lookup is not None:
+        answers = stack([answers, _looked_up(lookup, blocks, n_blocks, grouped)])
     return blocks.cogroup(grouped(answers, "block")).applyInArrow(finish, schema)
 
 
+def _looked_up(
+    lookup: Lookup,
+    blocks: GroupedData,
+    n_owners: int,
+    grouped: Callable[[DataFrame, str], GroupedData],
+) -> DataFrame:
+    """Per block and owner, the ``values`` of the keys that the block wants from that owner."""
+    table, wanted = lookup
+
+    def ask(block: tuple, rows: pa.Table) -> pa.Table:
+        keys = wanted(rows)
+        keys = keys[_asking_order(keys, n_owners)]
+        owners = _owners(keys, n_owners)
+        offsets = run_offsets(owners)
+        return pa.table(
+            {
+                "block": pa.repeat(block[0], len(offsets) - 1),
+                "owner": owners[offsets[:-1]],
+                "keys": to_lists(keys, offsets),
+            }
+        )
+
+    def with_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("owner", pa.array(_owners(batch["key"].to_numpy(), n_owners)))
+
+    questions = blocks.applyInArrow(ask, "block int, owner int, keys array<long>")
+    entries = table.toDF("key", "value").mapInArrow(with_owners, "key long, value float, owner int")
+    return (
+        grouped(questions, "owner")
+        .cogroup(grouped(entries, "owner"))
+        .applyInArrow(_look_up, "block int, owner int, values array<float>")
+    )
+
+
+def _owners(keys: np.ndarray, n_owners: int) -> np.ndarray:
+    return (salted(keys.view(np.uint64), 0) % n_owners).astype(np.int32)
+
+
+def _asking_order(keys: np.ndarray, n_owners: int) -> np.ndarray:
+    by_key = np.argsort(keys)
+    return by_key[np.argsort(_owners(keys[by_key], n_owners), kind="stable")]
+
+
+def _look_up(questions: pa.Table, entries: pa.Table) -> pa.Table:
+    keys, offsets = from_lists(questions["keys"])
+    values = entries["value"].take(pc.index_in(keys, entries["key"])).combine_chunks()
+    if values.null_count:
+        raise KeyError("a block wants a key that the table lacks; did the input change?")
+    return questions.select(["block", "owner"]).append_column("values", to_lists(values, offsets))
+
+
 def _answer(questions: pa.Table) -> pa.Table:
     keys, offsets = from_lists(questions["keys"])
     counts, _ = from_lists(questions["counts"])

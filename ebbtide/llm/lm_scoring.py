@@ -1,32 +1,29 @@
 """The probability of every text under a context-mixing model and a word model of the corpus.
 
 Both models learn from all training documents, with A to Z in lower case. For the mixing model,
-their byte windows are counted in a table. Its rows fill the hashed bit predictors. Shards of it
-then train the mixer online, side by side, and their parameters are averaged. The model is fixed
-before any text is scored, so a score depends neither on held-out texts nor on row order.
+every distinct byte window is priced once (``window_costs``). Blocks of documents then fetch the
+counts of their words and the costs of their windows from tables that grow with the corpus. The
+models are fixed by then, so a score depends neither on held-out texts nor on row order.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.llm.context_mixing import Mixer, MixingSettings, bit_contexts, windows_of
+from ebbtide.llm.context_mixing import MixingSettings, windows_of
 from ebbtide.llm.corpus import text_bytes
-from ebbtide.llm.counting import map_with_corpus_counts
+from ebbtide.llm.counting import Lookup, map_with_corpus_counts
 from ebbtide.llm.ragged import offsets_of, row_sums, to_binary
 from ebbtide.llm.texts import Texts, is_space
+from ebbtide.llm.window_costs import window_costs
 from ebbtide.operators.frames import sum_or_zero
 from ebbtide.session import checkpoint
 
-# About how many distinct windows a task holds while it counts or learns.
-_TASK_WINDOWS = 1 << 19
-
 
 def score_documents(
     docs: DataFrame, held_out: Column, settings: MixingSettings = MixingSettings()
@@ -48,13 +45,14 @@ def score_documents(
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         text_bytes().alias("text"),
     )
-    table, parameters = fit_mixing_model(texts.where("NOT held_out"), settings)
-    tally = partial(_Block, table=table, settings=settings, parameters=parameters)
+    wanted = partial(_distinct_windows, history=settings.history)
+    costs = Lookup(window_costs(texts, settings), wanted)
+    tally = partial(_Block, history=settings.history)
     schema = """
         doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double,
         n_credited long, n_bytes long, bits double
     """
-    scored = checkpoint(map_with_corpus_counts(texts, tally, "binary", schema))
+    scored = checkpoint(map_with_corpus_counts(texts, tally, "binary", schema, lookup=costs))
     train_tokens, vocabulary = scored.select(
         sum_or_zero(F.when(~F.col("held_out"), F.col("n_tokens"))), sum_or_zero("n_credited")
     ).first()
@@ -71,91 +69,11 @@ def score_documents(
     )
 
 
-def fit_mixing_model(texts: DataFrame, settings: MixingSettings) -> tuple[Broadcast, np.ndarray]:
-    """The table of bit counts and the parameters of a ``Mixer``, from a binary ``text`` column."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _count_windows(batches, settings.history)
-
-    windows = checkpoint(
-        texts.select("text")
-        .mapInArrow(count, "window long, count long")
-        .groupBy("window")
-        .agg(F.sum("count").alias("count"))
-    )
-    # A shard has all of the at most 256 windows of a context, and so its whole distribution.
-    n_shards = windows.count() // _TASK_WINDOWS + 1
-    context = F.col("window").bitwiseAND((1 << 8 * settings.history) - 1)
-    shards = (
-        windows.withColumn("shard", F.pmod(F.xxhash64(context), F.lit(n_shards)).cast("int"))
-        .repartitionById(n_shards, "shard")
-        .groupBy("shard")
-    )
-    table = texts.sparkSession.sparkContext.broadcast(_bit_counts(shards, settings))
-
-    def learn(shard: pa.Table) -> pa.Table:
-        windows, counts = _columns(shard.sort_by("window"))
-        mixer = Mixer(table.value, settings)
-        mixer.learn(windows, counts)
-        return pa.table({"weight": [float(counts.sum())], "parameters": [mixer.parameters]})
-
-    averages = (
-        shards.applyInArrow(learn, "weight double, parameters array<float>")
-        .select("weight", F.posexplode("parameters").alias("place", "value"))
-        .groupBy("place")
-        .agg(F.expr("sum(weight * value) / sum(weight) AS value"))
-        .toArrow()
-    )
-    parameters = Mixer(table.value, settings).parameters
-    parameters[averages["place"].to_numpy()] = averages["value"].to_numpy()
-    return table, parameters
-
-
-def _bit_counts(shards, settings: MixingSettings) -> np.ndarray:
-    """How many zeros and ones fall into each slot. At most one row per counter is collected."""
-    table = np.zeros((2, 1 << settings.table_bits), np.float32)
-    n_counters = table.size
-
-    def count(shard: pa.Table) -> pa.Table:
-        totals = np.zeros(n_counters, np.int64)
-        for batch in shard.to_batches(max_chunksize=1 << 14):
-            windows, counts = _columns(batch)
-            bits, _, slots = bit_contexts(windows, settings)
-            for row in slots:
-                np.add.at(totals, bits << settings.table_bits | row, np.repeat(counts, 8))
-        used = np.flatnonzero(totals)
-        return pa.table({"counter": used.astype(np.int32), "total": totals[used]})
-
-    totals = (
-        shards.applyInArrow(count, "counter int, total long")
-        .groupBy("counter")
-        .agg(F.sum("total").cast("float").alias("total"))
-        .toArrow()
-    )
-    table.ravel()[totals["counter"].to_numpy()] = totals["total"].to_numpy()
-    return table
-
-
-def _columns(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return rows["window"].to_numpy().view(np.uint64), rows["count"].to_numpy()
-
-
-def _count_windows(batches: Iterator[pa.RecordBatch], history: int) -> Iterator[pa.RecordBatch]:
-    def added_up(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        groups = pa.Table.from_batches(parts).group_by("window", use_threads=False)
-        sums = groups.aggregate([("count", "sum")])
-        return pa.table({"window": sums["window"], "count": sums["count_sum"]}).to_batches()
-
-    held = []
-    for batch in batches:
-        for _, texts in Texts.of(batch["text"]).chunks():
-            windows, counts = np.unique(windows_of(texts.lowered(), history)[0], return_counts=True)
-            held.append(pa.record_batch({"window": windows.view(np.int64), "count": counts}))
-            if sum(map(len, held)) >= 4 * _TASK_WINDOWS:
-                yield from added_up(held)
-                held = []
-    if held:
-        yield from added_up(held)
+def _distinct_windows(rows: pa.Table, history: int) -> np.ndarray:
+    chunks = (windows_of(texts.lowered(), history) for _, texts in Texts.of(rows["text"]).chunks())
+    distinct = pa.chunked_array(pc.unique(windows) for windows, _ in chunks).unique()
+    pa.default_memory_pool().release_unused()
+    return distinct.to_numpy().view(np.int64)
 
 
 def _tokens(texts: Texts) -> tuple[pa.Array, np.ndarray]:
@@ -201,17 +119,9 @@ class _Occurrences:
 class _Block:
     """The tokens of one block of documents, and its scores once their corpus counts are known."""
 
-    def __init__(
-        self,
-        rows: pa.Table,
-        n_owners: int,
-        table: Broadcast,
-        settings: MixingSettings,
-        parameters: np.ndarray,
-    ):
+    def __init__(self, rows: pa.Table, n_owners: int, history: int):
         self._rows = rows
-        self._history = settings.history
-        self._mixer = Mixer(table.value, settings, parameters)
+        self._history = history
         self._texts = [texts.lowered() for _, texts in Texts.of(rows["text"]).chunks()]
         self._tokens = _Occurrences(map(_tokens, self._texts))
 
@@ -228,11 +138,14 @@ class _Block:
         """How often each key occurs in the block's training texts."""
         return self._tokens.counts(~self._rows["held_out"].to_numpy())[self._order]
 
-    def result(self, totals: np.ndarray, n_credited: int) -> pa.Table:
+    def result(
+        self, totals: np.ndarray, n_credited: int, costs_of: Callable[[np.ndarray], np.ndarray]
+    ) -> pa.Table:
         """Per document, the sums from which its scores follow."""
         counts = np.empty_like(totals)
         counts[self._order] = totals
         windows = _Occurrences(windows_of(texts, self._history) for texts in self._texts)
+        costs = costs_of(windows.distinct.to_numpy().view(np.int64))
         return pa.table(
             {
                 "doc_id": self._rows["doc_id"],
@@ -242,6 +155,6 @@ class _Block:
                 "log_counts": self._tokens.sums(np.log10(counts + 1), np.float64),
                 "n_credited": n_credited * (np.arange(len(self._rows)) == 0),
                 "n_bytes": windows.lengths,
-                "bits": windows.sums(self._mixer.costs(windows.distinct.to_numpy()), np.float64),
+                "bits": windows.sums(costs, np.float64),
             }
         )

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from ebbtide.llm import queries
 from ebbtide.llm.context_mixing import Mixer, MixingSettings, bit_contexts, windows_of
 from ebbtide.llm.lm_scoring import score_documents
+from ebbtide.llm.window_costs import window_costs
 from tests.comparison import assert_same_rows, by_key
 from tests.llm.brute_force import word_model
 from tests.llm.samples import ODD_ROWS, documents, odd_documents, prose, table_rows, texts_of
+from tests.samples import frame
 
 SMALL = MixingSettings(table_bits=16)
 WORD_MODEL = ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score")
@@ -76,6 +78,34 @@ def test_scores_rank_texts_and_depend_on_neither_held_out_rows_nor_layout(spark)
     assert second == {doc_id: first[doc_id] for doc_id in second}
 
 
+def test_shards_and_their_copies_price_every_window_once_and_as_one_distribution(spark):
+    # Made-up bytes that continue a few known contexts in every possible way.
+    histories = [b"a ka", b"lomi", b" suk"]
+    probes = [history + bytes([byte]) for history in histories for byte in range(256)]
+    rows = [(False, prose(1, 40).encode()), *[(True, probe) for probe in probes]]
+    texts = frame(spark, "held_out boolean, text binary", rows)
+    priced = window_costs(texts, MixingSettings(table_bits=14, shard_windows=100)).collect()
+    bits = dict(priced)
+    assert len(bits) == len(priced) > 1200
+    for history in histories:
+        continued = {probe.lower() for probe in probes if probe.startswith(history)}
+        # Capitals never occur, and the little that the model leaves for them is missing.
+        assert 0.9 < sum(2 ** -bits[int.from_bytes(each, "little")] for each in continued) < 1
+
+
+def test_the_model_grows_beyond_what_one_table_can_hold(spark):
+    syllables = " ".join(first + second for first in "bdgklmnprstv" for second in "aeiou")
+    vocabulary, chance = prose(0, 400, syllables).split(), random.Random(0)
+    docs = documents(spark, [(at, " ".join(chance.choices(vocabulary, k=900))) for at in range(9)])
+
+    def held_out_bits(shard_windows):
+        settings = MixingSettings(orders=(0, 3, 4), table_bits=12, shard_windows=shard_windows)
+        scored = score_documents(docs, F.col("doc_id") == 0, settings)
+        return by_key(scored, "doc_id", "bits_per_byte")[0]
+
+    assert held_out_bits(shard_windows=400) < 0.8 * held_out_bits(shard_windows=10**9)
+
+
 def test_without_training_rows_every_byte_costs_eight_bits(spark):
     (row,) = score_documents(documents(spark, [(1, "a b")]), F.lit(True), SMALL).collect()
     assert row[2:6] == (3, 0, 0, 0) and row.bits_per_byte == pytest.approx(8)
