@@ -3,7 +3,15 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.samples import ODD_ROWS, documents, edited, odd_documents, prose
+from tests.comparison import assert_same_rows
+from tests.llm.samples import (
+    ODD_ROWS,
+    documents,
+    edited,
+    odd_documents,
+    prose,
+    with_clashing_columns,
+)
 
 CLEAN = [(100 + seed, prose(100 + seed, 120), "ka", "web") for seed in range(20)]
 CLEAN += [(200 + seed, prose(seed, 120, "zy wx gh öb uf"), "zy", "web") for seed in range(20)]
@@ -30,6 +38,24 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path):
     assert docs.where("start = 0").count() == len(ids)
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_rules", [6, 8, 8, 9, None]),
+        ("language_id", [4, 5, 6, 7, 8, 8, 9, None]),
+        ("exact_dedup", [2, 3, 4, 5, 6, 7, 9, -10, None]),
+        ("jaccard_join", [1, 2, 3, 4, 6, 7, 8, 8, -10, None]),
+        ("packing", [doc_id for doc_id, _ in ODD_ROWS]),
+    ],
+)
+def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_cleaned(spark, name, ids):
+    labelled = [(*row, "ka") for row in ODD_ROWS if row[0] != 9]
+    docs = with_clashing_columns(documents(spark, [*labelled, (9, dict(ODD_ROWS)[9])]))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    firsts = result.where("start = 0") if name == "packing" else result
+    assert_same_rows(firsts.select("doc_id"), zip(ids))
+
+
 def test_without_language_labels_no_document_is_rejected_for_its_language(spark):
     docs = documents(spark, [row[:2] for row in CLEAN])
     assert corpus_pipeline.language_id(spark, docs, "").count() == len(CLEAN)
