@@ -20,28 +20,45 @@ from ebbtide.session import scratch_folder, start_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and the outliers of each language and source."""
+    """Drop short and repetitive documents, and the outliers of each language and source.
+
+    A null or empty text goes. A null language or source is a group like any other, and repeated
+    rows share their verdict.
+    """
     return keep_good_documents(docs)
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not mostly in one of the languages that the corpus labels."""
+    """Drop the documents that are not mostly in one of the languages that the corpus labels.
+
+    A null or empty text goes, like any without a letter. A row without a label is judged like the
+    others, and repeated rows share their verdict. Without any label, everything is kept.
+    """
     model = train_language_model(docs)
     return keep_identified(docs, model) if model.languages else docs
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the document with the largest id."""
+    """Of identical texts, keep the document with the largest id.
+
+    A null text equals the empty one, a null id is the smallest, and of tied rows one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def jaccard_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar texts, keep the document with the smallest id."""
+    """Of each group of similar texts, keep the document with the smallest id.
+
+    A row without words or without an id is similar to none. Rows of one id stay or go together.
+    """
     return drop_near_copies(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into sequences of token ids, each with a checksum."""
+    """Cut the documents into sequences of token ids, each with a checksum.
+
+    A null or empty text is the end id alone. Rows with a null or repeated id are all packed.
+    """
     return training_sequences(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -57,10 +74,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequences made of the documents in ``sf_dir``.
 
-    Odd rows are treated as each stage's operator says: a null or empty text goes in the first
-    stage, repeated rows become one in the third, a row without an id has no near copies, further
-    columns pass unchanged up to packing, and an empty table gives no sequences. Without any
-    language label there is nothing to judge by, and the second stage keeps everything.
+    Every stage reads whole texts of any length, and gives an empty result for an empty table.
+    Further columns, whatever their names, pass unchanged up to packing, which ignores them.
     """
     folder = scratch_folder(spark)
     docs = read_table(spark, sf_dir)
