@@ -1,9 +1,10 @@
-"""The article of every web page, found through the template that its host's pages share.
+"""The article of every web page, found through the template of its host and layout.
 
 The occurrence vectors of the tokens are never built. Each is represented by a sum of hashes, one
 per page, which Spark adds up like any other aggregate, so a host may have any share of the pages.
-Only a host's frequent tokens meet in one task, and they are at most ``1 / min_share`` times as
-many as those of its average page. The pages are not shuffled while the templates can be broadcast.
+One task gets the frequent paths of one layout and the texts that never fail to come with them, so
+it grows with the template and not with the number of pages. The pages are not shuffled while the
+templates can be broadcast.
 """
 
 import json
@@ -11,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.llm.corpus import text_bytes
@@ -19,8 +20,10 @@ from ebbtide.llm.html_blocks import parse_page
 from ebbtide.llm.html_template import (
     HostTemplate,
     Token,
+    combine_templates,
     deduce_template,
     extract_article,
+    page_layout,
     page_tokens,
 )
 from ebbtide.llm.texts import Texts
@@ -31,45 +34,27 @@ _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _IDENTITY = ("token", "parent", "tag", "depth")
 _SUMS = ("place", "occurrences", "blocks", "chars", "link_chars")
 _TOKEN_SCHEMA = """
-    host string, page long, token long, parent long, tag string, depth long,
+    host string, page long, layout long, token long, parent long, tag string, depth long,
     place long, occurrences long, blocks long, chars long, link_chars long
 """
+_TEMPLATE_SCHEMA = """
+    host string, layout long, pages long,
+    article long, skipped array<long>, classes array<array<long>>, paths array<long>
+"""
+_GROUP = ("host", "layout")
+# Stands for all layouts of a host together; no signature is negative.
+_SHARED = -1
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
-    """``host`` and its ``template`` as JSON, for every host with at least ``min_pages`` pages.
+def deduce_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
+    """``host``, ``layout`` and its ``template`` as JSON, for every layout of ``min_pages`` pages.
 
-    A token is frequent if that many pages, and ``min_share`` of the host's, have it.
+    A token is frequent if at least that many pages have it, however large the host. Layout -1 holds
+    what several layouts of a host share, with the article where the commonest of them has it.
     """
     page = F.xxhash64("page_id", "url").alias("page")
-    tokens = checkpoint(
-        _with_host(pages)
-        .where("host != ''")
-        .select("host", page, "html")
-        .mapInArrow(_tokenize, _TOKEN_SCHEMA)
-        .groupBy("host", *_IDENTITY)
-        .agg(
-            *[F.sum(name).alias(name) for name in _SUMS],
-            F.count("*").alias("pages"),
-            F.sum(F.hash("page", "occurrences")).alias("vector"),
-        )
-        .where(F.col("pages") >= min_pages)
-    )
-    roots = tokens.where("depth = 0").selectExpr("host", "pages AS host_pages")
-    recurring = (
-        tokens.where("tag = ''")
-        .groupBy("host", F.col("parent").alias("token"))
-        .agg(F.sum("chars").alias("recurring_chars"))
-    )
-    return (
-        tokens.join(roots, "host")
-        .where(F.col("pages") >= min_share * F.col("host_pages"))
-        .drop("host_pages")
-        .join(recurring, ["host", "token"], "left")
-        .fillna(0, ["recurring_chars"])
-        .groupBy("host")
-        .applyInArrow(_deduce, "host string, template string")
-    )
+    hosted = _with_host(pages).where("host != ''").select("host", page, "html")
+    return _templates(hosted.mapInArrow(_tokenize, _TOKEN_SCHEMA), min_pages)
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -80,21 +65,71 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     decoded, white space in a block becomes one space, and blocks are joined by two line feeds.
     Templates are deduced from ``pages`` unless stored ones are given.
 
-    A page without a usable URL, of a host with few pages, or of another layout than its host's is
-    read by its own structure alone. Null or empty HTML gives an empty text, and broken markup is
-    read as far as it goes. Every row is returned, whatever its id and however often it comes.
+    A page of a layout with few pages loses what it shares with the rest of its host. A page without
+    a usable URL or of a host with few pages is read by its own structure alone. Null or empty HTML
+    gives an empty text, and broken markup is read as far as it goes.
+
+    Every row is returned, whatever its id and however often it comes.
     Other columns are ignored, and an empty table gives an empty result.
     """
     if templates is None:
         templates = checkpoint(deduce_templates(pages))
     return (
-        _with_host(pages)
-        .join(broadcast_if_small(templates), "host", "left")
+        _with_templates(_with_host(pages), templates)
         .mapInArrow(_extract, "page_id long, url string, text string")
         .withColumn("n_chars", F.length("text").cast("long"))
     )
 
 
+def _templates(found: DataFrame, min_pages: int) -> DataFrame:
+    """The result of ``deduce_templates`` from one row per page and token."""
+    tokens = checkpoint(
+        found.withColumnRenamed("layout", "own_layout")
+        .withColumn("layout", F.explode(F.array("own_layout", F.lit(_SHARED))))
+        .groupBy(*_GROUP, *_IDENTITY)
+        .agg(
+            *[F.sum(name).alias(name) for name in _SUMS],
+            F.count("*").alias("pages"),
+            F.sum(F.hash("page", "occurrences")).alias("vector"),
+            (F.min("own_layout") != F.max("own_layout")).alias("is_shared"),
+        )
+        .where(F.col("pages") >= min_pages)
+        .where((F.col("layout") != _SHARED) | F.col("is_shared"))
+        .drop("is_shared")
+    )
+    paths, texts = tokens.where("tag != ''"), tokens.where("tag = ''")
+    recurring = texts.groupBy(*_GROUP, F.col("parent").alias("token")).agg(
+        F.sum("chars").alias("recurring_chars")
+    )
+    # A text that is missing from a page with its path can be in no class.
+    supports = paths.select(*_GROUP, F.col("token").alias("parent"), "pages")
+    constant = texts.join(supports, [*_GROUP, "parent", "pages"], "left_semi")
+    deduced = (
+        paths.join(recurring, [*_GROUP, "token"], "left")
+        .unionByName(constant, allowMissingColumns=True)
+        .fillna(0, ["recurring_chars"])
+        .groupBy(*_GROUP)
+        .applyInArrow(_deduce, _TEMPLATE_SCHEMA)
+    )
+    is_shared = F.col("layout") == _SHARED
+    commonest = F.max(F.when(~is_shared, F.struct("pages", "article")))
+    usual_article = commonest.over(Window.partitionBy("host"))["article"]
+    template = F.to_json(F.struct(*HostTemplate._fields)).alias("template")
+    placed = deduced.withColumn("article", F.coalesce(F.when(is_shared, usual_article), "article"))
+    return placed.select(*_GROUP, template)
+
+
+def _with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """The pages with the templates of their ``own`` layout and ``shared`` by their host."""
+    templates = broadcast_if_small(templates)
+    shared = templates.where(F.col("layout") == _SHARED).selectExpr("host", "template AS shared")
+    return (
+        pages.mapInArrow(_add_layout, f"{pages.schema.toDDL()}, layout long")
+        .join(templates.withColumnRenamed("template", "own"), list(_GROUP), "left")
+        .join(shared, "host", "left")
+    )
+
+
 def _with_host(pages: DataFrame) -> DataFrame:
     return pages.select(
         F.col("page_id").cast("long"),
@@ -112,10 +147,15 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch[rows], (parse_page(html.decode(errors="replace")) for html in sources)
 
 
+def _add_layout(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, pages in _parsed(batches):
+        yield rows.append_column("layout", pa.array(map(page_layout, pages), pa.int64()))
+
+
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, pages in _parsed(batches):
-        found = list(map(page_tokens, pages))
-        result = rows.select(["host", "page"])
+        layouts, found = zip(*((page_layout(items), page_tokens(items)) for items in pages))
+        result = rows.select(["host", "page"]).append_column("layout", pa.array(layouts))
         result = result.take(np.repeat(np.arange(len(rows)), list(map(len, found))))
         for name in _IDENTITY + _SUMS:
             values = [getattr(token, name) for tokens in found for token in tokens]
@@ -124,13 +164,30 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _deduce(tokens: pa.Table) -> pa.Table:
-    template = deduce_template(Token(**row) for row in tokens.drop_columns("host").to_pylist())
-    return pa.table({"host": tokens["host"][:1], "template": [json.dumps(template)]})
+    frequent = [Token(**row) for row in tokens.drop_columns(list(_GROUP)).to_pylist()]
+    template, hashes = deduce_template(frequent), pa.list_(pa.int64())
+    return pa.table(
+        {
+            **{name: tokens[name][:1] for name in _GROUP},
+            "pages": [max(token.pages for token in frequent)],
+            "article": [template.article],
+            "skipped": pa.array([template.skipped], hashes),
+            "classes": pa.array([template.classes], pa.list_(hashes)),
+            "paths": pa.array([template.paths], hashes),
+        }
+    )
+
+
+def _page_templates(rows: pa.RecordBatch) -> Iterator[HostTemplate | None]:
+    def read(text: str | None) -> HostTemplate | None:
+        return HostTemplate(**json.loads(text)) if text else None
+
+    stored = list(zip(rows["own"].to_pylist(), rows["shared"].to_pylist()))
+    templates = {pair: combine_templates(*map(read, pair)) for pair in set(stored)}
+    return map(templates.get, stored)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, pages in _parsed(batches):
-        stored = rows["template"].to_pylist()
-        templates = {text: HostTemplate(*json.loads(text)) for text in set(stored) - {None}}
-        texts = pa.array(map(extract_article, pages, map(templates.get, stored)), pa.string())
+        texts = pa.array(map(extract_article, pages, _page_templates(rows)), pa.string())
         yield rows.select(["page_id", "url"]).append_column("text", texts)

@@ -1,7 +1,7 @@
-"""The template of a host, from the equivalence classes of its tokens, and its use on a page.
+"""The template of a layout, from the equivalence classes of its tokens, and its use on a page.
 
 A *token* is the path of an element, or a block of text together with its path. Tokens that occur
-equally often on every page of a host come from the same piece of its template and form a class.
+equally often on every page of a layout come from the same piece of its template and form a class.
 See Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages" (2003).
 """
 
@@ -10,6 +10,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from xxhash import xxh3_64_intdigest
+
 from ebbtide.llm.html_blocks import CONTAINERS, HEADINGS, Block, Element
 
 # The article lies in the innermost container that has the first share of its parent's slot text,
@@ -44,11 +46,33 @@ class Token:
 
 
 class HostTemplate(NamedTuple):
-    """The path of the ``article``, the ``skipped`` slots, and the classes with fixed text."""
+    """The path of the ``article``, the ``skipped`` slots, and the classes with fixed text.
+
+    ``paths`` are all those on which the template has a verdict.
+    """
 
     article: int
     skipped: list[int]
     classes: list[list[int]]
+    paths: list[int]
+
+
+def page_layout(items: list[Element | Block]) -> int:
+    """A signature of where a page has its headline and into which regions it first divides.
+
+    What comes and goes within a region, such as lists and comments, does not change it.
+    """
+    elements = [item for item in items if isinstance(item, Element) and not item.is_furniture]
+    children = defaultdict(list)
+    for element in elements:
+        children[element.parent].append(element)
+    frame = items[0]
+    while len(inner := children[frame]) == 1 and inner[0].tag in CONTAINERS:
+        frame = inner[0]
+    is_prose = frame.tag == "article" or any(element.tag == "p" for element in inner)
+    regions = () if is_prose else {element.path for element in inner if element.tag in CONTAINERS}
+    headline = next((element.path for element in elements if element.tag == "h1"), 0)
+    return _digest([headline, frame.path, *sorted(regions)])
 
 
 def page_tokens(items: list[Element | Block]) -> list[Token]:
@@ -70,7 +94,7 @@ def page_tokens(items: list[Element | Block]) -> list[Token]:
 
 
 def deduce_template(frequent: Iterable[Token]) -> HostTemplate:
-    """Nest the classes of a host's frequent tokens, and find the slots that hold its articles.
+    """Nest the classes of a layout's frequent tokens, and find the slots that hold its articles.
 
     The tokens of a single page say nothing about fixed text, but still locate its article.
     """
@@ -97,7 +121,17 @@ def deduce_template(frequent: Iterable[Token]) -> HostTemplate:
     ordered = (sorted(members, key=lambda token: token.place) for members in classes)
     orders = ([each.token for each in members if each.token in listed] for members in ordered)
     with_text = [order for order in orders if any(token not in paths for token in order)]
-    return HostTemplate(article, sorted(skipped), with_text)
+    return HostTemplate(article, sorted(skipped), with_text, sorted(paths))
+
+
+def combine_templates(own: HostTemplate | None, shared: HostTemplate | None) -> HostTemplate | None:
+    """A layout's template, completed by what is too rare in it but known from its whole host."""
+    if own is None or shared is None:
+        return own or shared
+    return own._replace(
+        skipped=own.skipped + sorted(set(shared.skipped).difference(own.paths)),
+        classes=own.classes + shared.classes,
+    )
 
 
 def extract_article(items: list[Element | Block], template: HostTemplate | None) -> str:
@@ -133,6 +167,10 @@ def extract_article(items: list[Element | Block], template: HostTemplate | None)
     return "\n\n".join(block.text for block in texts)
 
 
+def _digest(hashes: list[int]) -> int:
+    return xxh3_64_intdigest(repr(hashes).encode()) >> 1
+
+
 def _nested_classes(tokens: list[Token], paths: dict[int, Token]) -> list[list[Token]]:
     """The valid classes, each with its outermost token first; ``tokens`` has parents first.
 

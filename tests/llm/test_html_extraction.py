@@ -7,7 +7,7 @@ import pytest
 
 from ebbtide.llm import queries
 from ebbtide.llm.html_blocks import parse_page
-from ebbtide.llm.html_extraction import extract_main_text
+from ebbtide.llm.html_extraction import deduce_templates, extract_main_text
 from ebbtide.llm.html_template import extract_article
 from tests.comparison import assert_same_rows, by_key
 from tests.llm.samples import ODD_ROWS, prose, table_rows, with_clashing_columns
@@ -108,6 +108,34 @@ def test_each_host_gets_its_own_template_and_repeated_articles_stay(spark):
     assert "Sign up today." in extract_article(parse_page(nameless_page(2)), None)
 
 
+def texts_on_one_host(spark, sources: list[str]) -> list[list[str]]:
+    rows = [(number, f"https://a.example/{number}", page) for number, page in enumerate(sources)]
+    texts = by_key(extract_main_text(pages_of(spark, rows)), "page_id", "text")
+    return [texts[number].split("\n\n") for number in range(len(sources))]
+
+
+def test_every_layout_of_a_large_host_gets_a_template(spark):
+    layouts = [nameless_page] * 20 + [table_page] * 5 + [crowded_page] * 375
+    found = texts_on_one_host(spark, [layout(seed) for seed, layout in enumerate(layouts)])
+    assert found == [article(seed) for seed in range(400)]
+
+
+def test_a_rare_variant_of_a_layout_is_read_by_what_its_host_shares(spark):
+    sources = [nameless_page(seed) for seed in range(12)]
+    sources[4] += "<div class=z>Closed on Sundays</div>"
+    sources[5] = re.sub("<h1>.*</h1>", "", sources[5])
+    assert texts_on_one_host(spark, sources) == [article(seed)[seed == 5 :] for seed in range(12)]
+
+
+def test_stored_templates_serve_new_pages(spark):
+    def pages(seeds):
+        layouts = {seed: table_page if seed % 3 else nameless_page for seed in seeds}
+        return pages_of(spark, [(seed, "//a.example", layouts[seed](seed)) for seed in seeds])
+
+    found = extract_main_text(pages([33, 34]), deduce_templates(pages(range(24))))
+    assert by_key(found, "page_id", "text") == {n: "\n\n".join(article(n)) for n in (33, 34)}
+
+
 def test_odd_rows_are_all_returned(spark):
     long = dict(ODD_ROWS)[6]
     rows = [(1, None, "<p>é😀", "é😀"), (None, "not a url", f"<p>{long}", long), (2, "", "", "")]
