@@ -5,12 +5,14 @@ per page, which Spark adds up like any other aggregate, so a host may have any s
 One task gets the frequent paths of one layout and the texts that never fail to come with them, so
 it grows with the template and not with the number of pages. The pages are not shuffled while the
 templates can be broadcast.
+
+Copies of an article would make its text look like part of the template. So a draft deduced from
+all pages serves only to recognise them, and the template is deduced from one page per article.
 """
 
 import json
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,9 +25,12 @@ from ebbtide.llm.html_template import (
     combine_templates,
     deduce_template,
     extract_article,
+    identify_article,
     page_layout,
     page_tokens,
+    rotating_slots,
 )
+from ebbtide.llm.ragged import offsets_of
 from ebbtide.llm.texts import Texts
 from ebbtide.operators.frames import broadcast_if_small
 from ebbtide.session import checkpoint
@@ -33,13 +38,16 @@ from ebbtide.session import checkpoint
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _IDENTITY = ("token", "parent", "tag", "depth")
 _SUMS = ("place", "occurrences", "blocks", "chars", "link_chars")
-_TOKEN_SCHEMA = """
-    host string, page long, layout long, token long, parent long, tag string, depth long,
-    place long, occurrences long, blocks long, chars long, link_chars long
+_PAGE_SCHEMA = """
+    host string, page long, layout long, body long, headline long,
+    tokens array<struct<
+        token long, parent long, tag string, depth long,
+        place long, occurrences long, blocks long, chars long, link_chars long
+    >>
 """
 _TEMPLATE_SCHEMA = """
-    host string, layout long, pages long,
-    article long, skipped array<long>, classes array<array<long>>, paths array<long>
+    host string, layout long, pages long, article long,
+    skipped array<long>, classes array<array<long>>, paths array<long>, rotating array<long>
 """
 _GROUP = ("host", "layout")
 # Stands for all layouts of a host together; no signature is negative.
@@ -47,14 +55,23 @@ _SHARED = -1
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
-    """``host``, ``layout`` and its ``template`` as JSON, for every layout of ``min_pages`` pages.
+    """``host``, ``layout`` and its ``template`` as JSON, for layouts with ``min_pages`` articles.
 
-    A token is frequent if at least that many pages have it, however large the host. Layout -1 holds
-    what several layouts of a host share, with the article where the commonest of them has it.
+    A token is frequent if at least that many distinct articles have it, however large the host;
+    a text must also come under more than one headline. Layout -1 holds what several layouts of a
+    host share, with the article where the commonest of them has it.
     """
     page = F.xxhash64("page_id", "url").alias("page")
     hosted = _with_host(pages).where("host != ''").select("host", page, "html")
-    return _templates(hosted.mapInArrow(_tokenize, _TOKEN_SCHEMA), min_pages)
+    drafts = checkpoint(_templates(hosted.mapInArrow(_tokenize, _PAGE_SCHEMA), min_pages))
+    articles = (
+        _with_templates(hosted, drafts)
+        .mapInArrow(_tokenize_articles, _PAGE_SCHEMA)
+        .groupBy(*_GROUP, "body")
+        .agg(F.min(F.struct("page", "headline", "tokens")).alias("first"))
+        .select(*_GROUP, "first.*")
+    )
+    return _templates(articles, min_pages)
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -82,9 +99,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
 
 def _templates(found: DataFrame, min_pages: int) -> DataFrame:
-    """The result of ``deduce_templates`` from one row per page and token."""
+    """The result of ``deduce_templates`` from the tokens of the pages that count."""
     tokens = checkpoint(
-        found.withColumnRenamed("layout", "own_layout")
+        found.selectExpr("host", "layout AS own_layout", "page", "headline", "inline(tokens)")
         .withColumn("layout", F.explode(F.array("own_layout", F.lit(_SHARED))))
         .groupBy(*_GROUP, *_IDENTITY)
         .agg(
@@ -92,10 +109,12 @@ def _templates(found: DataFrame, min_pages: int) -> DataFrame:
             F.count("*").alias("pages"),
             F.sum(F.hash("page", "occurrences")).alias("vector"),
             (F.min("own_layout") != F.max("own_layout")).alias("is_shared"),
+            (F.min("headline") != F.max("headline")).alias("spans_headlines"),
         )
         .where(F.col("pages") >= min_pages)
         .where((F.col("layout") != _SHARED) | F.col("is_shared"))
-        .drop("is_shared")
+        .where("tag != '' OR spans_headlines")
+        .drop("is_shared", "spans_headlines")
     )
     paths, texts = tokens.where("tag != ''"), tokens.where("tag = ''")
     recurring = texts.groupBy(*_GROUP, F.col("parent").alias("token")).agg(
@@ -104,27 +123,42 @@ def _templates(found: DataFrame, min_pages: int) -> DataFrame:
     # A text that is missing from a page with its path can be in no class.
     supports = paths.select(*_GROUP, F.col("token").alias("parent"), "pages")
     constant = texts.join(supports, [*_GROUP, "parent", "pages"], "left_semi")
-    deduced = (
+    deduced = checkpoint(
         paths.join(recurring, [*_GROUP, "token"], "left")
         .unionByName(constant, allowMissingColumns=True)
         .fillna(0, ["recurring_chars"])
         .groupBy(*_GROUP)
         .applyInArrow(_deduce, _TEMPLATE_SCHEMA)
     )
+    adverts = (
+        deduced.select(*_GROUP, F.explode("rotating").alias("parent"))
+        .join(texts, [*_GROUP, "parent"])
+        .groupBy(*_GROUP)
+        .agg(F.sort_array(F.collect_list("token")).alias("adverts"))
+    )
     is_shared = F.col("layout") == _SHARED
     commonest = F.max(F.when(~is_shared, F.struct("pages", "article")))
     usual_article = commonest.over(Window.partitionBy("host"))["article"]
     template = F.to_json(F.struct(*HostTemplate._fields)).alias("template")
     placed = deduced.withColumn("article", F.coalesce(F.when(is_shared, usual_article), "article"))
-    return placed.select(*_GROUP, template)
+    return placed.join(adverts, list(_GROUP), "left").select(*_GROUP, template)
 
 
 def _with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
-    """The pages with the templates of their ``own`` layout and ``shared`` by their host."""
+    """The pages with the ``own`` template of a ``layout`` and the one ``shared`` by their host.
+
+    Only pages whose host offers a choice are parsed for this. The others get the one layout that
+    has a template, and ``_fitted`` checks that it is theirs.
+    """
+    n_layouts = F.count_if(F.col("layout") != _SHARED)
+    hosts = templates.groupBy("host").agg(
+        F.max("layout").alias("layout"), (n_layouts > 1).alias("has_choice")
+    )
+    pages = pages.join(broadcast_if_small(checkpoint(hosts)), "host", "left")
     templates = broadcast_if_small(templates)
     shared = templates.where(F.col("layout") == _SHARED).selectExpr("host", "template AS shared")
     return (
-        pages.mapInArrow(_add_layout, f"{pages.schema.toDDL()}, layout long")
+        pages.mapInArrow(_choose_layout, pages.schema)
         .join(templates.withColumnRenamed("template", "own"), list(_GROUP), "left")
         .join(shared, "host", "left")
     )
@@ -147,20 +181,40 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch[rows], (parse_page(html.decode(errors="replace")) for html in sources)
 
 
-def _add_layout(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, pages in _parsed(batches):
-        yield rows.append_column("layout", pa.array(map(page_layout, pages), pa.int64()))
+def _choose_layout(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        layouts = rows["layout"].to_pylist()
+        for row, has_choice in enumerate(rows["has_choice"].to_pylist()):
+            if has_choice:
+                html = rows["html"][row].as_py()
+                layouts[row] = page_layout(parse_page(html.decode(errors="replace")))
+        place = rows.schema.get_field_index("layout")
+        yield rows.set_column(place, "layout", pa.array(layouts, pa.int64()))
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens of the pages, each of which is taken for an article of its own."""
+    for rows, pages in _parsed(batches):
+        own = rows["page"].to_pylist()
+        yield _page_rows(rows, zip(pages, own, own))
+
+
+def _tokenize_articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, pages in _parsed(batches):
-        layouts, found = zip(*((page_layout(items), page_tokens(items)) for items in pages))
-        result = rows.select(["host", "page"]).append_column("layout", pa.array(layouts))
-        result = result.take(np.repeat(np.arange(len(rows)), list(map(len, found))))
-        for name in _IDENTITY + _SUMS:
-            values = [getattr(token, name) for tokens in found for token in tokens]
-            result = result.append_column(name, pa.array(values))
-        yield result
+        found = ((items, *identify_article(items, draft)) for items, draft in _fitted(rows, pages))
+        yield _page_rows(rows, found)
+
+
+def _page_rows(rows: pa.RecordBatch, pages: Iterator[tuple[list, int, int]]) -> pa.RecordBatch:
+    *keys, found = zip(*((page_layout(items), *key, page_tokens(items)) for items, *key in pages))
+    names = _IDENTITY + _SUMS
+    fields = [pa.array([getattr(each, name) for page in found for each in page]) for name in names]
+    offsets = pa.array(offsets_of(list(map(len, found))), pa.int32())
+    tokens = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, names))
+    return pa.record_batch(
+        [rows["host"], rows["page"], *map(pa.array, keys), tokens],
+        ["host", "page", "layout", "body", "headline", "tokens"],
+    )
 
 
 def _deduce(tokens: pa.Table) -> pa.Table:
@@ -174,20 +228,31 @@ def _deduce(tokens: pa.Table) -> pa.Table:
             "skipped": pa.array([template.skipped], hashes),
             "classes": pa.array([template.classes], pa.list_(hashes)),
             "paths": pa.array([template.paths], hashes),
+            "rotating": pa.array([rotating_slots(frequent)], hashes),
         }
     )
 
 
-def _page_templates(rows: pa.RecordBatch) -> Iterator[HostTemplate | None]:
+def _fitted(
+    rows: pa.RecordBatch, pages: Iterator[list]
+) -> Iterator[tuple[list, HostTemplate | None]]:
+    """Every page with the template that holds for it."""
+
     def read(text: str | None) -> HostTemplate | None:
-        return HostTemplate(**json.loads(text)) if text else None
+        if text is None:
+            return None
+        template = HostTemplate(**json.loads(text))
+        return template._replace(adverts=frozenset(template.adverts))
 
-    stored = list(zip(rows["own"].to_pylist(), rows["shared"].to_pylist()))
-    templates = {pair: combine_templates(*map(read, pair)) for pair in set(stored)}
-    return map(templates.get, stored)
+    templates = {}
+    for items, row in zip(pages, rows.select(["layout", "own", "shared"]).to_pylist()):
+        stored = (row["own"] if page_layout(items) == row["layout"] else None, row["shared"])
+        if stored not in templates:
+            templates[stored] = combine_templates(*map(read, stored))
+        yield items, templates[stored]
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, pages in _parsed(batches):
-        texts = pa.array(map(extract_article, pages, _page_templates(rows)), pa.string())
+        texts = pa.array((extract_article(*each) for each in _fitted(rows, pages)), pa.string())
         yield rows.select(["page_id", "url"]).append_column("text", texts)

@@ -18,7 +18,7 @@ from ebbtide.llm.html_blocks import CONTAINERS, HEADINGS, Block, Element
 # or the second together with the headline.
 _ARTICLE_SHARE = 0.6
 _ARTICLE_SHARE_WITH_HEADLINE = 0.3
-# A slot with this share of its text in links is a menu, and with that share recurring an advert.
+# A slot with this share of its text in links is a menu; with that share recurring, it has adverts.
 _BOILERPLATE_SHARE = 0.8
 
 
@@ -48,13 +48,15 @@ class Token:
 class HostTemplate(NamedTuple):
     """The path of the ``article``, the ``skipped`` slots, and the classes with fixed text.
 
-    ``paths`` are all those on which the template has a verdict.
+    ``paths`` are all those on which the template has a verdict, and ``adverts`` the texts that
+    recur in its ``rotating_slots``.
     """
 
     article: int
     skipped: list[int]
     classes: list[list[int]]
     paths: list[int]
+    adverts: frozenset[int] = frozenset()
 
 
 def page_layout(items: list[Element | Block]) -> int:
@@ -108,11 +110,13 @@ def deduce_template(frequent: Iterable[Token]) -> HostTemplate:
     slots = dict(unlinked)
     for text in texts:
         slots[text.parent] -= text.chars - text.link_chars
-    if not any(slots.values()):
-        # Nothing varies, so the pages are copies of one article rather than one template.
+    if not any(slots.values()) or _has_fixed_article(paths, slots):
+        # The pages are copies of one article rather than one template.
         fixed, slots = [], unlinked
+    for path in rotating_slots(tokens):
+        slots[path] = min(slots[path], paths[path].chars - paths[path].recurring_chars)
 
-    skipped = _menus_and_adverts(paths) | _records(classes, paths)
+    skipped = _menus(paths) | _records(classes, paths)
     if not any(chars for path, chars in slots.items() if path not in skipped):
         skipped = set()
     article = _article(paths, {path: slots[path] for path in slots if path not in skipped})
@@ -124,6 +128,14 @@ def deduce_template(frequent: Iterable[Token]) -> HostTemplate:
     return HostTemplate(article, sorted(skipped), with_text, sorted(paths))
 
 
+def rotating_slots(tokens: list[Token]) -> list[int]:
+    """The lesser slots that are mostly filled with texts that recur from article to article."""
+    paths = [token for token in tokens if token.tag]
+    fresh_chars = sum(token.chars - token.recurring_chars for token in paths)
+    lesser = (token for token in paths if token.tag not in HEADINGS and token.chars < fresh_chars)
+    return [each.token for each in lesser if each.recurring_chars > _BOILERPLATE_SHARE * each.chars]
+
+
 def combine_templates(own: HostTemplate | None, shared: HostTemplate | None) -> HostTemplate | None:
     """A layout's template, completed by what is too rare in it but known from its whole host."""
     if own is None or shared is None:
@@ -131,15 +143,35 @@ def combine_templates(own: HostTemplate | None, shared: HostTemplate | None) ->
     return own._replace(
         skipped=own.skipped + sorted(set(shared.skipped).difference(own.paths)),
         classes=own.classes + shared.classes,
+        adverts=own.adverts | shared.adverts,
     )
 
 
 def extract_article(items: list[Element | Block], template: HostTemplate | None) -> str:
     """The text in a page's article slots. A page that does not fit is its own template."""
+    return "\n\n".join(block.text for block in _article_blocks(items, template))
+
+
+def identify_article(items: list[Element | Block], draft: HostTemplate | None) -> tuple[int, int]:
+    """Hashes of the article's fullest slot, which its copies share, and of its headline.
+
+    Edited copies share the second. The first stands in for it where there is no headline.
+    """
+    blocks = _article_blocks(items, draft)
+    chars = Counter()
+    for block in blocks:
+        chars[block.element.path] += len(block.text) - block.link_chars
+    fullest = max(chars, key=chars.get, default=None)
+    body = [block.token for block in blocks if block.element.path == fullest]
+    headline = [block.token for block in blocks if block.element.tag == "h1"]
+    return _digest(body), _digest(headline or body)
+
+
+def _article_blocks(items: list[Element | Block], template: HostTemplate | None) -> list[Block]:
     places = {}
     for place, item in enumerate(items):
         places.setdefault(item.token if isinstance(item, Block) else item.path, place)
-    dropped = set()
+    dropped = {token for token in places if token in template.adverts} if template else set()
     for members in template.classes if template else ():
         found = [places.get(token) for token in members]
         # A class holds for this page only if all its tokens are there, in the template's order.
@@ -164,7 +196,7 @@ def extract_article(items: list[Element | Block], template: HostTemplate | None)
                 headline = [item]
     if texts and all(block.element.tag != "h1" for block in texts):
         texts = headline + texts
-    return "\n\n".join(block.text for block in texts)
+    return texts
 
 
 def _digest(hashes: list[int]) -> int:
@@ -203,17 +235,23 @@ def _fixed_texts(texts: list[Token], paths: dict[int, Token]) -> list[Token]:
     return [text for text in texts if not 0.5 < chars[text.parent] / paths[text.parent].chars < 1]
 
 
-def _menus_and_adverts(paths: dict[int, Token]) -> set[int]:
-    """The slots that are filled with links, and the lesser ones that rotate a few texts."""
-    fresh_chars = sum(token.chars - token.recurring_chars for token in paths.values())
+def _has_fixed_article(paths: dict[int, Token], slots: dict[int, int]) -> bool:
+    """Whether no headline varies, and one stands beside several paragraphs that do not either."""
+    filled = [token for token in paths.values() if token.chars > token.link_chars]
+    headlines = [token for token in filled if token.tag == "h1"]
+    boxes = {token.parent for token in headlines}
+    bodies = (token for token in filled if token.tag == "p" and token.parent in boxes)
+    return not any(slots[token.token] for token in headlines) and any(
+        token.blocks > token.pages and not slots[token.token] for token in bodies
+    )
 
-    def boilerplate(token: Token) -> int:
-        return max(token.link_chars, token.recurring_chars if token.chars < fresh_chars else 0)
 
+def _menus(paths: dict[int, Token]) -> set[int]:
+    """The slots that are filled with links."""
     return {
         path
         for path, token in paths.items()
-        if token.tag not in HEADINGS and boilerplate(token) > _BOILERPLATE_SHARE * token.chars
+        if token.tag not in HEADINGS and token.link_chars > _BOILERPLATE_SHARE * token.chars
     }
 
 

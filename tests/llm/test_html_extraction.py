@@ -127,6 +127,44 @@ def test_a_rare_variant_of_a_layout_is_read_by_what_its_host_shares(spark):
     assert texts_on_one_host(spark, sources) == [article(seed)[seed == 5 :] for seed in range(12)]
 
 
+def page_with(blocks: list[str], inset: str, seed: int) -> str:
+    """The inset ends the article. The advert and the line beside it differ even between copies."""
+    title, *body = blocks
+    return f"""<div class=d><h1>{title}</h1><div class=q>{prose(-1 - seed % 2, 20)}</div>
+        {as_paragraphs(body)}{inset}</div><div class=s>{prose(-seed - 9000, 6)}</div>"""
+
+
+@pytest.mark.parametrize("is_edited", [False, True])
+def test_lists_stay_when_a_third_of_a_host_copies_an_article_with_one(spark, is_edited):
+    sources, expected = [], []
+    for seed in range(90):
+        original = 0 if seed < 30 else seed
+        blocks = article(original)
+        blocks[1] += f" edit{seed}" * is_edited
+        points = [prose(50_000 + 5 * original + number, 16) for number in range(5 * (seed < 36))]
+        quotes = [prose(60_000, 20)] * (seed < 30)
+        inset = f"<ul>{''.join(f'<li>{point}' for point in points)}</ul>"
+        inset += "".join(f"<blockquote>{quote}</blockquote>" for quote in quotes)
+        sources.append(page_with(blocks, inset, seed))
+        expected.append(blocks + points + quotes)
+    assert texts_on_one_host(spark, sources) == expected
+
+
+def test_only_the_recurring_texts_of_an_advert_slot_are_dropped(spark):
+    notes = [[prose(70_000 + seed, 10)] * (seed < 2) for seed in range(20)]
+    insets = ["".join(f"<div class=q>{note}</div>" for note in own) for own in notes]
+    sources = [page_with(article(seed), insets[seed], seed) for seed in range(20)]
+    assert texts_on_one_host(spark, sources) == [article(seed) + notes[seed] for seed in range(20)]
+
+
+def test_copies_with_a_layout_of_their_own_keep_their_article(spark):
+    title, *body = article(1)
+    copy = f"<div class=x><h1>{title}</h1>{as_paragraphs(body)}</div>"
+    sources = [f"{copy}<div class=y>{prose(-seed, 9)}</div>" for seed in range(6)]
+    found = texts_on_one_host(spark, sources + [table_page(seed) for seed in range(12)])
+    assert found == [article(1)] * 6 + [article(seed) for seed in range(12)]
+
+
 def test_stored_templates_serve_new_pages(spark):
     def pages(seeds):
         layouts = {seed: table_page if seed % 3 else nameless_page for seed in seeds}
