@@ -1,8 +1,9 @@
-"""Find out from Spark's own metrics which files a job has read."""
+"""Find out from Spark's own metrics which files a job has read, and what it has shuffled."""
 
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -43,3 +44,19 @@ def scans_during(spark: SparkSession) -> Iterator[Callable[[str], list[int]]]:
         yield files_read
     finally:
         spark.conf.unset(_DESCRIPTION_LENGTH)
+
+
+@contextmanager
+def stages_during(spark: SparkSession) -> Iterator[list]:
+    """Yield a list that, once the block has ended, holds the metrics of the stages that it ran."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(group)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(group)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(group))
+    numbers = {number for job in jobs for number in job.stageIds}
+    stages += [engine.statusStore().lastStageAttempt(number) for number in numbers]
