@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.dates import each_date
 from ebbtide.functions.parsing import parse_compact_date
 from ebbtide.operators import cleaning, merging, revenue, subscriptions
+from ebbtide.operators.accounts import per_account
 from ebbtide.operators.frames import stack, sum_or_zero
 from ebbtide.schemas import SOURCE_FILE
 
@@ -100,7 +101,10 @@ def revenue_totals(stored: DataFrame, new_events: DataFrame, days: Sequence[date
     value = subscriptions.subscription_value(
         stack([stored, cleaning.flag_transactions(new_events)]), keep=[DAY]
     )
-    active = subscriptions.active_on_dates(value, days, known_from=F.col(DAY))
+    # A plan is shuffled once, and only then repeated for each of the days on which it runs.
+    active = per_account(
+        value, lambda rows: subscriptions.active_on_dates(rows, days, known_from=F.col(DAY))
+    )
     return revenue.customer_totals(active.withColumn(DAY, F.col("as_of_date")), DAY)
 
 
