@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.jobs.reporting import log, report
-from ebbtide.operators import cleaning, feeds, merging
+from ebbtide.operators import cleaning, feeds, merging, repeats
 from ebbtide.operators.frames import stack
 from ebbtide.operators.validation import require_none
 from ebbtide.schemas import FEED_FIELDS, SOURCE_FILE
@@ -77,10 +77,11 @@ def append_new_events(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     and appending the same rows twice adds nothing. Only the months of these rows are opened.
     """
     table = warehouse.table("transactions")
-    events = cleaning.type_transactions(raw).distinct()
-    if table.exists():
-        events = checkpoint(events)
-        events = merging.unseen_events(table.read_days(merging.billed_days(events)), events)
+    events = repeats.events_by_plan(cleaning.type_transactions(raw)).drop("staged_rows")
+    if not table.exists():
+        return table.append(cleaning.flag_transactions(events), rebalance=False)
+    events = checkpoint(events)
+    events = merging.unseen_events(table.read_days(merging.billed_days(events)), events)
     return table.append(cleaning.flag_transactions(events))
 
 
