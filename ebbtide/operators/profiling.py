@@ -9,6 +9,7 @@ from ebbtide import defaults
 from ebbtide.functions.parsing import blank_to_null, parse_integer
 from ebbtide.operators.cleaning import parse_transactions
 from ebbtide.operators.frames import each_named, evaluate_once, listed, stack, sum_or_zero
+from ebbtide.operators.repeats import packed_events
 from ebbtide.schemas import SOURCE_FILE
 
 # Plausible values of the numeric fields, bounds included. Dates count as plain numbers.
@@ -124,10 +125,25 @@ def duplicate_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def _as_one_text(staged: DataFrame) -> DataFrame:
+    """The rows with all fields in one text, which takes about half the room in a sort.
+
+    Each field follows its length and null is a dash, so only equal rows give equal texts.
+    """
+    fields = [
+        F.coalesce(F.concat(F.octet_length(name).cast("string"), F.lit(":"), name), F.lit("-"))
+        for name in staged.drop(SOURCE_FILE).columns
+    ]
+    return staged.select(F.concat(*fields).alias("fields"), SOURCE_FILE)
+
+
 def duplicate_profile(raw_transactions: DataFrame) -> DataFrame:
     """Repeated billing rows, compared verbatim (``text``) and after typing (``typed``)."""
     accepted = parse_transactions(raw_transactions).where("bad_column IS NULL")
-    comparisons = {"text": raw_transactions, "typed": accepted.select("event.*", SOURCE_FILE)}
+    comparisons = {
+        "text": _as_one_text(raw_transactions),
+        "typed": packed_events(accepted.select("event.*", SOURCE_FILE)),
+    }
     return stack(
         duplicate_counts(rows).select(F.lit(name).alias("comparison"), "*")
         for name, rows in comparisons.items()
