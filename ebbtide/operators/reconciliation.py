@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ebbtide import defaults
 from ebbtide.functions.dates import month_ends, month_index, month_start
 from ebbtide.operators import subscriptions
+from ebbtide.operators.accounts import per_account
 from ebbtide.operators.frames import listed, stack, sum_or_zero
 
 
@@ -21,20 +22,9 @@ def mrr_reconciliation(
     ``repeated`` are a customer's intervals in the month other than the last, and ``lapsed`` the
     last intervals of those not active at its end. ``uncovered`` are the active customers without
     an interval, and ``revalued`` is where another plan than the last interval's is in force. An
-    unknown value counts as 0.
+    unknown value counts as 0. ``value`` is read more than once, so store or checkpoint it first.
     """
-    active = subscriptions.active_at_month_ends(value, first_month, last_month).select(
-        "msno", "month_index", F.coalesce("monthly_value", F.lit(0)).alias("in_force")
-    )
-    customers = (
-        stack([_intervals(value, first_month, last_month), active])
-        .groupBy("msno", "month_index")
-        .agg(
-            F.sum("covered").alias("covered"),
-            F.max_by("greatest", "start_d").alias("last"),
-            F.max("in_force").alias("in_force"),
-        )
-    )
+    customers = per_account(value, lambda rows: _customer_months(rows, first_month, last_month))
     every_month = listed(value.sparkSession, "day", month_ends(first_month, last_month)).select(
         month_index("day").alias("month_index")
     )
@@ -61,6 +51,22 @@ def mrr_reconciliation(
     )
 
 
+def _customer_months(value: DataFrame, first_month: date, last_month: date) -> DataFrame:
+    """Per customer and month, the value ``covered``, that of the ``last`` and that ``in_force``."""
+    active = subscriptions.active_at_month_ends(value, first_month, last_month).select(
+        "msno", "month_index", F.coalesce("monthly_value", F.lit(0)).alias("in_force")
+    )
+    return (
+        stack([_intervals(value, first_month, last_month), active])
+        .groupBy("msno", "month_index")
+        .agg(
+            F.sum("covered").alias("covered"),
+            F.max_by("greatest", "start_d").alias("last"),
+            F.max("in_force").alias("in_force"),
+        )
+    )
+
+
 def _intervals(value: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """Per billing day and month, what its events have ``covered``, and the ``greatest`` of them.
 
