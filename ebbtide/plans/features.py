@@ -63,7 +63,7 @@ def category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric input's distribution moved in the month before the cutoff."""
     data = Lineage(spark, data_dir)
-    both = features.model_inputs(data.profiles, data.history, [PREVIOUS_CUTOFF, CUTOFF])
+    both = features.model_inputs(data.profiles, data.history_by_plan, [PREVIOUS_CUTOFF, CUTOFF])
     return drift.feature_drift(both, PREVIOUS_CUTOFF, CUTOFF)
 
 
@@ -72,7 +72,7 @@ def feature_leakage_screen(
 ) -> DataFrame:
     """How well each model input alone tells churners, at the cutoff and after the churn window."""
     data = Lineage(spark, data_dir)
-    inputs = features.model_inputs(data.profiles, data.transactions, cutoffs)
+    inputs = features.model_inputs(data.profiles, data.transactions_by_plan, cutoffs)
     return leakage.leakage_screen(checkpoint(inputs.join(data.labels, "msno")), cutoffs)
 
 
