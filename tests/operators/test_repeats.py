@@ -32,3 +32,9 @@ def test_events_by_plan_are_the_distinct_ones_and_account_for_every_row(typed):
     assert events.drop("staged_rows").dtypes == typed.dtypes
     assert_same_rows(events.drop("staged_rows"), EVENTS)
     assert only_row(events.selectExpr("sum(staged_rows)"))[0] == typed.count()
+
+
+def test_distinct_events_come_back_with_their_types_and_values(typed):
+    events = repeats.distinct_events(typed)
+    assert events.dtypes == typed.dtypes
+    assert_same_rows(events, EVENTS)
