@@ -59,4 +59,6 @@ def stages_during(spark: SparkSession) -> Iterator[list]:
     engine.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(group))
     numbers = {number for job in jobs for number in job.stageIds}
-    stages += [engine.statusStore().lastStageAttempt(number) for number in numbers]
+    # In a long session, Spark forgets skipped stages at once.
+    known = filter(context.statusTracker().getStageInfo, numbers)
+    stages += [engine.statusStore().lastStageAttempt(number) for number in known]
