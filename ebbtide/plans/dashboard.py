@@ -17,7 +17,7 @@ def _export_marts(spark: SparkSession, data_dir: str) -> str:
     run_together(
         spark,
         lambda: cleaning.build_customers(warehouse),
-        lambda: cleaning.build_transactions(warehouse),
+        lambda: cleaning.build_transactions(warehouse, by_month=False),
     )
     run_together(
         spark,
