@@ -54,7 +54,7 @@ def revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the money billed, the money earned, and the prepaid service still owed."""
-    return purchases.revenue_recognition(Lineage(spark, data_dir).transactions)
+    return purchases.revenue_recognition(Lineage(spark, data_dir).transactions_by_account)
 
 
 def subscriber_base_projection(spark: SparkSession, data_dir: str) -> DataFrame:
