@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ebbtide.errors import DataError
 from ebbtide.ml.model import training_split
@@ -74,3 +75,12 @@ def test_a_sample_of_the_fit_rows_keeps_the_class_ratio_in_any_layout(spark):
     assert drawn == sample(rows.repartitionByRange(5, "is_churn", "msno"), 50)
     assert drawn.items() < everyone.items() and len(everyone) == 600
     assert sorted(sample(rows, 2).values()) == [False, True]
+
+
+def test_reading_the_sample_does_not_sift_all_customers_again(spark):
+    reads = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda msno: reads.add(1) or True, "boolean")
+    sample = training_split(customers(spark, 100, 900).where(counting("msno"))).fit_sample(50)
+    to_draw = reads.value
+    assert len(sample.rows.collect()) == 50
+    assert reads.value == to_draw > 0
