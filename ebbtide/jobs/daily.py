@@ -15,7 +15,7 @@ from ebbtide import defaults
 from ebbtide.jobs import deliveries, derived, metrics
 from ebbtide.jobs.reporting import report
 from ebbtide.operators import delivery_days, feeds, merging
-from ebbtide.operators.delivery_days import DAY, delivery_date
+from ebbtide.operators.delivery_days import DAY, delivered_on, delivery_date
 from ebbtide.operators.revenue import METRIC_COLUMNS
 from ebbtide.schemas import FEED_FIELDS
 from ebbtide.session import checkpoint
@@ -34,29 +34,41 @@ def apply_delivery_days(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     if plan.exists() and (unfinished := _unlogged(warehouse, plan.read())):
         _carry_out(warehouse, plan.read(), unfinished)
 
-    dated = feeds.of_kinds(lines, FEED_FIELDS).withColumn(DAY, delivery_date("file_name"))
-    days = _unlogged(warehouse, dated)
+    lines = feeds.of_kinds(lines, FEED_FIELDS)
+    days = _unlogged(warehouse, lines.withColumn(DAY, delivery_date("file_name")))
     if days or not log.exists():
-        pending = dated.where(F.col(DAY).isin(days)).drop(DAY)
+        # Files that an earlier run staged for these days may hold events that ``lines`` lacks.
+        staged_before = _has_files(warehouse, days)
+        pending = lines.where(delivered_on(days, "file_name"))
         records = deliveries.stage_deliveries(warehouse, pending)
-        _carry_out(warehouse, plan.replace(_figures(warehouse, records, days)), days)
+        new = _new_events(warehouse, records["transactions"])
+        figures = plan.replace(_figures(warehouse, records, new, days))
+        _carry_out(warehouse, figures, days, unseen=None if staged_before else new.drop(DAY))
     return log.read()
 
 
 def _unlogged(warehouse: Warehouse, rows: DataFrame) -> list[date]:
-    days = rows.select(DAY).dropna().distinct()
+    days = rows.select(DAY).distinct()
     if warehouse.table("delivery_log").exists():
         days = days.join(warehouse.read("delivery_log"), DAY, "left_anti")
-    return [day for (day,) in days.collect()]
+    return [day for (day,) in days.collect() if day is not None]
+
+
+def _has_files(warehouse: Warehouse, days: Sequence[date]) -> bool:
+    audit = warehouse.table("feed_audit")
+    return audit.exists() and not audit.read().where(delivered_on(days, "file_name")).isEmpty()
+
+
+def _new_events(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    events = checkpoint(delivery_days.first_deliveries(records))
+    same_days = warehouse.table("transactions").read_days(merging.billed_days(events))
+    return checkpoint(merging.unseen_events(same_days, events))
 
 
 def _figures(
-    warehouse: Warehouse, records: dict[str, DataFrame], days: Sequence[date]
+    warehouse: Warehouse, records: dict[str, DataFrame], new: DataFrame, days: Sequence[date]
 ) -> DataFrame:
     transactions, customers = warehouse.table("transactions"), warehouse.read("customers")
-    events = checkpoint(delivery_days.first_deliveries(records["transactions"]))
-    same_days = transactions.read_days(merging.billed_days(events))
-    new = checkpoint(merging.unseen_events(same_days, events))
     accounts = checkpoint(new.groupBy("msno").agg(F.min(DAY).alias(DAY)))
     added = derived.staged_customers(warehouse, accounts).join(accounts, "msno")
     added = added.join(merging.of_accounts(customers, accounts), "msno", "left_anti")
@@ -72,10 +84,12 @@ def _figures(
     ).where(F.col(DAY).isin(days))
 
 
-def _carry_out(warehouse: Warehouse, figures: DataFrame, days: Sequence[date]) -> None:
+def _carry_out(
+    warehouse: Warehouse, figures: DataFrame, days: Sequence[date], unseen: DataFrame | None = None
+) -> None:
     staged = deliveries.staged_records(warehouse)
-    records = {kind: rows.where(delivery_date().isin(days)) for kind, rows in staged.items()}
-    deliveries.apply_deliveries(warehouse, records, then=[derived.update_customers])
+    records = {kind: rows.where(delivered_on(days)) for kind, rows in staged.items()}
+    deliveries.apply_deliveries(warehouse, records, then=[derived.update_customers], unseen=unseen)
     snapshots = figures.select(F.col(DAY).alias("as_of_date"), *METRIC_COLUMNS)
     metrics.store_snapshots(warehouse, snapshots)
     report("delivery day", warehouse.table("delivery_log").upsert(figures.select(*LOG_COLUMNS)))

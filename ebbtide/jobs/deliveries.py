@@ -70,32 +70,38 @@ def delivery_status(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def append_new_events(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+def append_new_events(
+    warehouse: Warehouse, raw: DataFrame, unseen: DataFrame | None = None
+) -> DataFrame:
     """Append the events in staged billing rows that ``transactions`` lacks, and return them.
 
     The table itself remembers what has been seen, so a repeat is recognized however late it comes
     and appending the same rows twice adds nothing. Only the months of these rows are opened.
+    A caller that has just compared these rows with the table can pass the ``unseen`` events.
     """
     table = warehouse.table("transactions")
-    events = repeats.events_by_plan(cleaning.type_transactions(raw)).drop("staged_rows")
-    if not table.exists():
-        return table.append(cleaning.flag_transactions(events), rebalance=False)
-    events = checkpoint(events)
-    events = merging.unseen_events(table.read_days(merging.billed_days(events)), events)
-    return table.append(cleaning.flag_transactions(events))
-
-
-def merge_transactions(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    if unseen is None:
+        events = repeats.events_by_plan(cleaning.type_transactions(raw)).drop("staged_rows")
+        if not table.exists():
+            return table.append(cleaning.flag_transactions(events), rebalance=False)
+        events = checkpoint(events)
+        unseen = merging.unseen_events(table.read_days(merging.billed_days(events)), events)
+    return table.append(cleaning.flag_transactions(unseen))
+
+
+def merge_transactions(
+    warehouse: Warehouse, records: DataFrame, unseen: DataFrame | None = None
+) -> DataFrame:
     """Merge the staged records of whole delivered files into ``transactions``; return the new rows.
 
     Records without an account or with a field that cannot be typed go to
-    ``rejected_feed_transactions``.
+    ``rejected_feed_transactions``. For ``unseen``, see ``append_new_events``.
     """
     quarantine = warehouse.table("rejected_feed_transactions")
     files = records.select(SOURCE_FILE).distinct()
     added, _ = run_together(
         warehouse.spark,
-        lambda: append_new_events(warehouse, records.where(merging.has_account())),
+        lambda: append_new_events(warehouse, records.where(merging.has_account()), unseen),
         lambda: quarantine.upsert(merging.rejected_records(records), clearing=files),
     )
     return added
@@ -124,11 +130,15 @@ def apply_deliveries(
     warehouse: Warehouse,
     records: Mapping[str, DataFrame],
     then: Sequence[Callable[[Warehouse], object]] = (),
+    unseen: DataFrame | None = None,
 ) -> None:
-    """Apply staged records of both kinds, ``then`` run the jobs that follow the transactions."""
+    """Apply staged records of both kinds, ``then`` run the jobs that follow the transactions.
+
+    For ``unseen``, see ``append_new_events``.
+    """
     run_together(
         warehouse.spark,
-        lambda: merge_transactions(warehouse, records["transactions"]),
+        lambda: merge_transactions(warehouse, records["transactions"], unseen),
         lambda: upsert_profiles(warehouse, records["members"]),
     )
     for job in then:

@@ -10,12 +10,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbtide import defaults
 from ebbtide.functions.dates import each_date
-from ebbtide.functions.parsing import parse_compact_date
+from ebbtide.functions.parsing import compact_date, parse_compact_date
 from ebbtide.operators import cleaning, merging, revenue, subscriptions
-from ebbtide.operators.accounts import per_account
+from ebbtide.operators.accounts import ROWS_PER_TASK, per_account
 from ebbtide.operators.frames import stack, sum_or_zero
 from ebbtide.schemas import SOURCE_FILE
+from ebbtide.session import checkpoint
 
 DAY = "delivery_date"
 COUNTS = (
@@ -28,10 +30,22 @@ COUNTS = (
     "customers",
 )
 
+# A task repeats each plan for the days on which it runs, which is usually a month.
+_PLANS_PER_TASK = ROWS_PER_TASK // defaults.DAYS_PER_MONTH
+
+
+def _day_text(file_name: str) -> str:
+    return f"regexp_extract({file_name}, '^[^_]*_([^_]*)_', 1)"
+
 
 def delivery_date(file_name: str = SOURCE_FILE) -> Column:
     """The day between the first two underscores of a file's name, if it is a real one."""
-    return parse_compact_date(f"regexp_extract({file_name}, '^[^_]*_([^_]*)_', 1)")
+    return parse_compact_date(_day_text(file_name))
+
+
+def delivered_on(days: Sequence[date], file_name: str = SOURCE_FILE) -> Column:
+    """Whether the ``delivery_date`` is one of ``days``, without parsing it for every row."""
+    return F.expr(_day_text(file_name)).isin([compact_date(day) for day in days])
 
 
 def file_counts(audit: DataFrame) -> DataFrame:
@@ -101,9 +115,13 @@ def revenue_totals(stored: DataFrame, new_events: DataFrame, days: Sequence[date
     value = subscriptions.subscription_value(
         stack([stored, cleaning.flag_transactions(new_events)]), keep=[DAY]
     )
+    # Dealing out the accounts takes several passes, which the expired history need not go through.
+    running = checkpoint(subscriptions.running_plans(value, days))
     # A plan is shuffled once, and only then repeated for each of the days on which it runs.
     active = per_account(
-        value, lambda rows: subscriptions.active_on_dates(rows, days, known_from=F.col(DAY))
+        running,
+        lambda rows: subscriptions.active_on_dates(rows, days, known_from=F.col(DAY)),
+        _PLANS_PER_TASK,
     )
     return revenue.customer_totals(active.withColumn(DAY, F.col("as_of_date")), DAY)
 

@@ -82,9 +82,5 @@ def daily_delivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of the daily job: what each day's files brought, and the revenue as known then."""
     data = Lineage(spark, data_dir)
     warehouse = data.warehouse(*SOURCE_FILES)
-    run_together(
-        spark,
-        lambda: cleaning.build_customers(warehouse),
-        lambda: cleaning.build_transactions(warehouse),
-    )
+    cleaning.build_clean_tables(warehouse)
     return daily.apply_delivery_days(warehouse, data.feed_lines)

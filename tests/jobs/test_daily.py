@@ -5,12 +5,13 @@ from datetime import date
 import pytest
 
 from ebbtide.defaults import SOURCE_FILES
-from ebbtide.jobs import cleaning, daily
+from ebbtide.jobs import cleaning, daily, deliveries
 from ebbtide.plans.deliveries import daily_delivery_refresh
 from ebbtide.schemas import MEMBER_FIELDS, TRANSACTION_FIELDS
 from tests.comparison import assert_same_rows, by_key
 from tests.faults import stopped_before_committing
-from tests.samples import EXAMPLE, bill, delivery, frame, write_tables
+from tests.samples import EXAMPLE, bill, delivery, frame, transactions_of, write_tables
+from tests.scans import scans_during
 
 
 def bills(day: int, *rows: tuple) -> list[tuple]:
@@ -64,3 +65,30 @@ def test_a_day_that_was_merged_but_not_logged_is_finished_before_the_next(wareho
     }
     tables = ("transactions", "customers", "rejected_feed_transactions", "feed_quarantine")
     assert [job.read(name).count() for name in tables] == [15, 9, 2, 1]
+
+
+def test_the_whole_stored_history_is_read_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **EXAMPLE, feed_lines=FIRST_DAY + LATER_DAYS)
+    with scans_during(spark) as files_read:
+        daily_delivery_refresh(spark, data_dir)
+    # The months of the deliveries, the history for the revenue, and the appended rows.
+    delivered_months, history, appended = files_read("/transactions/")
+    assert max(delivered_months, appended) < history
+
+
+@pytest.mark.parametrize("staged_earlier", [False, True])
+def test_odd_bills_are_stored_once_whichever_run_staged_them(warehouse, example, staged_earlier):
+    # Made-up bills that lack a date or a payment, and come twice.
+    odd = [bill("P", None, None), bill("Q", 20170401, 20170501, paid=None)] * 2
+    odd_file = delivery("transactions_20170401_s00.csv", TRANSACTION_FIELDS, *(b[:-1] for b in odd))
+    lines = bills(20170401, NEWCOMER)
+    job = warehouse.with_inputs(**example.inputs(*SOURCE_FILES))
+    cleaning.build_clean_tables(job)
+    if staged_earlier:
+        deliveries.stage_deliveries(job, frame(job.spark, "feed_lines", odd_file))
+    else:
+        lines += odd_file
+    daily.apply_delivery_days(job, frame(job.spark, "feed_lines", lines))
+    billed = [*EXAMPLE["raw_transactions"], NEWCOMER, *odd]
+    assert_same_rows(job.read("transactions"), transactions_of(job.spark, *billed))
+    assert_same_rows(job.read("customers").select("msno"), list({row[:1] for row in billed}))
